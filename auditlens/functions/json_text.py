@@ -90,10 +90,11 @@ def member_as_json(document: Column, key: str, as_text: Column) -> Column:
     `as_text` is the member as `with_json_object` gave it. That is already the answer, except
     that a string has lost its quotes and a null looks absent; only then is `document` read again.
     """
-    in_doubt = as_text.isNull() | document.rlike(rf'"{re.escape(key)}"\s*:\s*"') | document.contains("\\u00")
-    typed = F.from_json(document, StructType().add(key, VariantType()))[key]
-    string_or_null = F.regexp_substr(F.to_json(typed), F.lit(r'(?s)\A(?:".*|null)\z'))
-    return F.coalesce(F.when(in_doubt, string_or_null), as_text)
+    is_present = F.array_contains(F.json_object_keys(document), key)
+    quoted = F.to_json(as_text.cast("variant"))
+    may_be_string = document.rlike(rf'"{re.escape(key)}"\s*:\s*"') | document.contains("\\u00")
+    is_string = may_be_string & (F.to_json(F.from_json(document, StructType().add(key, VariantType()))[key]) == quoted)
+    return F.when(as_text.isNull(), F.when(is_present, "null")).when(is_string, quoted).otherwise(as_text)
 
 
 def compact(text: Column) -> Column:

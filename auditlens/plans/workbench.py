@@ -31,10 +31,8 @@ _COMMENT = r"--[^\r\n]*|/\*.*?\*/"
 _TEXT = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 _QUOTED_OR_COMMENT = re.compile(rf"(?P<comment>{_COMMENT})|(?P<text>{_TEXT})|`(?P<name>[^`]*)`", re.DOTALL)
 
-# The ways in which a query can call Java methods or start programs.
-_SIDE_EFFECTS = re.compile(
-    r"\b(?:reflect|try_reflect|java_method|identifier)\s*\(|\btransform\b.*\busing\s*'", re.IGNORECASE | re.DOTALL
-)
+# A query can call Java methods through these functions, and start a program with USING 'command'.
+_SIDE_EFFECTS = re.compile(r"\b(?:reflect|try_reflect|java_method|identifier)\s*\(|\busing\s*'", re.IGNORECASE)
 
 
 class ScriptError(ValueError):

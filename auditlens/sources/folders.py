@@ -5,6 +5,7 @@ leaves nothing for readers to see, and nothing is ever changed or deleted, so ea
 remain as evidence. Like a streaming checkpoint, this needs a file system with atomic renames.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -69,9 +70,8 @@ class ResultTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's new contents, and return them as read from the written files."""
-        hidden = _write_hidden(rows, self.path)
         edition = max(self._editions(), default=0) + 1
-        _reveal(self.spark, self.path, hidden, f"edition-{edition}")
+        _reveal(self.spark, self.path, _write_hidden(rows, self.path), f"edition-{edition}")
         return self.spark.read.schema(rows.schema).parquet(self._folder(edition))
 
     def read(self) -> DataFrame:
@@ -117,7 +117,10 @@ def _reveal(spark: SparkSession, parent: str, hidden: str, name: str) -> None:
 def _numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:
     files, folder = _file_system(spark, parent), _path(spark, parent)
     names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
-    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    visible = [name for name in names if not name.startswith(("_", "."))]
+    if foreign := [name for name in visible if not re.fullmatch(rf"{prefix}\d+", name)]:
+        raise ValueError(f"{parent} holds {foreign[0]}, so it is not a table of {prefix}N folders.")
+    return sorted(int(name.removeprefix(prefix)) for name in visible)
 
 
 def _path(spark: SparkSession, path: str):

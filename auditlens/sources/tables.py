@@ -7,7 +7,7 @@ from auditlens import schemas
 
 
 def audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored events, one row per `event_id`."""
+    """The stored events, one row per `event_id`. A partitioned table keeps its partition columns, for pruning."""
     return _read(spark, data_dir, "audit_events", schemas.EVENTS)
 
 
@@ -18,7 +18,7 @@ def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log lines with their stream labels and times."""
-    return _read(spark, data_dir, "log_entries", schemas.LOG_ENTRIES)
+    return _read(spark, data_dir, "log_entries", schemas.LOG_ENTRIES).select(*schemas.LOG_ENTRIES.names)
 
 
 def accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +41,10 @@ def case_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "case_notes", schemas.CASE_NOTES)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table. It may be one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))

@@ -1,8 +1,10 @@
-"""Comparing a Spark result with the same result computed by DuckDB."""
+"""Comparing a Spark result with the same result computed by DuckDB, and looking at its plan."""
 
+import io
 import json
 from collections import Counter
 from collections.abc import Collection
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,13 @@ from pyspark.sql import DataFrame
 TABLES = ("audit_events", "raw_records", "log_entries", "accounts", "ip_ranges", "ip_watchlist", "case_notes")
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text. Once the result has been collected, it is the plan that ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
