@@ -19,6 +19,11 @@ def ceil_divide(dividend: Column, divisor: Column | int) -> Column:
     return quotient + (dividend % divisor > 0).cast("long")
 
 
+def power_of_two(exponent: Column) -> Column:
+    """A 64-bit integer with only that bit set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), exponent)
+
+
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     """The exact quotient of two counts rounded half up to two places; null when dividing by zero."""
     hundredths = F.call_function("div", 200 * numerator + denominator, F.nullifzero(2 * denominator))

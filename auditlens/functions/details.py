@@ -1,6 +1,10 @@
-"""Top-level keys of an event's free-form `details`. Null or non-object details have no keys."""
+"""Top-level keys of an event's free-form `details`. Null or non-object details have no keys.
 
-from collections.abc import Iterable
+Parsing JSON is the costliest step of most scans, so it is the last resort here. Details that do
+not mention the key are skipped, and plain ones, as nearly all are, are read with a pattern.
+"""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,19 +15,30 @@ from auditlens.functions.json_text import may_mention, text_fields, to_integer
 def has_detail(key: str) -> Column:
     """Whether the key is present, even with a null value."""
     details = F.col("details")
-    return may_mention(details, key) & F.array_contains(F.json_object_keys(details), key).eqNullSafe(True)
-
-
-def detail_texts(keys: Iterable[str]) -> Column:
-    """A struct with the values of several keys as text, from a single parse."""
-    return F.from_json("details", text_fields(keys))
+    parsed = F.array_contains(F.json_object_keys(details), key).eqNullSafe(True)
+    return may_mention(details, key) & _plain_or_parsed(key, details.rlike(rf'"{key}"\s*:'), parsed)
 
 
 def detail_text(key: str) -> Column:
     """The key's value as text; null if it is absent or null."""
-    return F.when(may_mention(F.col("details"), key), detail_texts([key])[key])
+    return F.when(may_mention(F.col("details"), key), _parsed_text(key))
 
 
 def detail_integer(key: str) -> Column:
     """The key's value if it is an integer within 64 bits, quoted or not; else null."""
-    return to_integer(detail_text(key))
+    last_member = rf'(?s)"{key}"\s*:\s*("?)(-?[0-9]+)\1\s*[,}}](?!.*"{key}"\s*:)'
+    matched = F.regexp_extract("details", last_member, 2).try_cast("long")
+    return F.when(may_mention(F.col("details"), key), _plain_or_parsed(key, matched, to_integer(_parsed_text(key))))
+
+
+def _parsed_text(key: str) -> Column:
+    return F.from_json("details", text_fields([key]))[key]
+
+
+def _plain_or_parsed(key: str, matched: Column, parsed: Column) -> Column:
+    """In a well-formed object without escapes or inner objects, a quoted word before a colon is a top-level key."""
+    if not re.fullmatch(r"\w+", key):
+        return parsed
+    details = F.col("details")
+    is_plain = details.startswith("{") & (F.locate("{", details, 2) == 0) & ~details.contains("\\")
+    return F.when(is_plain, matched).otherwise(parsed)

@@ -1,14 +1,17 @@
 """Strict reading and lossless compaction of JSON text."""
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 # Spark accepts single quotes and NaN by default; JSON does not.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WHITE_SPACE = " \t\r\n"
 
 
 def text_fields(names: Iterable[str]) -> StructType:
@@ -31,8 +34,12 @@ def with_json_object(rows: DataFrame, source: str, fields: Sequence[str], name:
     The struct is null unless the text is exactly one well-formed JSON object. A repeated
     key means its last value.
     """
-    kind = text_fields([*fields, "_seal"])
-    return _with_whole_value(rows, source, name, kind, ('{"_seal":', "}"), lambda seal: seal["_seal"])
+    options = _STRICT | {"columnNameOfCorruptRecord": "_damage"}
+    parsed = F.from_json(name, text_fields([*fields, "_seal", "_damage"]), options)
+    value = F.col(name)
+    intact = value["_damage"].isNull() & (value["_seal"] == _seal(source))
+    sealed = rows.withColumn(name, _sealed(source, "{", '"_seal":', "}"))
+    return with_computed(sealed, name, parsed).withColumn(name, F.when(intact, value))
 
 
 def with_json_array(rows: DataFrame, source: str, name: str) -> DataFrame:
@@ -40,39 +47,36 @@ def with_json_array(rows: DataFrame, source: str, name: str) -> DataFrame:
 
     The array is null unless the text is exactly one well-formed JSON array of objects and nulls.
     """
-    parsed = _with_whole_value(rows, source, name, ArrayType(StringType()), ("[", "]"), lambda seal: F.get(seal, 0))
-    as_objects = F.from_json(source, ArrayType(text_fields(["_seal"])))
-    return parsed.withColumn(name, F.when(as_objects.isNotNull(), F.col(name)))
-
-
-def _with_whole_value(
-    rows: DataFrame,
-    source: str,
-    name: str,
-    kind: DataType,
-    seal_brackets: tuple[str, str],
-    read_seal: Callable[[Column], Column],
-) -> DataFrame:
-    """Parse `source` as `kind`, giving null unless all of its text is that one value.
-
-    `from_json` alone stops at the end of the first value and ignores what follows. So the text
-    is parsed between two seals that hold its own hash: only if it is one complete value do
-    both come back in their places.
+    parsed = F.from_json(_sealed(source, "[", "", "]"), ArrayType(StringType()), _STRICT)
+    value = F.col(name)
+    holds_objects = F.from_json(source, ArrayType(text_fields(["_seal"]))).isNotNull()
+    intact = (F.try_element_at(value, F.lit(-1)) == _seal(source)) & holds_objects
+    return with_computed(rows, name, parsed).withColumn(name, F.when(intact, F.slice(value, 1, F.size(value) - 1)))
+
+
+def _sealed(source: str, opening: str, key: str, closing: str) -> Column:
+    """The text with one more member, its seal, just before its closing bracket.
+
+    `from_json` stops at the end of the first value and ignores what follows. The seal comes back
+    only if that value lasts to the end of the text. It is the text's hash, which the text cannot hold.
     """
-    checksum = F.xxhash64(source).cast("string")
-    seal = F.concat(F.lit(seal_brackets[0]), checksum, F.lit(seal_brackets[1]))
-    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), source, F.lit(","), seal, F.lit("]}"))
-    schema = StructType().add("items", ArrayType(kind)).add("damage", StringType())
-    parsed = F.from_json(sealed, schema, _STRICT | {"columnNameOfCorruptRecord": "damage"})
-
-    items = F.col(name)["items"]
-    intact = (
-        F.col(name)["damage"].isNull()
-        & (F.size(items) == 3)
-        & (read_seal(F.get(items, 0)) == checksum)
-        & (read_seal(F.get(items, 2)) == checksum)
-    )
-    return with_computed(with_computed(rows, name, parsed), name, F.when(intact, F.get(items, 1)))
+    is_empty = F.col(source).rlike(rf"\A\s*\{opening}\s*\{closing}")
+    member = F.concat(F.when(is_empty, key).otherwise(f",{key}"), _seal(source), F.lit(closing))
+
+    def with_member(text: Column) -> Column:
+        return F.when(text.endswith(closing), F.concat(unclosed(text), member))
+
+    # Trimming is slow and seldom needed.
+    return F.coalesce(with_member(F.col(source)), with_member(F.rtrim(source, F.lit(_WHITE_SPACE))))
+
+
+def unclosed(text: Column) -> Column:
+    """JSON text without its last character, the closing bracket, so that a member can be added."""
+    return F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+
+
+def _seal(source: str) -> Column:
+    return F.xxhash64(source).cast("string")
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -99,7 +103,9 @@ def member_as_json(document: Column, key: str, as_text: Column) -> Column:
 
 def compact(text: Column) -> Column:
     """Well-formed JSON without the white space between its tokens; everything else stays as written."""
-    return F.regexp_replace(text, r'("(?:[^"\\]++|\\.)*+")|[ \t\r\n]++', "$1")
+    has_space = reduce(or_, (text.contains(character) for character in _WHITE_SPACE))
+    string_or_space = rf'("(?:[^"\\]++|\\.)*+")|[{_WHITE_SPACE}]++'
+    return F.when(has_space, F.regexp_replace(text, string_or_space, "$1")).otherwise(text)
 
 
 def to_integer(text: Column) -> Column:

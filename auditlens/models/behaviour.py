@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions import predicates
+from auditlens.functions.arithmetic import power_of_two
 from auditlens.functions.clock import utc_day
 from auditlens.operators.details import flatten_details
 
 
 def with_sizes(events: DataFrame) -> DataFrame:
-    """Add the details that the models use, from a single parse."""
+    """Add the details that the models use."""
     return flatten_details(events, integers=["rows_exported", "rows_affected"], texts=["ticket_id"])
 
 
@@ -41,9 +42,9 @@ def user_days(events: DataFrame) -> DataFrame:
 
     Every figure has a fixed size however busy the day, so they all shrink before the shuffle.
     """
-    hour_bit = F.pow(2, "hour_utc").cast("long")
-    # Addresses are hashed onto 62 bits, which counts the few of an ordinary day almost exactly.
-    address_bit = F.when(F.col("user_ip").isNotNull(), F.pow(2, F.pmod(F.xxhash64("user_ip"), 62)).cast("long"))
+    hour_bit = power_of_two(F.col("hour_utc"))
+    # Addresses are hashed onto 64 bits, which counts the few of an ordinary day almost exactly.
+    address_bit = F.when(F.col("user_ip").isNotNull(), power_of_two(F.pmod(F.hash("user_ip"), 64)))
     return (
         with_sizes(events)
         .groupBy("user_id", utc_day().alias("day"))

@@ -5,16 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.functions.details import detail_texts
-from auditlens.functions.json_text import to_integer
+from auditlens.functions.details import detail_integer, detail_text
 from auditlens.vocabulary import MEASURES
 
 
 def flatten_details(events: DataFrame, integers: Sequence[str] = MEASURES, texts: Sequence[str] = ()) -> DataFrame:
-    """Add one column for each chosen key, from a single parse. Values of another kind give null."""
-    values = F.col("_values")
-    columns = {key: to_integer(values[key]) for key in integers} | {key: values[key] for key in texts}
-    return events.withColumn("_values", detail_texts(columns)).withColumns(columns).drop("_values")
+    """Add one column for each chosen key. An absent key, or a value of another kind, gives null."""
+    return events.withColumns({key: detail_integer(key) for key in integers} | {key: detail_text(key) for key in texts})
 
 
 def details_key_inventory(events: DataFrame) -> DataFrame:

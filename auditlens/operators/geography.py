@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions.addresses import IPV4_PATTERN, ipv4_number
+from auditlens.functions.arithmetic import power_of_two
 from auditlens.functions.clock import HOUR
 from auditlens.functions.predicates import is_login
 from auditlens.operators.network import quick_changes
@@ -48,8 +49,8 @@ def _blocks(ip_ranges: DataFrame) -> DataFrame:
 
     host_bits = F.col("host_bits")
     block_bits = F.least(host_bits - host_bits % 8, F.lit(max(_BLOCK_BITS)))
-    first = F.col("address") - F.col("address") % _addresses_in(host_bits)
-    starts = F.sequence(first, first + _addresses_in(host_bits) - 1, _addresses_in(block_bits))
+    first = F.col("address") - F.col("address") % power_of_two(host_bits)
+    starts = F.sequence(first, first + power_of_two(host_bits) - 1, power_of_two(block_bits))
     return (
         ranges.withColumn("start", F.explode(starts))
         .groupBy(_block_key(F.col("start"), block_bits).alias("_block"))
@@ -57,10 +58,6 @@ def _blocks(ip_ranges: DataFrame) -> DataFrame:
     )
 
 
-def _addresses_in(host_bits: Column) -> Column:
-    return F.pow(2, host_bits).cast("long")
-
-
 def _block_key(address: Column, host_bits: Column) -> Column:
     """The address's network bits behind a leading 1, which keeps blocks of different sizes apart."""
     return F.call_function("shiftright", address + 2**32, host_bits)

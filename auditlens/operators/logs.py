@@ -36,7 +36,7 @@ def events_to_log_entries(events: DataFrame, job: str = AUDIT_JOB) -> DataFrame:
         if name != "details"
     ]
     # The details are spliced in as text; parsing and rewriting them would respell their numbers.
-    unclosed = F.rtrim(F.to_json(F.struct(*scalars), {"ignoreNullFields": "false"}), F.lit("}"))
+    unclosed = json_text.unclosed(F.to_json(F.struct(*scalars), {"ignoreNullFields": "false"}))
     details = F.coalesce(json_text.compact(F.col("details")), F.lit("null"))
     return events.select(
         F.lit(job).alias("job"),

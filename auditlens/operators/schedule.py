@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditlens.functions.clock import utc_weekday
 from auditlens.functions.predicates import is_login, is_off_hours, is_service, is_success, is_weekend
 from auditlens.vocabulary import BUSINESS_HOURS, SYSTEM_ACCOUNT
 
@@ -36,7 +37,7 @@ def off_hours_users(events: DataFrame, n: int = 15, business_hours: tuple[int, i
 
 def weekend_events(events: DataFrame) -> DataFrame:
     """All activity on Saturdays and Sundays."""
-    day_name = F.element_at(F.lit(_DAY_NAMES), F.col("dow_utc")).alias("day_name")
+    day_name = F.element_at(F.lit(_DAY_NAMES), utc_weekday()).alias("day_name")
     return events.where(is_weekend()).select(
         "event_id", "timestamp_utc", day_name, "user_id", "source_system", "action", "resource", "result"
     )

@@ -14,10 +14,12 @@ that come straight from a scan, or `materialize` them first.
 """
 
 import json
-from collections import defaultdict
+import math
 from collections.abc import Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -26,11 +28,13 @@ from auditlens.scaling.joins import lookup
 SLICE_ROWS_SETTING = "spark.auditlens.sliceRows"
 DEFAULT_SLICE_ROWS = 10_000
 
-# Slices grow once there would be more than this many. That bounds the sample and the summary.
+# Slices grow once there are enough to load the shuffle partitions evenly. Their greatest number
+# bounds the sample and the summary.
 MAX_SLICES = 32_768
+_SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 8
 
-_SLICE = "_slice"
+_KEY_HASH, _HEAVY, _SLICE = "_key_hash", "_heavy", "_slice"
 _SORTABLE_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
 
@@ -43,18 +47,18 @@ def running_totals(
     Amounts must not be null.
     """
     sliced, was_cut = _sliced(rows.withColumns(dict(amounts)), keys, order)
-    so_far = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = sliced.withColumns({name: F.sum(name).over(so_far) for name in amounts})
     if not was_cut:
-        return totals.drop(_SLICE)
+        return totals.drop(_HEAVY, _SLICE)
 
     carried = {name: f"_carried_{name}" for name in amounts}
     summary = _summarize(sliced, keys, [F.sum(name).alias(carried[name]) for name in amounts])
     summary = summary.withColumns({name: F.sum(name).over(_earlier_slices(keys)) for name in carried.values()})
     return (
-        lookup(totals, F.broadcast(summary), [*keys, _SLICE])
+        lookup(totals, F.broadcast(summary), [_SLICE, *keys])
         .withColumns({name: F.col(name) + F.zeroifnull(carried[name]) for name in amounts})
-        .drop(_SLICE, *carried.values())
+        .drop(_HEAVY, _SLICE, *carried.values())
     )
 
 
@@ -64,18 +68,18 @@ def latest_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     With a value that is never null this is `lag`; with one that only some rows have, an as-of join.
     """
     sliced, was_cut = _sliced(rows, keys, order)
-    earlier = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     latest = sliced.withColumn(name, F.last(value, ignorenulls=True).over(earlier))
     if not was_cut:
-        return latest.drop(_SLICE)
+        return latest.drop(_HEAVY, _SLICE)
 
     last_of_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
     summary = _summarize(sliced, keys, [last_of_slice.alias("_carried")])
     summary = summary.withColumn("_carried", F.last("_carried", ignorenulls=True).over(_earlier_slices(keys)))
     return (
-        lookup(latest, F.broadcast(summary), [*keys, _SLICE])
+        lookup(latest, F.broadcast(summary), [_SLICE, *keys])
         .withColumn(name, F.coalesce(name, "_carried"))
-        .drop(_SLICE, "_carried")
+        .drop(_HEAVY, _SLICE, "_carried")
     )
 
 
@@ -91,61 +95,66 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], keys: Sequence
 
 def _summarize(sliced: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     """One row per slice of a heavy key: at most two for each cut, so small enough to broadcast."""
-    return sliced.where(F.col(_SLICE).isNotNull()).groupBy(*keys, _SLICE).agg(*aggregates)
+    return sliced.where(_HEAVY).groupBy(_SLICE, *keys).agg(*aggregates)
 
 
-def _earlier_slices(keys: Sequence[str]):
+def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
-    """Add the slice number, which rises along the order and is null for keys that need no cut."""
-    place = F.struct(*keys, *order)
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys) or '0'})"
-    cuts = _cuts(_sample(rows, F.expr(key_hash), F.to_json(place, _SORTABLE_JSON)))
+    """Add the slice, and say whether any key was cut.
 
-    places = sorted((cut for of_key in cuts.values() for cut in of_key), key=_nulls_first)
-    schema = ArrayType(rows.select(*keys, *order).schema)
-    number = _count_up_to(F.from_json(F.lit(json.dumps(places)), schema, _SORTABLE_JSON), len(places), place)
-    if keys:
-        is_heavy = F.expr(f"{key_hash} IN ({', '.join(f'{heavy}L' for heavy in cuts) or 'NULL'})")
-        number = F.when(is_heavy, number)
-    return rows.withColumn(_SLICE, number), bool(cuts)
+    A heavy key's slices are numbered along its order. Any other key is one slice, named by its hash.
+    """
+    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*keys) if keys else F.lit(0).cast("long"))
+    place = [_KEY_HASH, *order]
+    cuts = _cuts(hashed.select(*place))
+
+    heavy_hashes = ", ".join(f"{key_hash}L" for key_hash in {cut[_KEY_HASH] for cut in cuts})
+    is_heavy = F.expr(f"{_KEY_HASH} IN ({heavy_hashes})") if cuts else F.lit(False)
+    numbered = _with_cuts_passed(hashed, place, cuts).withColumns(
+        {_HEAVY: is_heavy, _SLICE: F.when(is_heavy, F.col(_SLICE)).otherwise(F.col(_KEY_HASH))}
+    )
+    return numbered.drop(_KEY_HASH), bool(cuts)
+
+
+def _cuts(places: DataFrame) -> list[dict]:
+    """The places at which to cut, ascending. Only a key that fills more than one slice has any."""
+    settings = places.sparkSession.conf
+    slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    sample = sorted(_sample(places, min(1.0, _SAMPLES_PER_SLICE / slice_rows)), key=_nulls_first)
+
+    partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    most_slices = min(MAX_SLICES, _SLICES_PER_PARTITION * int(partitions or settings.get("spark.sql.shuffle.partitions")))
+    step = max(_SAMPLES_PER_SLICE, math.ceil(len(sample) / most_slices))
+    return [cut for _, of_key in groupby(sample, key=itemgetter(_KEY_HASH)) for cut in list(of_key)[step::step]]
 
 
-def _sample(rows: DataFrame, *columns: Column) -> list[Row]:
+def _sample(places: DataFrame, fraction: float) -> list[dict]:
     """A uniform sample of bounded size. An attempt that draws too many stops reading early."""
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
+    as_json = F.to_json(F.struct("*"), _SORTABLE_JSON)
     most = MAX_SLICES * _SAMPLES_PER_SLICE
-    while len(drawn := rows.sample(fraction, seed=0).select(*columns).take(most + 1)) > most:
+    while len(drawn := places.sample(fraction, seed=0).select(as_json).take(most + 1)) > most:
         fraction /= 4
-    return drawn
-
-
-def _cuts(sample: list[Row]) -> dict[int, list[dict]]:
-    """The places at which to cut each heavy key, by the key's hash."""
-    by_key = defaultdict(list)
-    for key_hash, place in sample:
-        by_key[key_hash].append(json.loads(place))
-    return {
-        key_hash: sorted(places, key=_nulls_first)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
-        for key_hash, places in by_key.items()
-        if len(places) > _SAMPLES_PER_SLICE
-    }
+    return [json.loads(place) for (place,) in drawn]
 
 
 def _nulls_first(place: dict) -> list[tuple]:
     return [(value is not None, value) for value in place.values()]
 
 
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """Binary search: how many elements of an ascending array are at or below `value`."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(length, 1).bit_length()))))
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.try_element_at(ascending, found + stride) <= value, found + stride).otherwise(
-            found
-        ),
-    )
+def _with_cuts_passed(rows: DataFrame, place: Sequence[str], cuts: list[dict]) -> DataFrame:
+    """Set the slice to the number of cuts at or before each row's place.
+
+    This is a binary search with one projection per step, which keeps it in generated code. Each
+    step holds only the cuts that it can meet, and adds one bit to the number.
+    """
+    schema = ArrayType(rows.select(*place).schema)
+    rows = rows.withColumns({"_place": F.struct(*place), _SLICE: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        stride = 1 << bit
+        met = F.from_json(F.lit(json.dumps(cuts[stride - 1 :: 2 * stride])), schema, _SORTABLE_JSON)
+        is_passed = F.get(met, F.col(_SLICE)) <= F.col("_place")
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(is_passed, 1).otherwise(0))
+    return rows.drop("_place")

@@ -16,8 +16,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.limit.initialNumPartitions": "16",
     # Parquet keeps no usable minimum and maximum for Spark's default INT96 timestamps.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Cached records are mostly unique text, which the cache spends long on and cannot shrink.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
