@@ -35,7 +35,10 @@ class Scorer:
     @classmethod
     def fit(cls, training: DataFrame, trees: int = 30, depth: int = 6) -> "Scorer":
         """Learn `label`, 0 or 1, from `features`."""
-        with cached(training.select("features", "label")) as examples:
+        # The forest samples rows by their place. Placing them by content makes it the same for any input order.
+        place = F.xxhash64("features", "label")
+        placed = training.select("features", "label").repartition(place).sortWithinPartitions(place)
+        with cached(placed) as examples:
             count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
             base_rate = (positives + 1) / (count + 2)
             if positives in (0, count):

@@ -30,10 +30,8 @@ def triage_scores(events: DataFrame, notes: DataFrame, test_from: Moment) -> Dat
     The model learns from the verdicts on events before `test_from`. It sees the event itself
     and what its account and its address did that day, but nothing of the notes.
     """
-    labelled = events.join(verdict_labels(notes), "event_id", "left")
-    rows = with_sizes(labelled).withColumns(
-        {"day": utc_day(), "split": split(F.col("timestamp_utc") < instant(test_from))}
-    )
+    rows = with_sizes(events).join(materialize(verdict_labels(notes)), "event_id", "left")
+    rows = rows.withColumns({"day": utc_day(), "split": split(F.col("timestamp_utc") < instant(test_from))})
     rows = lookup(rows, materialize(_account_context(events)), ["user_id", "day"])
     rows = lookup(rows, materialize(_address_context(events)), ["user_ip", "day"])
     rows = with_features(rows, _features())

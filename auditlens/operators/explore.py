@@ -13,6 +13,7 @@ from auditlens.operators.database import LOGIN_LOOKBACK_S, db_without_recent_log
 from auditlens.operators.scope import scope_events
 from auditlens.scaling.joins import lookup
 from auditlens.scaling.ordered import with_position
+from auditlens.session import materialize
 
 
 def activity_pivot(events: DataFrame, rows: str, columns: str, values: Sequence[str], prefix: str = "n_") -> DataFrame:
@@ -58,9 +59,9 @@ def _database_and_authentication() -> list[Column]:
 
 def flag_events(events: DataFrame) -> DataFrame:
     """Mark each event that failed, happened off hours, or shares its address with another event."""
-    # Most addresses recur, so the ones seen only once are the smaller table to join.
+    # Most addresses recur, so the ones seen only once are the smaller table, often small enough to broadcast.
     seen_once = events.groupBy("user_ip").agg(F.count("*").alias("_uses")).where(F.col("_uses") == 1)
-    return lookup(events, seen_once, ["user_ip"]).select(
+    return lookup(events, materialize(seen_once), ["user_ip"]).select(
         "event_id",
         "timestamp_utc",
         "user_id",

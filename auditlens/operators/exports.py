@@ -11,6 +11,7 @@ from auditlens.functions.clock import utc_day
 from auditlens.functions.details import detail_integer, has_detail
 from auditlens.functions.predicates import is_export
 from auditlens.scaling.ordered import with_position
+from auditlens.session import materialize
 from auditlens.vocabulary import EXPORT_ENDPOINT
 
 _OPERATION = ("event_id", "timestamp_utc", "user_id", "source_system", "action", "resource")
@@ -50,7 +51,7 @@ def export_requests(events: DataFrame, resource: str = EXPORT_ENDPOINT) -> DataF
     requests = _with_export_size(events.where(F.col("resource") == resource)).select("event_id", *columns)
     size = F.col("rows_exported")
     # Flipping the bits reverses the order and, unlike negation, cannot overflow.
-    numbered = with_position(requests, [size.isNull(), F.bitwise_not(size), "event_id"])
+    numbered = with_position(materialize(requests), [size.isNull(), F.bitwise_not(size), "event_id"])
     return numbered.select("event_id", "position", *columns)
 
 

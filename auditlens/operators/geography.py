@@ -77,7 +77,7 @@ def geo_impossible_travel(events: DataFrame, ip_ranges: DataFrame, max_gap_s: in
     """An account's consecutive placed login attempts from different cities, under `max_gap_s` apart."""
     logins = events.where(is_login()).select("event_id", "user_id", "timestamp_utc", "user_ip")
     placed = classify_ips(logins, ip_ranges).where(F.col("city").isNotNull()).drop("range_id", "category")
-    return quick_changes(placed, "city", max_gap_s).select(
+    return quick_changes(materialize(placed), "city", max_gap_s).select(
         "event_id",
         F.col("previous.event_id").alias("previous_event_id"),
         "user_id",

@@ -54,7 +54,7 @@ def failed_login_bursts(
     Both ends of the window count, as do all failures at the same instant. Failures without an
     address count as coming from one. There is a row for each such login, not one per attack.
     """
-    failures = events.where(is_failed_login()).select("event_id", "user_ip", "user_id", "timestamp_utc")
+    failures = materialize(events.where(is_failed_login()).select("event_id", "user_ip", "user_id", "timestamp_utc"))
     still_recent = spans_around(failures, ["user_ip"], {"window_failures": F.lit(1)}, after_s=window_s)
     return totals_over_spans(failures, still_recent, ["user_ip"]).where(F.col("window_failures") >= threshold)
 
@@ -68,7 +68,7 @@ def failed_login_events(events: DataFrame) -> DataFrame:
     address = F.col("user_ip")
     beyond_ipv4 = 2**32 + address.isNull().cast("long")
     order = [F.coalesce(ipv4_number(address), beyond_ipv4), address, "timestamp_utc", "event_id"]
-    failures = events.where(is_failed_login()).select("event_id", *columns)
+    failures = materialize(events.where(is_failed_login()).select("event_id", *columns))
     return with_position(failures, order).select("event_id", "position", *columns)
 
 
@@ -79,17 +79,22 @@ def brute_force_takeovers(
 
     The aftermath is what the account exported or erased, from any address, within `aftermath_s`.
     """
-    pair = ["user_id", "user_ip"]
-    addressed = events.where(F.col("user_ip").isNotNull())
-    logins = addressed.where(is_good_login()).select("event_id", *pair, "timestamp_utc")
-    guesses = spans_around(addressed.where(is_failed_login()), pair, {"failures_before": F.lit(1)}, after_s=window_s)
-    takeovers = materialize(totals_over_spans(logins, guesses, pair).where(F.col("failures_before") >= threshold))
-
     damage = {
         "exports": is_export().cast("long"),
         "rows_exported": F.zeroifnull(detail_integer("rows_exported")).cast(WIDE_INTEGER),
         "audit_log_deletes": F.zeroifnull(is_audit_log_delete().cast("long")),
     }
     harmful = spans_around(events.where(is_export() | is_audit_log_delete()), ["user_id"], damage, before_s=aftermath_s)
-    with_aftermath = totals_over_spans(takeovers, harmful, ["user_id"])
+    takeovers = _logins_after_failures(events, window_s, threshold)
+    with_aftermath = totals_over_spans(materialize(takeovers), materialize(harmful), ["user_id"])
     return with_aftermath.withColumn("rows_exported", F.col("rows_exported").try_cast("long"))
+
+
+def _logins_after_failures(events: DataFrame, window_s: int, threshold: int) -> DataFrame:
+    pair = ["user_id", "user_ip"]
+    failures = events.where(is_failed_login() & F.col("user_ip").isNotNull())
+    guesses = materialize(spans_around(failures, pair, {"failures_before": F.lit(1)}, after_s=window_s))
+    # Few pairs ever fail that often, and only their logins need to be put in time order.
+    suspects = materialize(guesses.groupBy(*pair).count().where(F.col("count") >= threshold))
+    logins = events.where(is_good_login()).join(suspects, pair, "left_semi").select("event_id", *pair, "timestamp_utc")
+    return totals_over_spans(materialize(logins), guesses, pair).where(F.col("failures_before") >= threshold)

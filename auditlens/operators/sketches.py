@@ -10,7 +10,6 @@ from auditlens.functions.clock import utc_day
 from auditlens.operators.details import flatten_details
 from auditlens.vocabulary import MEASURES
 
-# A large scan leaves too many sketches for one task to merge, so they are first merged in this many groups.
 _MERGE_GROUPS = 256
 
 
@@ -38,19 +37,26 @@ def approx_distinct_actors(events: DataFrame, precision: int = 14) -> DataFrame:
     return groups.agg(*figures).unionByName(daily.agg(*figures), allowMissingColumns=True)
 
 
-def approx_size_percentiles(events: DataFrame, measures: Sequence[str] = MEASURES, accuracy: int = 10_000) -> DataFrame:
-    """Median, 95th and 99th percentile of each measure per system, off by at most 1 / `accuracy` in rank."""
-    values = flatten_details(events, measures).unpivot("source_system", list(measures), "measure", "value")
-    percentiles = F.percentile_approx("value", [0.5, 0.95, 0.99], accuracy)
-    return (
-        values.where(F.col("value").isNotNull())
-        .groupBy("source_system", "measure")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            *(percentiles[place].alias(name) for place, name in enumerate(["p50", "p95", "p99"])),
-        )
+def approx_size_percentiles(events: DataFrame, measures: Sequence[str] = MEASURES, sketch_size: int = 16_384) -> DataFrame:
+    """The median, 95th and 99th percentile of each measure per system, with the exact count and extremes.
+
+    The KLL sketch keeps whole 64-bit values, so each percentile is a value that really occurs. At
+    the default size its rank is off by about 0.02% at most.
+    """
+    values = flatten_details(events, measures).unpivot("source_system", list(measures), "measure", "value").dropna()
+    partial = values.groupBy("source_system", "measure", _merge_group()).agg(
+        F.count("*").alias("value_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.kll_sketch_agg_bigint("value", sketch_size).alias("sketch"),
+    )
+    merged = F.kll_merge_agg_bigint("sketch", sketch_size)
+    shares = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    return partial.groupBy("source_system", "measure").agg(
+        F.sum("value_count").alias("value_count"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        *(F.kll_sketch_get_quantile_bigint(merged, F.lit(share)).alias(name) for name, share in shares.items()),
     )
 
 
@@ -69,7 +75,7 @@ def approx_heavy_hitters(
     counters = F.lit(math.ceil(3.5 / (error / 2)))
     most_hitters = F.lit(math.ceil(1 / (share - error)))
     items = events.unpivot([], list(dimensions), "dimension", "item").where(F.col("item").isNotNull())
-    partial = items.groupBy("dimension", F.spark_partition_id() % _MERGE_GROUPS).agg(
+    partial = items.groupBy("dimension", _merge_group()).agg(
         F.count("*").alias("total"),
         F.call_function("approx_top_k_accumulate", F.col("item"), counters).alias("sketch"),
     )
@@ -83,3 +89,8 @@ def approx_heavy_hitters(
         .where(F.col("count") >= (share - error / 2) * F.col("total"))
         .select("dimension", "item", "total", F.col("count").alias("approx_events"))
     )
+
+
+def _merge_group() -> Column:
+    """A large scan leaves too many sketches for one task to merge, so they are first merged in groups."""
+    return F.spark_partition_id() % _MERGE_GROUPS

@@ -7,6 +7,7 @@ from auditlens.functions import clock
 from auditlens.functions.json_text import with_computed, with_json_object
 from auditlens.functions.predicates import is_database, is_good_login
 from auditlens.operators.database import LOGIN_LOOKBACK_S, with_login_cover
+from auditlens.session import materialize
 from auditlens.vocabulary import LOCAL_ZONE
 
 
@@ -74,9 +75,17 @@ def auth_clock_conflicts(events: DataFrame, zone: str = LOCAL_ZONE, lookback_s:
     An unreadable source clock counts as the stored time.
     """
     source_time = F.coalesce(clock.parse_source_time(F.col("timestamp_raw"), zone), "timestamp_utc")
-    relevant = events.where(is_database() | is_good_login()).withColumn("stored_time", F.col("timestamp_utc"))
+    timed = events.where(is_database() | is_good_login()).select(
+        "event_id",
+        "user_id",
+        "source_type",
+        "action",
+        "result",
+        F.col("timestamp_utc").alias("stored_time"),
+        source_time.alias("source_time"),
+    )
     timelines = (
-        with_computed(relevant, "source_time", source_time)
+        materialize(timed)
         .withColumn("by_source", F.explode(F.lit([False, True])))
         .withColumn("timestamp_utc", F.when(F.col("by_source"), F.col("source_time")).otherwise(F.col("stored_time")))
     )

@@ -2,7 +2,7 @@
 
 A script sees two tables:
 
-- `audit_events`: the fourteen columns of the event table.
+- `audit_events`, which may also be written `audit.events`: the fourteen columns of the event table.
 - `audit_facts`: the same, plus the audit's terms as columns, so that no script has to spell out
   address ranges or JSON paths: `day`, `ip_number`, `rows_exported`, `rows_affected`,
   `duration_ms`, `is_export`, `is_external`, `is_off_hours`, `is_weekend`, `is_service`,
@@ -30,6 +30,7 @@ from auditlens.schemas import EVENTS
 _COMMENT = r"--[^\r\n]*|/\*.*?\*/"
 _TEXT = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 _QUOTED_OR_COMMENT = re.compile(rf"(?P<comment>{_COMMENT})|(?P<text>{_TEXT})|`(?P<name>[^`]*)`", re.DOTALL)
+_QUALIFIED_NAME = re.compile(rf"{_QUOTED_OR_COMMENT.pattern}|(?P<table>\baudit\.events\b)", re.DOTALL | re.IGNORECASE)
 
 # A query can call Java methods through these functions, and start a program with USING 'command'.
 _SIDE_EFFECTS = re.compile(r"\b(?:reflect|try_reflect|java_method|identifier)\s*\(|\busing\s*'", re.IGNORECASE)
@@ -102,7 +103,8 @@ def _plan(statement: Statement, tables: dict[str, DataFrame]) -> DataFrame:
     if _SIDE_EFFECTS.search(_code(statement.sql)):
         raise ScriptError(f"Statement {statement.number} could run code outside SQL.")
     names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    query = statement.sql.replace("{", "{{").replace("}", "}}")
+    query = _QUALIFIED_NAME.sub(lambda match: "audit_events" if match["table"] else match[0], statement.sql)
+    query = query.replace("{", "{{").replace("}", "}}")
     try:
         return tables["audit_events"].sparkSession.sql(f"WITH {names} ({query}\n)", **tables)
     except AnalysisException as error:

@@ -1,12 +1,15 @@
 """Graph algorithms as repeated joins. No step gathers a node's neighbours in one place, so hubs are safe."""
 
+from collections import deque
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.scaling.joins import lookup
-from auditlens.session import new_workspace
+from auditlens.session import materialize, new_workspace
+from auditlens.sources.folders import COMMIT, AppendTable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,14 +20,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rewires edges towards smaller nodes until every component is a star, which halves the
     length of a chain in each pass and never adds to the number of edges.
     """
-    workspace = new_workspace(edges.sparkSession, "components")
     links = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    links = links.where(F.col("high") != F.col("low"))
-    for step in count():
-        links = _saved(links.distinct(), f"{workspace}/pass-{step}")
-        if _forms_stars(links):
-            return links.toDF("node", "component")
-        links = _small_star(_large_star(links))
+    links = materialize(links.where(F.col("high") != F.col("low")).distinct())
+    while not _forms_stars(links):
+        links = materialize(_small_star(_large_star(links)).distinct())
+    return links.toDF("node", "component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -54,30 +54,18 @@ def hops_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     Returns each reachable `member` with its `hops` (1 for members of an origin) and the smallest
     `origin` at which a shortest chain to it starts. There is one pass for each hop.
     """
-    spark = memberships.sparkSession
-    workspace = new_workspace(spark, "hops")
-    memberships = _saved(memberships.distinct(), f"{workspace}/memberships")
+    memberships = materialize(memberships.distinct())
+    levels = AppendTable(memberships.sparkSession, new_workspace(memberships.sparkSession, "levels"))
 
     groups = origins.distinct().withColumn("origin", F.col("group"))
-    levels = []
+    # Links go both ways, so a member that is reached again can only be from the last two levels.
+    recent = deque(maxlen=2)
     for hops in count(1):
-        in_groups = lookup(memberships, groups, ["group"], "inner")
-        reached = in_groups.groupBy("member").agg(F.min("origin").alias("origin"))
-        # Links go both ways, so a member reached again can only be from the last two levels.
-        for level in levels[-2:]:
-            reached = reached.join(level, "member", "left_anti")
-        frontier = _saved(reached, f"{workspace}/levels/hops={hops}")
+        reached = lookup(memberships, groups, ["group"], "inner").select("member", F.lit(hops).alias("hops"), "origin")
+        best = reduce(DataFrame.union, recent, reached).groupBy("member").agg(F.min(F.struct("hops", "origin")).alias("way"))
+        first_reached = best.select("member", "way.*").where(F.col("hops") == hops)
+        frontier = levels.read(reached.schema, levels.append(first_reached, hops)).drop(COMMIT)
         if frontier.isEmpty():
-            return spark.read.schema(frontier.withColumn("hops", F.lit(hops)).schema).parquet(f"{workspace}/levels")
-        levels.append(frontier)
+            return levels.read(reached.schema).drop(COMMIT)
+        recent.append(frontier)
         groups = memberships.join(frontier, "member").groupBy("group").agg(F.min("origin").alias("origin"))
-
-
-def _saved(rows: DataFrame, path: str) -> DataFrame:
-    """Cut lineage with a written table.
-
-    A checkpoint would keep the size estimate of the plan behind it, which every pass multiplies.
-    Files have a true size, by which Spark can choose the next pass's joins.
-    """
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,8 +9,8 @@ The cuts come from a small sample, as in Spark's own range partitioning, and may
 column of the order. So they also split a flood that arrives within one minute or at one
 instant. The sample decides only where the cuts lie: any cuts give the same result.
 
-The input is read up to three times: for the sample, the summary and the window. Pass rows
-that come straight from a scan, or `materialize` them first.
+The input is read up to three times: for the sample, the summary and the window. So `materialize`
+it first if it is costly to compute, or a small part of the table that it comes from.
 """
 
 import json

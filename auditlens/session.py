@@ -21,7 +21,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Cached records are mostly unique text, which the cache spends long on and cannot shrink.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -42,25 +41,30 @@ def shared_folder(spark: SparkSession) -> str:
     lost together with its machine, so the setting is required there.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="auditlens-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    folder = tempfile.mkdtemp(prefix="auditlens-")
+    context.setCheckpointDir(folder)
     return folder
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/auditlens/{purpose}-{uuid.uuid4().hex}"
+    """A path that no other run uses, within this application's part of the shared folder."""
+    application = f"{shared_folder(spark).rstrip('/')}/auditlens-{spark.sparkContext.applicationId}"
+    return f"{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they survive the loss of any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into a table in the shared folder, where they survive the loss of any executor.
+
+    Unlike a checkpoint, a Parquet table can be read column by column and has a true size, by which
+    Spark decides whether to broadcast it.
+    """
+    path = new_workspace(rows.sparkSession, "intermediate")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

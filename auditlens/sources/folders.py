@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
+from auditlens.sources import files
+
 COMMIT = "commit"
 
 
@@ -103,29 +105,17 @@ def _write_hidden(rows: DataFrame, parent: str, partition_by: Sequence[str] = ()
 
 
 def _reveal(spark: SparkSession, parent: str, hidden: str, name: str) -> None:
-    files = _file_system(spark, parent)
-    target = _path(spark, f"{parent}/{name}")
-    if files.exists(target):
-        raise ConcurrentWriteError(f"{parent}/{name} exists already.")
-    if not files.rename(_path(spark, f"{parent}/{hidden}"), target):
-        raise OSError(f"Could not rename {parent}/{hidden} to {name}.")
+    target = f"{parent}/{name}"
+    if files.exists(spark, target):
+        raise ConcurrentWriteError(f"{target} exists already.")
+    files.rename(spark, f"{parent}/{hidden}", target)
     # Renaming onto a folder that appeared just now moves ours into it, where it stays hidden.
-    if files.exists(_path(spark, f"{parent}/{name}/{hidden}")):
-        raise ConcurrentWriteError(f"{parent}/{name} was written by another job.")
+    if files.exists(spark, f"{target}/{hidden}"):
+        raise ConcurrentWriteError(f"{target} was written by another job.")
 
 
 def _numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:
-    files, folder = _file_system(spark, parent), _path(spark, parent)
-    names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
-    visible = [name for name in names if not name.startswith(("_", "."))]
+    visible = [name for name in files.names_in(spark, parent) if not name.startswith(("_", "."))]
     if foreign := [name for name in visible if not re.fullmatch(rf"{prefix}\d+", name)]:
         raise ValueError(f"{parent} holds {foreign[0]}, so it is not a table of {prefix}N folders.")
     return sorted(int(name.removeprefix(prefix)) for name in visible)
-
-
-def _path(spark: SparkSession, path: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
-
-
-def _file_system(spark: SparkSession, path: str):
-    return _path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())

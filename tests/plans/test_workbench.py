@@ -14,7 +14,7 @@ SCRIPT = """
 -- A script; with a heading
 
 -- Who's there?
-SELECT user_id, 'a;b {c} \\' --' AS `odd;name` FROM audit_events ORDER BY user_id DESC; ;
+SELECT user_id, 'a;b {audit.events} \\' --' AS `odd;name` FROM audit.events ORDER BY user_id DESC; ;
 /* sizes; summed */ WITH big AS (SELECT * FROM audit_facts WHERE is_external)
 SELECT sum(rows_exported), 1 AS n, 2 AS N FROM big -- no semicolon at the end
 """
@@ -29,7 +29,7 @@ def test_each_result_is_written_in_order(spark, tmp_path):
     table = events(spark, [event(), event(user_id="bo", user_ip="203.0.113.5", details={"rows_exported": "12"})])
     first, second = run_script(table, SCRIPT, str(tmp_path)).values()
 
-    assert first.collect() == [("bo", "a;b {c} ' --"), ("anna", "a;b {c} ' --")]
+    assert first.collect() == [("bo", "a;b {audit.events} ' --"), ("anna", "a;b {audit.events} ' --")]
     assert rows_of(second) == [(12, 1, 2)]
     assert sorted(path.name for path in tmp_path.iterdir()) == ["statement_001", "statement_002"]
     assert not spark.catalog.tableExists("audit_events")

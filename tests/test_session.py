@@ -9,14 +9,14 @@ from auditlens.session import SHARED_FOLDER_SETTING, new_workspace
 
 
 def session(master, settings):
-    context = Mock(master=master, getCheckpointDir=lambda: None)
+    context = Mock(master=master, applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_workspaces_lie_in_the_shared_folder_and_never_repeat():
     cluster = session("yarn", {SHARED_FOLDER_SETTING: "hdfs:///shared/"})
     first, second = new_workspace(cluster, "load"), new_workspace(cluster, "load")
-    assert first.startswith("hdfs:///shared/auditlens/load-") and first != second
+    assert first.startswith("hdfs:///shared/auditlens-app-1/load-") and first != second
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
