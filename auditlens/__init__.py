@@ -1,3 +1 @@
 """Security audit-log analytics on Apache Spark."""
-
-__version__ = "0.1.0"

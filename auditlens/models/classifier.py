@@ -1,6 +1,6 @@
 """Training a scorer on the labels of the past, and measuring it on those that came later."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -19,9 +19,9 @@ def split(is_past: Column) -> Column:
     return F.when(F.col("label").isNull(), UNLABELLED).when(is_past, TRAIN).otherwise(TEST)
 
 
-def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
     """Add the vector `features`. Conditions count as 0 or 1, and nulls as 0."""
-    numbers = (F.zeroifnull(feature.cast("double")) for feature in features.values())
+    numbers = (F.zeroifnull(feature.cast("double")) for feature in features)
     return rows.withColumn("features", array_to_vector(F.array(*numbers)))
 
 

@@ -23,8 +23,8 @@ def human_likeness_scores(events: DataFrame, accounts: DataFrame, test_from: Mom
     return scorer.score(days).select("user_id", "day", "events", "label", "split", "score")
 
 
-def _behaviour() -> dict[str, Column]:
+def _behaviour() -> list[Column]:
     """Only what was done and when. A name or an address would give the account away and hide its misuse."""
-    shares = {kind: F.col(kind) / F.col("events") for kind in event_kinds() if kind != "external"}
-    pace = {"events_per_hour": F.col("events") / F.col("active_hours")}
-    return shares | pace | {name: F.col(name) for name in ("events", "first_hour", "last_hour", "active_hours")}
+    shares = [F.col(kind) / F.col("events") for kind in event_kinds() if kind != "external"]
+    pace = F.col("events") / F.col("active_hours")
+    return [*shares, pace, *map(F.col, ["events", "first_hour", "last_hour", "active_hours"])]

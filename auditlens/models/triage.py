@@ -39,17 +39,21 @@ def triage_scores(events: DataFrame, notes: DataFrame, test_from: Moment) -> Dat
 
 
 def _account_context(events: DataFrame) -> DataFrame:
+    figures = _account_figures()
+    return user_days(events).withColumns(figures).select("user_id", "day", *figures)
+
+
+def _account_figures() -> dict[str, Column]:
+    """What the account did that day, and what is usual for it."""
     days = Window.partitionBy("user_id").orderBy("day")
-    usual = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    context = F.struct(
-        *_DAY_FIGURES,
-        F.datediff("day", F.lag("day").over(days)).alias("days_since_active"),
-        (F.col("events") / F.avg("events").over(usual)).alias("relative_volume"),
-        F.avg(F.col("off_hours") / F.col("events")).over(usual).alias("usual_off_hours"),
-        F.avg(F.col("external") / F.col("events")).over(usual).alias("usual_external"),
-        F.avg(F.signum("exports")).over(usual).alias("usual_exports"),
-    )
-    return user_days(events).select("user_id", "day", context.alias("account"))
+    all_days = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {f"day_{name}": F.col(name) for name in _DAY_FIGURES} | {
+        "days_since_active": F.datediff("day", F.lag("day").over(days)),
+        "relative_volume": F.col("events") / F.avg("events").over(all_days),
+        "usual_off_hours": F.avg(F.col("off_hours") / F.col("events")).over(all_days),
+        "usual_external": F.avg(F.col("external") / F.col("events")).over(all_days),
+        "usual_exports": F.avg(F.signum("exports")).over(all_days),
+    }
 
 
 def _address_context(events: DataFrame) -> DataFrame:
@@ -61,15 +65,7 @@ def _address_context(events: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> dict[str, Column]:
-    own = {name: F.col(name) for name in ("hour_utc", "rows_exported", "rows_affected")}
-    account_kind = {"is_service": predicates.is_service(), "is_former": predicates.is_former()}
-    account = (*_DAY_FIGURES, "days_since_active", "relative_volume", "usual_off_hours", "usual_external", "usual_exports")
-    return (
-        event_kinds()
-        | own
-        | account_kind
-        | {"service_misuse": predicates.is_service_misuse()}
-        | {f"account_{name}": F.col("account")[name] for name in account}
-        | {name: F.col(name) for name in ("address_failures", "address_names")}
-    )
+def _features() -> list[Column]:
+    figures = ["hour_utc", "rows_exported", "rows_affected", *_account_figures(), "address_failures", "address_names"]
+    account_kinds = [predicates.is_service(), predicates.is_former(), predicates.is_service_misuse()]
+    return [*event_kinds().values(), *account_kinds, *map(F.col, figures)]

@@ -70,14 +70,37 @@ def former_employee_summary(events: DataFrame, suffixes: Sequence[str] = FORMER_
 def post_termination_activity(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Events on a UTC day after the holder's last day of employment, whatever the account is called."""
     leavers = accounts.where(F.col("terminated_on").isNotNull()).select("user_id", "terminated_on")
-    days_since = F.datediff(utc_day(), "terminated_on").alias("days_since")
     return (
         events.join(leavers, "user_id")
-        .select("event_id", "timestamp_utc", "user_id", "source_system", "action", "result", "terminated_on", days_since)
+        .select("event_id", "timestamp_utc", "user_id", "source_system", "action", "result", "terminated_on")
+        .withColumn("days_since", F.datediff(utc_day(), "terminated_on"))
         .where(F.col("days_since") > 0)
     )
 
 
+def leaver_account_status(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """For everyone who has left or is leaving: whether the account was used after their last day.
+
+    `status` is 'still_open' if anything succeeded, 'attempted' if nothing did, and 'silent' without
+    events. For a former employee with no leaving date, all events count.
+    """
+    is_leaver = F.col("terminated_on").isNotNull() | (F.col("category") == "former")
+    leavers = accounts.where(is_leaver).select("user_id", "terminated_on")
+    days = events.groupBy("user_id", utc_day().alias("day")).agg(
+        F.count("*").alias("events"),
+        F.count_if(predicates.is_success()).alias("successes"),
+        F.max("timestamp_utc").alias("last_event"),
+    )
+    afterwards = (
+        days.join(leavers, "user_id")
+        .where(F.col("terminated_on").isNull() | (F.col("day") > F.col("terminated_on")))
+        .groupBy("user_id")
+        .agg(*(F.sum(name).alias(name) for name in ("events", "successes")), F.max("last_event").alias("last_event"))
+    )
+    status = F.when(F.col("successes") > 0, "still_open").when(F.col("events") > 0, "attempted").otherwise("silent")
+    return leavers.join(afterwards, "user_id", "left").fillna(0).withColumn("status", status)
+
+
 def privileged_without_ticket(events: DataFrame, accounts: DataFrame, ticket_key: str = "ticket_id") -> DataFrame:
     """Administrative actions that name no change ticket.
 

@@ -65,7 +65,7 @@ def collect_findings(
 ) -> DataFrame:
     """Build a register from rules of your own.
 
-    `conditions` judge one event at a time and share a single scan. `detected` holds the results
+    `conditions` test one event at a time and share a single scan. `detected` holds the results
     of detectors that need more context. `rules` describes every name in either.
     """
     parts = [found.select(F.lit(name).alias("rule"), *_EVIDENCE) for name, found in detected.items()]

@@ -37,7 +37,9 @@ def approx_distinct_actors(events: DataFrame, precision: int = 14) -> DataFrame:
     return groups.agg(*figures).unionByName(daily.agg(*figures), allowMissingColumns=True)
 
 
-def approx_size_percentiles(events: DataFrame, measures: Sequence[str] = MEASURES, sketch_size: int = 16_384) -> DataFrame:
+def approx_size_percentiles(
+    events: DataFrame, measures: Sequence[str] = MEASURES, sketch_size: int = 16_384
+) -> DataFrame:
     """The median, 95th and 99th percentile of each measure per system, with the exact count and extremes.
 
     The KLL sketch keeps whole 64-bit values, so each percentile is a value that really occurs. At

@@ -71,7 +71,7 @@ def timezone_inventory(events: DataFrame) -> DataFrame:
 def auth_clock_conflicts(events: DataFrame, zone: str = LOCAL_ZONE, lookback_s: int = LOGIN_LOOKBACK_S) -> DataFrame:
     """Database events that follow a recent login by the stored time or by the source clocks, but not by both.
 
-    Each event is laid on two timelines, one per clock, and a single as-of lookup judges both.
+    Each event is laid on two timelines, one per clock, and a single as-of lookup serves both.
     An unreadable source clock counts as the stored time.
     """
     source_time = F.coalesce(clock.parse_source_time(F.col("timestamp_raw"), zone), "timestamp_utc")

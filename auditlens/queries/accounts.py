@@ -97,6 +97,22 @@ WHERE {sql.DAY} > terminated_on
 """
 
 
+def leaver_account_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which leavers' accounts are still open, and which fell silent as they should."""
+    return accounts.leaver_account_status(tables.audit_events(spark, data_dir), tables.accounts(spark, data_dir))
+
+
+LEAVER_ACCOUNT_STATUS_SQL = f"""
+SELECT accounts.user_id, terminated_on, count(event_id) AS events, {sql.count_of("result = 'SUCCESS'")} AS successes,
+       max(timestamp_utc) AS last_event,
+       CASE WHEN events = 0 THEN 'silent' WHEN successes = 0 THEN 'attempted' ELSE 'still_open' END AS status
+FROM accounts
+LEFT JOIN audit_events AS event ON event.user_id = accounts.user_id AND ({sql.DAY} <= terminated_on) IS NOT TRUE
+WHERE terminated_on IS NOT NULL OR category = 'former'
+GROUP BY accounts.user_id, terminated_on
+"""
+
+
 def privileged_without_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Administrative actions that name no change ticket."""
     return accounts.privileged_without_ticket(tables.audit_events(spark, data_dir), tables.accounts(spark, data_dir))

@@ -14,6 +14,7 @@ from auditlens.queries import (
     explore,
     exports,
     findings,
+    integrity,
     loading,
     logins,
     logs,
@@ -35,6 +36,7 @@ _TOPICS = (
     logins,
     network,
     timestamps,
+    integrity,
     logs,
     explore,
     findings,

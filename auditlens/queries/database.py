@@ -17,7 +17,9 @@ def db_without_login(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.db_without_login(tables.audit_events(spark, data_dir))
 
 
-DB_WITHOUT_LOGIN_SQL = f"SELECT user_id, day, count(*) AS db_events_that_day FROM {_WITHOUT_LOGIN_THAT_DAY} GROUP BY ALL"
+DB_WITHOUT_LOGIN_SQL = f"""
+SELECT user_id, day, count(*) AS db_events_that_day FROM {_WITHOUT_LOGIN_THAT_DAY} GROUP BY ALL
+"""
 
 
 def deletes_without_login(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,10 @@ def attack_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ATTACK_CAMPAIGNS_SQL = f"""
 WITH RECURSIVE guess AS (
-    SELECT user_ip, user_id, count(*) AS tries FROM audit_events WHERE {sql.FAILED_LOGIN} AND {sql.EXTERNAL} GROUP BY ALL
+    SELECT user_ip, user_id, count(*) AS tries
+    FROM audit_events
+    WHERE {sql.FAILED_LOGIN} AND {sql.EXTERNAL}
+    GROUP BY ALL
 ), link AS (
     SELECT DISTINCT one.user_ip AS here, other.user_ip AS there FROM guess AS one JOIN guess AS other USING (user_id)
 ), reach AS (

@@ -27,7 +27,7 @@ WITH parsed AS MATERIALIZED (
     FROM parsed
 ), typed AS (
     SELECT *,
-           if(regexp_full_match(stated_time, '\d\d\d\d-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)'),
+           if(regexp_full_match(stated_time, '\d\d\d\d-\d\d-\d\dT{sql.TIME_OF_DAY}(\.\d+)?(Z|[+-]\d\d:\d\d)'),
               TRY_CAST(stated_time AS TIMESTAMPTZ), NULL) AS timestamp_utc,
            regexp_extract(user_ip, '[^:]*$') AS ip_tail,
            if({sql.ipv4_number("ip_tail")} IS NULL, user_ip, regexp_replace(user_ip, '[^:]*$', '0:0')) AS hex_ip,
@@ -106,7 +106,8 @@ def publish_log_streams(spark: SparkSession, data_dir: str, output: str | None =
 
 PUBLISH_LOG_STREAMS_SQL = rf"""
 SELECT record_no, 'audit' AS job, source_system, source_type,
-       epoch_us(timestamp_utc) * 1000 + CAST((regexp_extract(stated_time, '\.(\d+)', 1) || '000000000')[7:9] AS BIGINT) AS ts_ns,
+       epoch_us(timestamp_utc) * 1000
+           + CAST((regexp_extract(stated_time, '\.(\d+)', 1) || '000000000')[7:9] AS BIGINT) AS ts_ns,
        {_compact_sql("body")} AS line,
        row_number() OVER (PARTITION BY source_system, source_type ORDER BY ts_ns, record_no) AS position
 FROM ({CHECKED_RECORDS_SQL})

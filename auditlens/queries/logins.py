@@ -80,7 +80,8 @@ WITH takeover AS (
     GROUP BY ALL
     HAVING count(*) >= 5
 ), deed AS (
-    SELECT user_id, timestamp_utc, {sql.EXPORT} AS exported, {sql.ROWS_EXPORTED} AS size, {sql.AUDIT_LOG_DELETE} AS erased
+    SELECT user_id, timestamp_utc, {sql.EXPORT} AS exported, {sql.ROWS_EXPORTED} AS size,
+           {sql.AUDIT_LOG_DELETE} AS erased
     FROM audit_events
 )
 SELECT takeover.*, {sql.count_of("exported")} AS exports, TRY_CAST(coalesce(sum(size), 0) AS BIGINT) AS rows_exported,

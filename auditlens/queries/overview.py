@@ -60,7 +60,9 @@ def failure_rate_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.failure_rate_by_system(tables.audit_events(spark, data_dir))
 
 
-FAILURE_RATE_BY_SYSTEM_SQL = f"SELECT source_system, count(*) AS total, {_FAILURE_FIGURES} FROM audit_events GROUP BY ALL"
+FAILURE_RATE_BY_SYSTEM_SQL = f"""
+SELECT source_system, count(*) AS total, {_FAILURE_FIGURES} FROM audit_events GROUP BY ALL
+"""
 
 
 def flatten_details(spark: SparkSession, data_dir: str) -> DataFrame:

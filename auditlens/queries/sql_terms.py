@@ -12,6 +12,7 @@ FORMER = "(ends_with(user_id, '_old') OR ends_with(user_id, '_ex'))"
 INTERNAL = r"regexp_full_match(user_ip, '(10\.\d+|192\.168)\.\d+\.\d+')"
 EXTERNAL = f"(NOT {INTERNAL})"
 AUDIT_LOG_DELETE = "(action = 'DELETE' AND resource = 'audit_log')"
+TIME_OF_DAY = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 SEEN = "min(timestamp_utc) AS first_seen, max(timestamp_utc) AS last_seen"
 
 
@@ -43,7 +44,7 @@ def line_field(path: str) -> str:
 def ipv4_number(text: str) -> str:
     """Expression: the value of a dotted IPv4 address, null for other text."""
     octet = r"(25[0-5]|2[0-4]\d|[01]?\d?\d)"
-    value = " + ".join(f"CAST(split_part({text}, '.', {place}) AS BIGINT) * {256 ** (4 - place)}" for place in (1, 2, 3, 4))
+    value = " + ".join(f"split_part({text}, '.', {place})::BIGINT * {256 ** (4 - place)}" for place in (1, 2, 3, 4))
     return rf"(CASE WHEN regexp_full_match({text}, '{octet}(\.{octet}){{3}}') THEN {value} END)"
 
 

@@ -6,8 +6,7 @@ from auditlens.operators import timestamps
 from auditlens.queries import sql_terms as sql
 from auditlens.sources import tables
 
-_TIME_OF_DAY = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_READING = rf"""(CASE WHEN regexp_full_match(timestamp_raw, '\d\d\.\d\d\.\d\d\d\d {_TIME_OF_DAY}')
+_READING = rf"""(CASE WHEN regexp_full_match(timestamp_raw, '\d\d\.\d\d\.\d\d\d\d {sql.TIME_OF_DAY}')
                       THEN try_strptime(timestamp_raw, '%d.%m.%Y %H:%M:%S') END)"""
 
 # Riga is two hours ahead of UTC in winter and three in summer. A reading fits an offset if
@@ -17,7 +16,7 @@ _IN_SUMMER = f"timezone('UTC', {_READING} - INTERVAL 3 HOUR)"
 _FITS_WINTER = f"(timezone('Europe/Riga', {_IN_WINTER}) = {_READING})"
 _FITS_SUMMER = f"(timezone('Europe/Riga', {_IN_SUMMER}) = {_READING})"
 _LOCAL_TIME = f"if({_FITS_SUMMER}, {_IN_SUMMER}, {_IN_WINTER})"
-_SOURCE_TIME = rf"""if(regexp_full_match(timestamp_raw, '\d\d\d\d-\d\d-\d\dT{_TIME_OF_DAY}(Z|[+-]\d\d:\d\d)'),
+_SOURCE_TIME = rf"""if(regexp_full_match(timestamp_raw, '\d\d\d\d-\d\d-\d\dT{sql.TIME_OF_DAY}(Z|[+-]\d\d:\d\d)'),
                        TRY_CAST(timestamp_raw AS TIMESTAMPTZ), {_LOCAL_TIME})"""
 
 
@@ -28,7 +27,8 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NORMALIZE_TIMESTAMPS_SQL = f"""
 WITH record AS (
-    SELECT record_no, {sql.json_object_or_null("body")} AS object, json_extract_string(object, '$.timestamp_raw') AS timestamp_raw
+    SELECT record_no, {sql.json_object_or_null("body")} AS object,
+           json_extract_string(object, '$.timestamp_raw') AS timestamp_raw
     FROM raw_records
 ), derived AS (
     SELECT *, {_SOURCE_TIME} AS derived_utc FROM record WHERE object IS NOT NULL

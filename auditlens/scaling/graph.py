@@ -62,7 +62,8 @@ def hops_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     recent = deque(maxlen=2)
     for hops in count(1):
         reached = lookup(memberships, groups, ["group"], "inner").select("member", F.lit(hops).alias("hops"), "origin")
-        best = reduce(DataFrame.union, recent, reached).groupBy("member").agg(F.min(F.struct("hops", "origin")).alias("way"))
+        ways = reduce(DataFrame.union, recent, reached)
+        best = ways.groupBy("member").agg(F.min(F.struct("hops", "origin")).alias("way"))
         first_reached = best.select("member", "way.*").where(F.col("hops") == hops)
         frontier = levels.read(reached.schema, levels.append(first_reached, hops)).drop(COMMIT)
         if frontier.isEmpty():

@@ -125,8 +125,9 @@ def _cuts(places: DataFrame) -> list[dict]:
     slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     sample = sorted(_sample(places, min(1.0, _SAMPLES_PER_SLICE / slice_rows)), key=_nulls_first)
 
-    partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    most_slices = min(MAX_SLICES, _SLICES_PER_PARTITION * int(partitions or settings.get("spark.sql.shuffle.partitions")))
+    adaptive_partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive_partitions or settings.get("spark.sql.shuffle.partitions"))
+    most_slices = min(MAX_SLICES, _SLICES_PER_PARTITION * partitions)
     step = max(_SAMPLES_PER_SLICE, math.ceil(len(sample) / most_slices))
     return [cut for _, of_key in groupby(sample, key=itemgetter(_KEY_HASH)) for cut in list(of_key)[step::step]]
 

@@ -1,9 +1,9 @@
-"""Live alerts that judge an event by what else happened shortly before it.
+"""Live alerts that assess an event by what else happened shortly before it.
 
-A late event can change the verdict on others long after they were judged: a failure completes a
+A late event can change the verdict on others long after they were assessed: a failure completes a
 burst, or a login explains a query. Holding all history in per-key state would put an attacker's
 whole flood into one task. So a monitor stores the events it needs in a table partitioned by day,
-and each batch judges again just the stretches of time that its arrivals touch.
+and each batch assesses again just the stretches of time that its arrivals touch.
 
 Every verdict that changes is appended to an alert log, for a notifier to follow.
 """
@@ -32,7 +32,7 @@ RAISED, REVISED, WITHDRAWN = "raised", "revised", "withdrawn"
 
 
 class Monitor(ABC):
-    """Judges each event by the events of the same `key` in the `window_s` seconds up to it."""
+    """Assesses each event by the events of the same `key` in the `window_s` seconds up to it."""
 
     key: ClassVar[str]
     alert_columns: ClassVar[str]
@@ -43,7 +43,7 @@ class Monitor(ABC):
         """The events that matter to this monitor, with the columns it needs."""
 
     @abstractmethod
-    def judge(self, nearby: DataFrame, is_new: Column) -> DataFrame:
+    def assess(self, nearby: DataFrame, is_new: Column) -> DataFrame:
         """Add `change` to the evidence: what the new arrivals do to each event's alert, or null."""
 
     def start(self, events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -61,7 +61,7 @@ class Monitor(ABC):
         if batch_id not in log.commits():
             is_new = F.col(COMMIT) == batch_id
             with cached(self._near_arrivals(evidence.read(dated.schema), is_new)) as nearby:
-                changes = self.judge(nearby, is_new).where(F.col("change").isNotNull())
+                changes = self.assess(nearby, is_new).where(F.col("change").isNotNull())
                 log.append(changes.select(*self._log_schema().names), batch_id)
 
     def changes(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -106,9 +106,10 @@ class BurstMonitor(Monitor):
     def evidence(self, events: DataFrame) -> DataFrame:
         return events.where(is_failed_login()).select("event_id", "user_ip", "user_id", "timestamp_utc")
 
-    def judge(self, nearby: DataFrame, is_new: Column) -> DataFrame:
+    def assess(self, nearby: DataFrame, is_new: Column) -> DataFrame:
         amounts = {"window_failures": F.lit(1), "new_failures": is_new.cast("int")}
-        counted = totals_over_spans(nearby, spans_around(nearby, [self.key], amounts, after_s=self.window_s), [self.key])
+        still_recent = spans_around(nearby, [self.key], amounts, after_s=self.window_s)
+        counted = totals_over_spans(nearby, still_recent, [self.key])
         failures, new_failures = F.col("window_failures"), F.col("new_failures")
         was_alert = ~is_new & (failures - new_failures >= self.threshold)
         is_changed = (failures >= self.threshold) & (new_failures > 0)
@@ -134,7 +135,7 @@ class DatabaseLoginMonitor(Monitor):
             "event_id", "timestamp_utc", "user_id", "user_ip", "action", "resource", "source_type"
         )
 
-    def judge(self, nearby: DataFrame, is_new: Column) -> DataFrame:
+    def assess(self, nearby: DataFrame, is_new: Column) -> DataFrame:
         amounts = {"logins": F.lit(1), "known_logins": (~is_new).cast("int")}
         cover = spans_around(nearby.where(~is_database()), [self.key], amounts, after_s=self.window_s)
         counted = totals_over_spans(nearby.where(is_database()), cover, [self.key])

@@ -104,7 +104,7 @@ RANGES = [
     ("203.0.113.64/26", "anonymizer", "Oslo"),
     ("203.0.113.64/26", "anonymizer", "Bergen"),
     ("255.255.255.255/32", "broadcast", "Nowhere"),
-    *((cidr, "malformed", "Nowhere") for cidr in [None, "", "10.0.0.0/33", "10.0.0.256/8", "10.0.0.0/", "2001:db8::/32"]),
+    *((cidr, "junk", "Nowhere") for cidr in [None, "", "10.0.0.0/33", "10.0.0.256/8", "10.0.0.0/", "2001:db8::/32"]),
 ]
 
 

@@ -8,7 +8,8 @@ from auditlens.functions.details import detail_integer, has_detail
 from tests.builders import frame, rows_of
 
 KEYS = ['"n"', '"n"', '"n"', '"N"', '"nn"', '"other"', '"\\u006e"']
-VALUES = ["7", "-8", '"9"', "7.0", "7e1", '"7 "', '"7,"', "null", "[7]", '"n"', '["n"]', '{"n":5}', '"\\"n\\":5,"', '"{"']
+VALUES = ["7", "-8", '"9"', "7.0", "7e1", '"7 "', '"7,"', "null", "[7]"]
+VALUES += ['"n"', '["n"]', '{"n":5}', '"\\"n\\":5,"', '"{"']
 
 
 def test_presence_and_integer_value_of_a_key(spark):

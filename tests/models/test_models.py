@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from auditlens import schemas
 from auditlens.functions.clock import utc_day
@@ -19,7 +18,8 @@ TEST_FROM = "2026-03-15"
 
 
 def office_day(user, day):
-    return [event(f"2026-03-{day:02d} 09:00", user_id=user, **GOOD_LOGIN), event(f"2026-03-{day:02d} 10:00", user_id=user)]
+    login = event(f"2026-03-{day:02d} 09:00", user_id=user, **GOOD_LOGIN)
+    return [login, event(f"2026-03-{day:02d} 10:00", user_id=user)]
 
 
 def service_day(user, day):

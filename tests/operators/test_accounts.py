@@ -56,3 +56,18 @@ def test_privileged_actions_need_a_ticket(spark):
         ("E001", "admin_db_write"),
         ("E002", "admin_resource"),
     ]
+
+
+def test_every_leaver_gets_a_status(spark):
+    leavers = [{"user_id": name, "terminated_on": date(2026, 3, 11)} for name in ("open", "tried", "quiet", "unseen")]
+    others = [{"user_id": "undated", "category": "former"}, {"user_id": "anna", "category": "active"}]
+    rows = [event(user_id="open"), event(user_id="tried", result="FAILURE"), event("2026-03-11 23:59", user_id="quiet")]
+    table = events(spark, [*rows, event(user_id="undated"), event()])
+    statuses = accounts.leaver_account_status(table, frame(spark, leavers + others, schemas.ACCOUNTS))
+    assert rows_of(statuses, "user_id", "events", "status") == [
+        ("open", 1, "still_open"),
+        ("quiet", 0, "silent"),
+        ("tried", 1, "attempted"),
+        ("undated", 1, "still_open"),
+        ("unseen", 0, "silent"),
+    ]

@@ -30,7 +30,11 @@ def test_an_address_counts_once_and_for_exactly_an_hour(spark):
 
 
 def test_travel_needs_another_city_and_not_just_another_address(spark):
-    directory = [(1, "10.0.0.0/16", "lan", "Riga"), (2, "192.168.1.0/24", "wifi", "Riga"), (3, "203.0.113.66", "", "Oslo")]
+    directory = [
+        (1, "10.0.0.0/16", "internal", "Riga"),
+        (2, "192.168.1.0/24", "office_wifi", "Riga"),
+        (3, "203.0.113.66", "anonymizer", "Oslo"),
+    ]
     steps = [(0, "10.0.0.1"), (600, "192.168.1.5"), (900, "198.51.100.1"), (1800, "203.0.113.66")]
     logins = events(spark, [event(second, user_ip=address, **GOOD_LOGIN) for second, address in steps])
     travel = geography.geo_impossible_travel(logins, frame(spark, directory, schemas.IP_RANGES))
@@ -52,6 +56,7 @@ def test_the_narrowest_range_wins_at_every_prefix_length(spark):
     networks = [ipaddress.ip_network(cidr, strict=False) for cidr in cidrs]
     classified = rows_of(geography.classify_ips(addresses, ranges), "user_ip", "range_id")
     assert len(classified) == 500
-    for address, range_id in classified:
-        holding = [(-net.prefixlen, place) for place, net in enumerate(networks) if ipaddress.ip_address(address) in net]
+    for text, range_id in classified:
+        address = ipaddress.ip_address(text)
+        holding = [(-net.prefixlen, place) for place, net in enumerate(networks) if address in net]
         assert range_id == min(holding)[1]

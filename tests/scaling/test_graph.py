@@ -48,5 +48,6 @@ def test_hops_and_nearest_origin(spark):
     expected = sorted((member, *min(ways)) for member, ways in chains.items())
     assert max(hops for _, hops, _ in expected) > 4
 
-    found = hops_from(frame(spark, memberships, "member string, group string"), frame(spark, zip(origins), "group string"))
+    table = frame(spark, memberships, "member string, group string")
+    found = hops_from(table, frame(spark, zip(origins), "group string"))
     assert rows_of(found, "member", "hops", "origin") == expected

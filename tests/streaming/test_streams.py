@@ -15,7 +15,19 @@ from auditlens.sources.arrivals import follow
 from auditlens.sources.deliveries import stream_json_lines
 from auditlens.streaming import alerts, counts, feed
 from auditlens.streaming.ingest import start_ingest
-from tests.builders import DATABASE, FAILED_LOGIN, GOOD_LOGIN, at, entries, entry, event, events, record, rows_of, values_of
+from tests.builders import (
+    DATABASE,
+    FAILED_LOGIN,
+    GOOD_LOGIN,
+    at,
+    entries,
+    entry,
+    event,
+    events,
+    record,
+    rows_of,
+    values_of,
+)
 
 
 def forget_last_batch(folder):
@@ -56,7 +68,7 @@ class Live:
     ],
     ids=["volume", "login outcomes", "counters", "bursts", "database logins"],
 )
-def test_a_stream_in_any_order_with_a_crash_ends_like_the_batch_job(spark, configure, tmp_path, awkward_dir, job, in_batch):
+def test_a_shuffled_stream_with_a_crash_equals_the_batch_job(spark, configure, tmp_path, awkward_dir, job, in_batch):
     configure({SLICE_ROWS_SETTING: 100})
     table, live = tables.audit_events(spark, awkward_dir), Live(spark, tmp_path, job)
     first, second, third = table.randomSplit([1.0, 3.0, 0.2], seed=1)
@@ -90,7 +102,8 @@ def test_a_late_failure_completes_a_burst_across_midnight_and_another_revises_it
 def test_a_late_login_withdraws_an_alert_once(spark, tmp_path):
     live = Live(spark, tmp_path, alerts.DB_LOGIN_ALERTS)
     assert values_of(live.deliver(events(spark, [event(event_id="irrelevant")]))) == []
-    assert values_of(live.deliver(events(spark, [event(7200, **DATABASE), event(7201, **DATABASE)]))) == ["E000", "E001"]
+    queries = [event(7200, **DATABASE), event(7201, **DATABASE)]
+    assert values_of(live.deliver(events(spark, queries))) == ["E000", "E001"]
     assert values_of(live.deliver(events(spark, [event(0, event_id="login", **GOOD_LOGIN)]))) == ["E001"]
     assert values_of(live.deliver(events(spark, [event(0, event_id="again", **GOOD_LOGIN)]))) == ["E001"]
     assert live.changes() == [(1, "E000", "raised"), (1, "E001", "raised"), (2, "E000", "withdrawn")]
