@@ -1,6 +1,7 @@
 """Load security audit logs, search them and report on them with Apache Spark."""
 
 import argparse
+import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
@@ -49,14 +50,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load delivered JSON files into the event table and the log store."""
-    read = deliveries.read_json_arrays if args.arrays else deliveries.read_json_lines
-    records, stores = read(spark, args.input), load.Stores.under(spark, args.data)
+    records, stores = deliveries.read_audit_json(spark, args.input, args.arrays), load.Stores.under(spark, args.data)
     if args.mode == "once":
         print(json.dumps(asdict(load.load_records(records, stores))))
     elif args.mode == "merge":
         print(json.dumps({"rows_added": load.merge_records(records, stores, AUDIT_JOB).count()}))
     else:
-        _show(load.load_deliveries_strict(records, stores.events).orderBy("status", ascending=False), args)
+        _show(load.load_deliveries_strict(records, stores).orderBy("status", ascending=False), args)
         _backfill(spark, args)
 
 
@@ -110,7 +110,11 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one ready-made query, and write its result if --output is given."""
-    rows = QUERIES[args.name](spark, args.data)
+    query, arguments = QUERIES[args.name], {name: _json_or_text(value) for name, value in args.set}
+    accepted = list(inspect.signature(query).parameters)[2:]
+    if unknown := [name for name in arguments if name not in accepted]:
+        raise ValueError(f"{args.name} has no setting {unknown[0]!r}. Its settings: {', '.join(accepted) or 'none'}.")
+    rows = query(spark, args.data, **arguments)
     _show(ResultTable(spark, args.output).replace(rows) if args.output else rows, args)
 
 
@@ -131,6 +135,13 @@ def _show(rows: DataFrame, args: argparse.Namespace) -> None:
     rows.show(args.rows, truncate=False)
 
 
+def _json_or_text(value: str) -> object:
+    try:
+        return json.loads(value)
+    except ValueError:
+        return value
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -185,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("query", _query)
     command.add_argument("name", choices=list(QUERIES), metavar="NAME", help="%(choices)s")
+    command.add_argument("--set", type=_pair, metavar="NAME=VALUE", help="text, or JSON such as a list", **repeatable)
     command.add_argument("--output", help="the table to write the result to")
     add("watch", _watch, writing, live).add_argument("job", choices=list(LIVE_JOBS))
     return parser

@@ -9,7 +9,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from auditlens.functions.json_text import may_mention, text_fields, to_integer
+from auditlens.functions.json_text import may_mention, text_fields
 
 
 def has_detail(key: str) -> Column:
@@ -26,9 +26,15 @@ def detail_text(key: str) -> Column:
 
 def detail_integer(key: str) -> Column:
     """The key's value if it is an integer within 64 bits, quoted or not; else null."""
+    return detail_digits(key).try_cast("long")
+
+
+def detail_digits(key: str) -> Column:
+    """The key's value as text if it is an integer of any size, quoted or not; else null or empty."""
     last_member = rf'(?s)"{key}"\s*:\s*("?)(-?[0-9]+)\1\s*[,}}](?!.*"{key}"\s*:)'
-    matched = F.regexp_extract("details", last_member, 2).try_cast("long")
-    return F.when(may_mention(F.col("details"), key), _plain_or_parsed(key, matched, to_integer(_parsed_text(key))))
+    matched = F.regexp_extract("details", last_member, 2)
+    parsed = F.regexp_extract(_parsed_text(key), r"\A-?[0-9]+\z", 0)
+    return F.when(may_mention(F.col("details"), key), _plain_or_parsed(key, matched, parsed))
 
 
 def _parsed_text(key: str) -> Column:

@@ -108,11 +108,6 @@ def compact(text: Column) -> Column:
     return F.when(has_space, F.regexp_replace(text, string_or_space, "$1")).otherwise(text)
 
 
-def to_integer(text: Column) -> Column:
-    """A member read as text, if it is an integer within 64 bits, quoted or not; else null."""
-    return F.regexp_extract(text, r"\A-?[0-9]+\z", 0).try_cast("long")
-
-
 def to_number(text: Column) -> Column:
     """A member read as text, if it is a JSON number or a quoted decimal number; else null.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditlens import vocabulary
 from auditlens.functions.addresses import in_networks
-from auditlens.functions.details import detail_integer, detail_text, has_detail
+from auditlens.functions.details import detail_digits, detail_text, has_detail
 
 
 def is_success() -> Column:
@@ -116,8 +116,8 @@ def is_export() -> Column:
 
 
 def is_large_export(threshold: int = 1000) -> Column:
-    """The event exported more than `threshold` rows."""
-    return detail_integer("rows_exported") > threshold
+    """The event exported more than `threshold` rows. A count too large for 64 bits is large too."""
+    return detail_digits("rows_exported").try_cast("double") > threshold
 
 
 def is_blank(text: Column) -> Column:

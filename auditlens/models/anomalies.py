@@ -1,5 +1,7 @@
 """Ranking user-days by how unusual they are, without any labels."""
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ def user_day_anomaly_scores(events: DataFrame) -> DataFrame:
     cells = F.array(*(place * _BINS + F.ceil(2 * F.log2(1 + signal)) for place, signal in enumerate(signals)))
     days = materialize(user_days(events).select("user_id", "day", "events", cells.cast("array<int>").alias("cells")))
 
-    surprises = F.from_json(F.lit(str(_surprises(days, len(signals)))), "array<double>")
+    surprises = F.from_json(F.lit(json.dumps(_surprises(days, len(signals)))), "array<double>")
     score = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + F.get(surprises, cell))
     scored = days.select("user_id", "day", "events", score.alias("score"))
     return with_position(scored, [-F.col("score"), "user_id", "day"])

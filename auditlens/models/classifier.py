@@ -37,7 +37,8 @@ class Scorer:
         """Learn `label`, 0 or 1, from `features`."""
         # The forest samples rows by their place. Placing them by content makes it the same for any input order.
         place = F.xxhash64("features", "label")
-        placed = training.select("features", "label").repartition(place).sortWithinPartitions(place)
+        cores = training.sparkSession.sparkContext.defaultParallelism
+        placed = training.select("features", "label").repartition(cores, place).sortWithinPartitions(place)
         with cached(placed) as examples:
             count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
             base_rate = (positives + 1) / (count + 2)

@@ -1,5 +1,7 @@
 """Cross-tabs, highlighted events, an incident's timeline and account profiles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.functions.clock import Moment
@@ -77,9 +79,9 @@ WHERE timestamp_utc >= '{INCIDENT_START}+00' AND timestamp_utc < '{INCIDENT_END}
 """
 
 
-def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every account."""
-    return explore.user_profiles(tables.audit_events(spark, data_dir))
+def user_profiles(spark: SparkSession, data_dir: str, users: Sequence[str] | None = None) -> DataFrame:
+    """A profile of every account, or of the chosen ones."""
+    return explore.user_profiles(tables.audit_events(spark, data_dir), users)
 
 
 USER_PROFILES_SQL = f"""

@@ -19,7 +19,7 @@ WITH figure AS (
            100 * {sql.count_of(f"{is_recent} AND result = 'FAILURE'")} / nullif({sql.count_of(is_recent)}, 0)
                AS {failure_metric},
            CAST({sql.count_of(sql.AUDIT_LOG_DELETE)} AS DOUBLE) AS audit_log_deletes,
-           CAST({sql.count_of(f"{sql.ROWS_EXPORTED} > 1000")} AS DOUBLE) AS large_exports
+           CAST({sql.count_of(sql.LARGE_EXPORT)} AS DOUBLE) AS large_exports
     FROM (SELECT *, {sql.DAY} AS day, max(timestamp_utc) OVER () AS newest FROM audit_events)
     GROUP BY ALL
 )
@@ -65,7 +65,7 @@ _MATCHES = {
     "failed_login_bursts": logins.FAILED_LOGIN_BURSTS_SQL,
     "geo_impossible_travel": network.GEO_IMPOSSIBLE_TRAVEL_SQL,
     "watchlist_hits": network.WATCHLIST_HITS_SQL,
-    "large_exports": f"SELECT * FROM audit_events WHERE {sql.ROWS_EXPORTED} > 1000",
+    "large_exports": f"SELECT * FROM audit_events WHERE {sql.LARGE_EXPORT}",
     "privileged_without_ticket": accounts.PRIVILEGED_WITHOUT_TICKET_SQL,
     "service_account_misuse": accounts.SERVICE_ACCOUNT_MISUSE_SQL,
     "off_hours_logins": schedule.OFF_HOURS_LOGINS_SQL,

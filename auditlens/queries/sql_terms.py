@@ -21,14 +21,15 @@ def has_detail(key: str) -> str:
     return f"coalesce(list_contains(json_keys(details), '{key}'), false)"
 
 
-def detail_integer(key: str) -> str:
-    """Expression: the key's value if it is a 64-bit integer, quoted or not."""
-    return rf"TRY_CAST(regexp_extract(json_extract_string(details, '$.{key}'), '^-?\d+$') AS BIGINT)"
+def detail_integer(key: str, kind: str = "BIGINT") -> str:
+    """Expression: the key's value if it is an integer, quoted or not, that the type can hold."""
+    return rf"TRY_CAST(regexp_extract(json_extract_string(details, '$.{key}'), '^-?\d+$') AS {kind})"
 
 
 EXPORT = has_detail("rows_exported")
 ROWS_EXPORTED = detail_integer("rows_exported")
 ROWS_AFFECTED = detail_integer("rows_affected")
+LARGE_EXPORT = f"{detail_integer('rows_exported', 'DOUBLE')} > 1000"
 
 
 def json_object_or_null(column: str) -> str:

@@ -9,8 +9,8 @@ The cuts come from a small sample, as in Spark's own range partitioning, and may
 column of the order. So they also split a flood that arrives within one minute or at one
 instant. The sample decides only where the cuts lie: any cuts give the same result.
 
-The input is read up to three times: for the sample, the summary and the window. So `materialize`
-it first if it is costly to compute, or a small part of the table that it comes from.
+The input is counted and then read up to three times: for the sample, the summary and the window.
+So `materialize` it first if it is costly to compute, or a small part of the table it comes from.
 """
 
 import json
@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -28,11 +28,10 @@ from auditlens.scaling.joins import lookup
 SLICE_ROWS_SETTING = "spark.auditlens.sliceRows"
 DEFAULT_SLICE_ROWS = 10_000
 
-# Slices grow once there are enough to load the shuffle partitions evenly. Their greatest number
-# bounds the sample and the summary.
-MAX_SLICES = 32_768
 _SLICES_PER_PARTITION = 8
-_SAMPLES_PER_SLICE = 8
+_SAMPLES_PER_SLICE = 10
+# This bounds the sample and the summary, whatever the size of the data.
+_MAX_SLICES = 32_768
 
 _KEY_HASH, _HEAVY, _SLICE = "_key_hash", "_heavy", "_slice"
 _SORTABLE_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
@@ -113,32 +112,29 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple
 
     heavy_hashes = ", ".join(f"{key_hash}L" for key_hash in {cut[_KEY_HASH] for cut in cuts})
     is_heavy = F.expr(f"{_KEY_HASH} IN ({heavy_hashes})") if cuts else F.lit(False)
-    numbered = _with_cuts_passed(hashed, place, cuts).withColumns(
-        {_HEAVY: is_heavy, _SLICE: F.when(is_heavy, F.col(_SLICE)).otherwise(F.col(_KEY_HASH))}
-    )
-    return numbered.drop(_KEY_HASH), bool(cuts)
+    numbered = _with_cuts_passed(hashed.withColumn(_HEAVY, is_heavy), place, cuts)
+    return numbered.withColumn(_SLICE, F.coalesce(_SLICE, _KEY_HASH)).drop(_KEY_HASH), bool(cuts)
 
 
 def _cuts(places: DataFrame) -> list[dict]:
     """The places at which to cut, ascending. Only a key that fills more than one slice has any."""
-    settings = places.sparkSession.conf
-    slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    sample = sorted(_sample(places, min(1.0, _SAMPLES_PER_SLICE / slice_rows)), key=_nulls_first)
-
-    adaptive_partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(adaptive_partitions or settings.get("spark.sql.shuffle.partitions"))
-    most_slices = min(MAX_SLICES, _SLICES_PER_PARTITION * partitions)
-    step = max(_SAMPLES_PER_SLICE, math.ceil(len(sample) / most_slices))
-    return [cut for _, of_key in groupby(sample, key=itemgetter(_KEY_HASH)) for cut in list(of_key)[step::step]]
+    size = places.count()
+    slices = _slices_for(size, places.sparkSession)
+    if slices < 2:
+        return []
+    drawn = places.sample(min(1.0, slices * _SAMPLES_PER_SLICE / size), seed=0)
+    texts = drawn.select(F.to_json(F.struct("*"), _SORTABLE_JSON)).collect()
+    sample = sorted((json.loads(text) for (text,) in texts), key=_nulls_first)
+    by_key = (list(of_key) for _, of_key in groupby(sample, key=itemgetter(_KEY_HASH)))
+    return [cut for of_key in by_key for cut in of_key[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
 
 
-def _sample(places: DataFrame, fraction: float) -> list[dict]:
-    """A uniform sample of bounded size. An attempt that draws too many stops reading early."""
-    as_json = F.to_json(F.struct("*"), _SORTABLE_JSON)
-    most = MAX_SLICES * _SAMPLES_PER_SLICE
-    while len(drawn := places.sample(fraction, seed=0).select(as_json).take(most + 1)) > most:
-        fraction /= 4
-    return [json.loads(place) for (place,) in drawn]
+def _slices_for(size: int, spark: SparkSession) -> int:
+    """Enough slices to load the shuffle partitions evenly, as long as they do not get too small."""
+    smallest = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    adaptive_partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(size // smallest, _SLICES_PER_PARTITION * partitions, _MAX_SLICES)
 
 
 def _nulls_first(place: dict) -> list[tuple]:
@@ -146,13 +142,13 @@ def _nulls_first(place: dict) -> list[tuple]:
 
 
 def _with_cuts_passed(rows: DataFrame, place: Sequence[str], cuts: list[dict]) -> DataFrame:
-    """Set the slice to the number of cuts at or before each row's place.
+    """Set the slice of each heavy key's row to the number of cuts at or before its place.
 
     This is a binary search with one projection per step, which keeps it in generated code. Each
     step holds only the cuts that it can meet, and adds one bit to the number.
     """
     schema = ArrayType(rows.select(*place).schema)
-    rows = rows.withColumns({"_place": F.struct(*place), _SLICE: F.lit(0)})
+    rows = rows.withColumns({"_place": F.when(F.col(_HEAVY), F.struct(*place)), _SLICE: F.when(F.col(_HEAVY), 0)})
     for bit in reversed(range(len(cuts).bit_length())):
         stride = 1 << bit
         met = F.from_json(F.lit(json.dumps(cuts[stride - 1 :: 2 * stride])), schema, _SORTABLE_JSON)

@@ -16,7 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.limit.initialNumPartitions": "16",
+    # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides a heavy key from the above.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Parquet keeps no usable minimum and maximum for Spark's default INT96 timestamps.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Cached records are mostly unique text, which the cache spends long on and cannot shrink.
@@ -74,3 +75,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting within a `with` block. A streaming query started there keeps the value."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -8,6 +8,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(_path(spark, path))
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may hold wildcards, names at least one file or folder."""
+    return bool(_file_system(spark, pattern).globStatus(_path(spark, pattern)))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     if not exists(spark, folder):

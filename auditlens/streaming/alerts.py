@@ -55,10 +55,14 @@ class Monitor(ABC):
         """Store a batch of evidence and log its changes. Both commit under its id, so a replay adds nothing."""
         evidence = AppendTable(batch.sparkSession, f"{folder}/evidence")
         log = AppendTable(batch.sparkSession, f"{folder}/alerts")
+        stored_batches = evidence.next_commit()
+        if stored_batches - batch_id not in (0, 1):
+            raise RuntimeError(f"The checkpoint in {folder} does not belong to the evidence there. Use a new folder.")
+
         dated = batch.withColumn("day", utc_day())
-        if batch_id not in evidence.commits():
+        if stored_batches == batch_id:
             evidence.append(dated.hint("rebalance", "day"), batch_id, ["day"])
-        if batch_id not in log.commits():
+        if log.next_commit() == batch_id:
             is_new = F.col(COMMIT) == batch_id
             with cached(self._near_arrivals(evidence.read(dated.schema), is_new)) as nearby:
                 changes = self.assess(nearby, is_new).where(F.col("change").isNotNull())

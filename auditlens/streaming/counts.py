@@ -1,4 +1,8 @@
-"""Live counts: event volume, login outcomes and the daily alert counters."""
+"""Live counts: event volume, login outcomes and the daily alert counters.
+
+To emit each window once and drop what comes later, give `event_volume` or `login_outcomes` a
+stream with a watermark and write it to any sink in append mode.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,9 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditlens.functions.predicates import is_authentication, is_login
 from auditlens.operators.counters import daily_counters
+from auditlens.session import setting
 from auditlens.sources.folders import ResultTable
 from auditlens.streaming.runner import start
 
+# The counts are few, and would otherwise be written as one tiny file per state partition.
+_FILES_PER_EDITION = 2
+
 
 def event_volume(events: DataFrame, span: str = "1 hour", step: str | None = None) -> DataFrame:
     """Events per system in windows that include their start but not their end. With `step` they slide."""
@@ -38,17 +46,25 @@ class LiveCounts:
     The running counts live in Spark's state store, and each batch replaces the table with them.
     They grow with the calendar and not with the events (hourly counts add 8,760 rows a year for
     each system), so every window stays open and a late event corrects its own.
+
+    Every state partition writes files in every batch, so there should be far fewer of them than the
+    shuffle partitions of a large cluster. None gives one per core. The first start fixes the number.
     """
 
     aggregate: Callable[[DataFrame], DataFrame]
+    state_partitions: int | None = 4
 
     def start(self, events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of events."""
 
         def replace(counts: DataFrame, _batch_id: int) -> None:
-            ResultTable(counts.sparkSession, f"{folder}/counts").replace(counts)
+            ResultTable(counts.sparkSession, f"{folder}/counts").replace(counts.repartition(_FILES_PER_EDITION))
 
-        return start(self.aggregate(events).writeStream.outputMode("complete").foreachBatch(replace), folder, every)
+        spark = events.sparkSession
+        writer = self.aggregate(events).writeStream.outputMode("complete").foreachBatch(replace)
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        with setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+            return start(writer, folder, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The counts as of the last finished batch."""
@@ -57,4 +73,5 @@ class LiveCounts:
 
 VOLUME = LiveCounts(event_volume)
 LOGIN_OUTCOMES = LiveCounts(login_outcomes)
-COUNTER_ALERTS = LiveCounts(daily_counters)
+# This one also remembers which former accounts were seen on each day.
+COUNTER_ALERTS = LiveCounts(daily_counters, state_partitions=None)

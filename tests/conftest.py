@@ -2,12 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from auditlens.session import build_session
+from auditlens.session import build_session, setting
 from tests import awkward_data
 
 
@@ -29,19 +30,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(settings: dict) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+
+        def change(settings: dict) -> None:
+            for key, value in settings.items():
+                changes.enter_context(setting(spark, key, str(value)))
+
+        yield change
 
 
 @pytest.fixture(scope="session")

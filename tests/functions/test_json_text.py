@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from auditlens.functions import json_text
+from auditlens.functions.details import detail_integer, detail_text
 from tests.builders import frame, rows_of
 
 SOUND = [
@@ -106,8 +107,7 @@ def test_integers_and_numbers(spark):
         "9223372036854775808": (None, 2.0**63),
         **dict.fromkeys(['" 7"', '"7\\n"', '"+7"', '"7d"', '"NaN"', '""', "true", "null", "[7]"], (None, None)),
     }
-    member = F.from_json("text", "n string")["n"]
-    read = texts(spark, [f'{{"n":{value}}}' for value in expected]).select(
-        "place", json_text.to_integer(member).alias("integer"), json_text.to_number(member).alias("number")
-    )
+    rows = texts(spark, [f'{{"n":{value}}}' for value in expected]).withColumnRenamed("text", "details")
+    number = json_text.to_number(detail_text("n"))
+    read = rows.select("place", detail_integer("n").alias("integer"), number.alias("number"))
     assert [row[1:] for row in rows_of(read)] == list(expected.values())

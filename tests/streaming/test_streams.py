@@ -15,6 +15,7 @@ from auditlens.sources.arrivals import follow
 from auditlens.sources.deliveries import stream_json_lines
 from auditlens.streaming import alerts, counts, feed
 from auditlens.streaming.ingest import start_ingest
+from auditlens.streaming.runner import start
 from tests.builders import (
     DATABASE,
     FAILED_LOGIN,
@@ -88,6 +89,21 @@ def test_a_window_includes_its_start_and_takes_a_very_late_event(spark, tmp_path
     assert rows_of(result) == [(at(0), "FAILURE", 1), (at(300), "FAILURE", 2), (at("2027-03-12"), "SUCCESS", 1)]
 
 
+def test_with_a_watermark_sliding_windows_are_emitted_once_they_close(spark, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
+    events(spark, [event(0), event(1800), event("2026-03-13")]).write.parquet(inbox)
+    arrivals = follow(spark, inbox, schemas.EVENTS).withWatermark("timestamp_utc", "1 hour")
+    writer = counts.event_volume(arrivals, "1 hour", "30 minutes").writeStream.option("path", output)
+    start(writer, str(tmp_path), every=None).awaitTermination()
+    assert rows_of(spark.read.parquet(output), "window_start", "events") == [(at(-1800), 1), (at(0), 2), (at(1800), 1)]
+
+
+def test_a_monitor_refuses_a_checkpoint_that_is_not_its_own(spark, tmp_path):
+    evidence = alerts.BURST_ALERTS.evidence(events(spark, [event(**FAILED_LOGIN)]))
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        alerts.BURST_ALERTS.process(evidence, 5, str(tmp_path))
+
+
 def test_a_late_failure_completes_a_burst_across_midnight_and_another_revises_it(spark, tmp_path):
     def failures(**times):
         return events(spark, [event(f"2026-03-{time}", event_id=name, **FAILED_LOGIN) for name, time in times.items()])

@@ -47,6 +47,12 @@ def test_findings_are_summarised_by_rule(tmp_path, run, awkward_dir):
     assert "geo_impossible_travel" in run("findings", "--output", tmp_path, data=awkward_dir)
 
 
+def test_a_query_takes_its_own_settings_only(run, awkward_dir):
+    profile = run("query", "user_profiles", "--set", 'users=["visitor"]', data=awkward_dir)
+    assert "visitor" in profile and "svc_relay" not in profile
+    assert "Its settings: start, end." in run("query", "incident_timeline", "--set", "hour=10", status=2)
+
+
 def test_missing_input_gives_a_message_and_status_2(tmp_path, run):
     assert "no files" in run("load", tmp_path / "absent", status=2)
     assert "audit_events" in run("query", "time_span", status=2)
