@@ -66,6 +66,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps({"entries_pushed": load.backfill_log_store(stores.events.read(), stores.logs).count()}))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the stores into a new data folder, merging their many small files."""
+    load.compact_stores(load.Stores.under(spark, args.data), load.Stores.under(spark, args.output))
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the standard reports."""
     needs_watchlist = any(reports.REPORTS[name].needs_watchlist for name in args.only or reports.REPORTS)
@@ -178,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
         help="once: skip if the table has rows; merge: add unknown ids; strict: one bad record refuses its file",
     )
     add("backfill", _backfill)
+    add("compact", _compact, writing)
     add("ingest", _ingest, live).add_argument("input", help="the folder in which files arrive")
 
     command = add("reports", _reports, writing)

@@ -32,7 +32,7 @@ def duplicate_events(events: DataFrame) -> DataFrame:
     The one with the smallest id is taken as the original and is not listed.
     """
     content = [name for name in RECORD_FIELDS if name != "event_id"]
-    # Only hashes are shuffled for the whole table. The few rows that share one are then compared in full.
+    # The whole table is grouped by a hash only. The few rows that share one are then compared in full.
     hashed = events.select(*RECORD_FIELDS, F.xxhash64(*content).alias("digest"))
     shared = hashed.groupBy("digest").count().where(F.col("count") > 1)
     candidates = materialize(hashed.join(materialize(shared), "digest", "left_semi"))

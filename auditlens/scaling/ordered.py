@@ -14,7 +14,6 @@ So `materialize` it first if it is costly to compute, or a small part of the tab
 """
 
 import json
-import math
 from collections.abc import Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter

@@ -21,13 +21,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder. If `target` is a folder already, Hadoop moves `source` into it."""
-    if not _file_system(spark, source).rename(_path(spark, source), _path(spark, target)):
+    """Rename a folder, making the target's parents as needed. If `target` exists, Hadoop moves `source` into it."""
+    file_system, destination = _file_system(spark, source), _path(spark, target)
+    if not file_system.exists(destination.getParent()):
+        file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_path(spark, source), destination):
         raise OSError(f"Could not rename {source} to {target}.")
 
 
 def _path(spark: SparkSession, path: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Naming the class in one piece saves a slow call into the JVM for every package on the way.
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
 def _file_system(spark: SparkSession, path: str):

@@ -7,7 +7,7 @@ remain as evidence. Like a streaming checkpoint, this needs a file system with a
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,10 @@ class AppendTable:
         """The numbers of the finished commits, ascending."""
         return _numbers(self.spark, self.path, f"{COMMIT}=")
 
+    def has_commit(self, commit: int) -> bool:
+        """Whether that commit is finished. Unlike `commits`, this does not list the table."""
+        return files.exists(self.spark, f"{self.path}/{COMMIT}={commit}")
+
     def next_commit(self) -> int:
         """The number that the next commit will take."""
         return max(self.commits(), default=-1) + 1
@@ -56,11 +60,36 @@ class AppendTable:
 
     def read(self, schema: StructType, commit: int | None = None) -> DataFrame:
         """The rows of all commits made so far, or of one. Later commits do not change the result."""
-        schema = StructType([*schema, StructField(COMMIT, LongType())])
-        if commit is None and not self.commits():
-            return self.spark.createDataFrame([], schema).limit(0)
-        folder = self.path if commit is None else f"{self.path}/{COMMIT}={commit}"
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(folder)
+        if commit is not None:
+            return _read_commits(self.spark, self.path, [f"{self.path}/{COMMIT}={commit}"], schema)
+        return _read_commits(self.spark, self.path, [self.path] if self.commits() else [], schema)
+
+
+@dataclass(frozen=True)
+class DailyTable:
+    """One job's own rows in folders `day=D/commit=N`, where `day` counts days since 1970.
+
+    With the day first, reading a few days costs the same however long the history is. The days of
+    a commit appear one by one, so a stopped job must repeat its append before it reads.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def append(self, rows: DataFrame, commit: int) -> list[int]:
+        """File the rows, except under days that have this commit already, and return their days."""
+        hidden = f"{self.path}/{_write_hidden(rows, self.path, ['day'])}"
+        days = _numbers(self.spark, hidden, "day=")
+        for day in days:
+            target = f"{self.path}/day={day}/{COMMIT}={commit}"
+            if not files.exists(self.spark, target):
+                files.rename(self.spark, f"{hidden}/day={day}", target)
+        return days
+
+    def read(self, schema: StructType, days: Iterable[int]) -> DataFrame:
+        """The rows of those days, with the column `commit`."""
+        folders = [folder for day in sorted(days) if files.exists(self.spark, folder := f"{self.path}/day={day}")]
+        return _read_commits(self.spark, self.path, folders, schema)
 
 
 @dataclass(frozen=True)
@@ -98,6 +127,13 @@ class ResultTable:
         return f"{self.path}/edition-{edition}"
 
 
+def _read_commits(spark: SparkSession, table: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    schema = StructType([*schema, StructField(COMMIT, LongType())])
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders)
+
+
 def _write_hidden(rows: DataFrame, parent: str, partition_by: Sequence[str] = ()) -> str:
     hidden = f"_pending-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(f"{parent}/{hidden}")
@@ -116,6 +152,6 @@ def _reveal(spark: SparkSession, parent: str, hidden: str, name: str) -> None:
 
 def _numbers(spark: SparkSession, parent: str, prefix: str) -> list[int]:
     visible = [name for name in files.names_in(spark, parent) if not name.startswith(("_", "."))]
-    if foreign := [name for name in visible if not re.fullmatch(rf"{prefix}\d+", name)]:
+    if foreign := [name for name in visible if not re.fullmatch(rf"{prefix}-?\d+", name)]:
         raise ValueError(f"{parent} holds {foreign[0]}, so it is not a table of {prefix}N folders.")
     return sorted(int(name.removeprefix(prefix)) for name in visible)

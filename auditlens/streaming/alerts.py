@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from auditlens.functions.clock import DAY, period_number, utc_day
+from auditlens.functions.clock import DAY, period_number
 from auditlens.functions.predicates import is_database, is_failed_login, is_good_login
 from auditlens.operators.database import LOGIN_LOOKBACK_S
 from auditlens.operators.logins import BURST_THRESHOLD, BURST_WINDOW_S
 from auditlens.scaling.joins import lookup
 from auditlens.scaling.spans import spans_around, totals_over_spans
 from auditlens.session import cached
-from auditlens.sources.folders import COMMIT, AppendTable
+from auditlens.sources.folders import COMMIT, AppendTable, DailyTable
 from auditlens.streaming.runner import start
 
 RAISED, REVISED, WITHDRAWN = "raised", "revised", "withdrawn"
@@ -53,20 +53,22 @@ class Monitor(ABC):
 
     def process(self, batch: DataFrame, batch_id: int, folder: str) -> None:
         """Store a batch of evidence and log its changes. Both commit under its id, so a replay adds nothing."""
-        evidence = AppendTable(batch.sparkSession, f"{folder}/evidence")
         log = AppendTable(batch.sparkSession, f"{folder}/alerts")
-        stored_batches = evidence.next_commit()
-        if stored_batches - batch_id not in (0, 1):
-            raise RuntimeError(f"The checkpoint in {folder} does not belong to the evidence there. Use a new folder.")
-
-        dated = batch.withColumn("day", utc_day())
-        if stored_batches == batch_id:
-            evidence.append(dated.hint("rebalance", "day"), batch_id, ["day"])
-        if log.next_commit() == batch_id:
-            is_new = F.col(COMMIT) == batch_id
-            with cached(self._near_arrivals(evidence.read(dated.schema), is_new)) as nearby:
-                changes = self.assess(nearby, is_new).where(F.col("change").isNotNull())
-                log.append(changes.select(*self._log_schema().names), batch_id)
+        if log.has_commit(batch_id + 1) or (batch_id > 0 and not log.has_commit(batch_id - 1)):
+            raise RuntimeError(f"The checkpoint in {folder} does not belong to the alerts there. Use a new folder.")
+        if log.has_commit(batch_id):
+            return
+
+        evidence = DailyTable(batch.sparkSession, f"{folder}/evidence")
+        dated = batch.withColumn("day", period_number("timestamp_utc", DAY))
+        days = evidence.append(dated.hint("rebalance", "day"), batch_id)
+        reach = math.ceil(2 * self.window_s / DAY)
+        history = evidence.read(dated.schema, {day + step for day in days for step in range(-reach, reach + 1)})
+
+        is_new = F.col(COMMIT) == batch_id
+        with cached(self._near_arrivals(history, is_new)) as nearby:
+            changes = self.assess(nearby, is_new).where(F.col("change").isNotNull())
+            log.append(changes.select(*self._log_schema().names), batch_id)
 
     def changes(self, spark: SparkSession, folder: str) -> DataFrame:
         """The alert log: every alert raised, revised or withdrawn, with the batch as `commit`."""
@@ -81,17 +83,12 @@ class Monitor(ABC):
     def _near_arrivals(self, history: DataFrame, is_new: Column) -> DataFrame:
         """The evidence in the window-long period of each arrival and in the periods either side.
 
-        An arrival affects events in its own period and the next, and their windows reach back
-        one more. Only the days that hold those periods are read.
+        An arrival affects events in its own period and the next, and their windows reach back one more.
         """
         history = history.withColumn("period", period_number("timestamp_utc", self.window_s))
-        arrivals = history.where(is_new)
-        reach = math.ceil(2 * self.window_s / DAY)
-        days_near = F.explode(F.sequence(F.unix_date("day") - reach, F.unix_date("day") + reach))
-        days = {day for (day,) in arrivals.select("day").distinct().select(days_near).collect()}
         periods_near = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
-        touched = arrivals.select(self.key, periods_near).distinct()
-        return lookup(history.where(F.unix_date("day").isin(days)), touched, [self.key, "period"], "left_semi")
+        touched = history.where(is_new).select(self.key, periods_near).distinct()
+        return lookup(history, touched, [self.key, "period"], "left_semi")
 
     def _log_schema(self) -> StructType:
         return StructType.fromDDL(f"{self.alert_columns}, change string")

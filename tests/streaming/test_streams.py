@@ -1,6 +1,7 @@
 """Live jobs under late events, restarts and replayed batches. The broken records are made up for these tests."""
 
 import os
+from unittest.mock import Mock
 
 import pytest
 
@@ -104,6 +105,16 @@ def test_a_monitor_refuses_a_checkpoint_that_is_not_its_own(spark, tmp_path):
         alerts.BURST_ALERTS.process(evidence, 5, str(tmp_path))
 
 
+def test_evidence_stored_before_a_crash_is_not_counted_twice(spark, tmp_path, monkeypatch):
+    monitor = alerts.BurstMonitor(threshold=2)
+    evidence = monitor.evidence(events(spark, [event(time, **FAILED_LOGIN) for time in (0, 1, "1969-12-31")]))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(alerts.BurstMonitor, "assess", Mock(side_effect=KeyboardInterrupt))
+        monitor.process(evidence, 0, str(tmp_path))
+    monitor.process(evidence, 0, str(tmp_path))
+    assert rows_of(monitor.read(spark, str(tmp_path)), "event_id", "window_failures") == [("E001", 2)]
+
+
 def test_a_late_failure_completes_a_burst_across_midnight_and_another_revises_it(spark, tmp_path):
     def failures(**times):
         return events(spark, [event(f"2026-03-{time}", event_id=name, **FAILED_LOGIN) for name, time in times.items()])
