@@ -67,7 +67,7 @@ def _sealed(source: str, opening: str, key: str, closing: str) -> Column:
         return F.when(text.endswith(closing), F.concat(unclosed(text), member))
 
     # Trimming is slow and seldom needed.
-    return F.coalesce(with_member(F.col(source)), with_member(F.rtrim(source, F.lit(_WHITE_SPACE))))
+    return F.coalesce(with_member(F.col(source)), with_member(F.btrim(source, F.lit(_WHITE_SPACE))))
 
 
 def unclosed(text: Column) -> Column:

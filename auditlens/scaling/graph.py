@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component's smallest node has no row of its own. This is the large-star/small-star
     algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
-    rewires edges towards smaller nodes until every component is a star, which halves the
-    length of a chain in each pass and never adds to the number of edges.
+    rewires edges towards smaller nodes until every component is a star. That takes about log n
+    passes even for a long chain, and never adds to the number of edges.
     """
     links = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct())

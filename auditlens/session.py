@@ -9,30 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these settings; they make jobs faster and their output easier to read.
-RECOMMENDED_SETTINGS = {
+# No result depends on the settings below; they make jobs faster and their output easier to read.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides a heavy key from skew joins.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the call site of every Column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides a heavy key from the above.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Parquet keeps no usable minimum and maximum for Spark's default INT96 timestamps.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Cached records are mostly unique text, which the cache spends long on and cannot shrink.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    # Recording the call site of every Column makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("auditlens")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+    """Start or join a session. A master or SQL setting given to spark-submit applies unless it is given here."""
+    builder = SparkSession.builder.appName("auditlens").config(map=_STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
