@@ -15,15 +15,17 @@ def flatten_details(events: DataFrame, integers: Sequence[str] = MEASURES, texts
 
 
 def details_key_inventory(events: DataFrame) -> DataFrame:
-    """Which top-level keys each source type uses, and how often with which kind of value."""
-    members = F.explode(F.from_json("details", "map<string, variant>")).alias("detail_key", "value")
-    # The first character of a JSON value tells its kind.
-    initials = events.select("source_type", members).withColumn("initial", F.substring(F.to_json("value"), 1, 1))
-    initial = F.col("initial")
-    return initials.groupBy("source_type", "detail_key").agg(
+    """Which top-level keys each source type uses, and how often with which kind of value.
+
+    Details that repeat a key count only under `spark.sql.variant.allowDuplicateKeys`, which `build_session` sets.
+    """
+    members = F.explode(F.try_parse_json("details").try_cast("map<string, variant>")).alias("detail_key", "value")
+    kinds = events.select("source_type", members).withColumn("kind", F.schema_of_variant("value"))
+    kind = F.col("kind")
+    return kinds.groupBy("source_type", "detail_key").agg(
         F.count("*").alias("events"),
-        F.count_if(initial.between("0", "9") | (initial == "-")).alias("number_values"),
-        F.count_if(initial == '"').alias("string_values"),
-        F.count_if(initial == "n").alias("null_values"),
-        F.count_if(initial.isin("{", "[", "t", "f")).alias("other_values"),
+        F.count_if(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")).alias("number_values"),
+        F.count_if(kind == "STRING").alias("string_values"),
+        F.count_if(kind == "VOID").alias("null_values"),
+        F.count_if(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "BOOLEAN")).alias("other_values"),
     )

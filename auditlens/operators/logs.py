@@ -6,7 +6,7 @@ filter on them, count. All but the counts and the tail also work on streaming Da
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.functions import clock, json_text
@@ -83,11 +83,13 @@ def log_extract_json(logs: DataFrame, fields: Sequence[str] = (), numbers: Seque
     parsed = json_text.with_json_object(logs, "line", wanted, "_record").withColumns(
         {"parse_error": record.isNull()} | {name: record[name] for name in fields}
     )
-    if numbers:
-        details = F.when(record.isNotNull(), json_text.member_as_json(F.col("line"), "details", record["details"]))
-        parsed = json_text.with_computed(parsed, "_details", F.from_json(details, json_text.text_fields(numbers)))
-        parsed = parsed.withColumns({name: json_text.to_number(F.col("_details")[name]) for name in numbers})
-    return parsed.drop("_record", "_details")
+    return parsed.withColumns({name: _detail_number(record["details"], name) for name in numbers}).drop("_record")
+
+
+def _detail_number(details: Column, key: str) -> Column:
+    as_json = json_text.member_as_json(F.col("line"), "details", details)
+    value = F.from_json(as_json, json_text.text_fields([key]))[key]
+    return F.when(json_text.may_mention(details, key), json_text.to_number(value))
 
 
 def log_fields_equal(logs: DataFrame, keep: Sequence[str] = (), **values: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# No result depends on the settings below; they make jobs faster and their output easier to read.
+# The library runs in any session. These settings make its jobs faster and their output easier to read.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides a heavy key from skew joins.
@@ -26,6 +26,8 @@ _SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Cached records are mostly unique text, which the cache spends long on and cannot shrink.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # A repeated JSON key then means its last value in `parse_json`, as it does in `from_json`.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

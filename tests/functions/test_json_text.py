@@ -66,7 +66,8 @@ def texts(spark, values):
     return frame(spark, enumerate(values), "place int, text string")
 
 
-def test_objects_are_read_exactly_as_python_reads_them(spark):
+def test_objects_are_read_exactly_as_python_reads_them(spark, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": False})
     draw = random.Random(1)
     cases = SOUND + UNSOUND + [damaged(draw, draw.choice(SOUND)) for _ in range(20_000)]
     parsed = json_text.with_json_object(texts(spark, cases), "text", ["a", "details"], "object")

@@ -21,6 +21,11 @@ def test_the_inventory_tells_kinds_of_value_apart(spark):
     assert rows_of(inventory) == [("web_app", "batch", 1, 0, 0, 0, 1), ("web_app", "rows_exported", 4, 2, 1, 1, 0)]
 
 
+def test_the_inventory_counts_a_repeated_key_once_by_its_last_value(spark):
+    inventory = details_key_inventory(events(spark, [event(details='{"n": 1, "n": "one", "huge": 1e999}')]))
+    assert rows_of(inventory) == [("web_app", "huge", 1, 1, 0, 0, 0), ("web_app", "n", 1, 0, 1, 0, 0)]
+
+
 def test_chosen_keys_become_columns(spark):
     table = events(spark, [event(details={"retries": "3", "client.name": "cli"})])
     flat = flatten_details(table, integers=["retries"], texts=["client.name"])
