@@ -134,6 +134,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     job, table, schema = LIVE_JOBS[args.job]
     arrivals = follow(spark, tables.table_path(args.data, table), schema, args.max_files)
     job.start(arrivals, args.output, args.every).awaitTermination()
+    _show(job.read(spark, args.output), args)
 
 
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:

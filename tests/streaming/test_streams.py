@@ -14,6 +14,7 @@ from auditlens.scaling.ordered import SLICE_ROWS_SETTING
 from auditlens.sources import tables
 from auditlens.sources.arrivals import follow
 from auditlens.sources.deliveries import stream_json_lines
+from auditlens.sources.log_store import LogStore
 from auditlens.streaming import alerts, counts, feed
 from auditlens.streaming.ingest import start_ingest
 from auditlens.streaming.runner import start
@@ -164,3 +165,16 @@ def test_ingest_stores_each_id_once_across_files_restarts_and_replays(spark, tmp
     assert rows_of(stores.events.read(), "event_id", "user_id") == [("A", "anna"), ("B", "anna")]
     assert values_of(stores.quarantine.read(), "body") == ["not json"]
     assert stores.logs.read().count() == 2
+
+
+def test_ingest_finishes_a_batch_that_stopped_between_the_table_and_the_log(spark, tmp_path, monkeypatch):
+    inbox, data = tmp_path / "inbox", str(tmp_path / "data")
+    inbox.mkdir()
+    (inbox / "1.jsonl").write_text(record("A"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="log store is down"):
+        patch.setattr(LogStore, "append", Mock(side_effect=OSError("log store is down")))
+        start_ingest(stream_json_lines(spark, str(inbox)), data, log_job="audit").awaitTermination()
+
+    start_ingest(stream_json_lines(spark, str(inbox)), data, log_job="audit").awaitTermination()
+    stores = Stores.under(spark, data)
+    assert stores.events.read().count() == stores.logs.read().count() == 1
