@@ -19,7 +19,7 @@ from auditlens.queries.catalog import QUERIES
 from auditlens.session import build_session
 from auditlens.sources import deliveries, tables
 from auditlens.sources.arrivals import follow
-from auditlens.sources.folders import ResultTable
+from auditlens.sources.folders import ConcurrentWriteError, ResultTable
 from auditlens.streaming import alerts, counts, feed
 from auditlens.streaming.ingest import start_ingest
 from auditlens.vocabulary import AUDIT_JOB
@@ -38,11 +38,11 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. Returns the exit status: 0 on success, 2 for missing or unusable input."""
+    """Run one command. Returns the exit status: 0 on success, 2 if its input or output cannot be used."""
     args = _parser().parse_args(argv)
     try:
         args.run(spark or build_session(args.master), args)
-    except (FileNotFoundError, ValueError, AnalysisException) as error:
+    except (FileNotFoundError, ValueError, AnalysisException, ConcurrentWriteError) as error:
         print(f"auditlens: {error}", file=sys.stderr)
         return 2
     return 0

@@ -15,14 +15,18 @@ _CONCURRENT_JOBS = 6
 
 
 def publish(spark: SparkSession, results: Mapping[str, Callable[[], DataFrame]], output: str) -> dict[str, DataFrame]:
-    """Compute each result, let it replace the table `output/<name>`, and return them all as written."""
+    """Compute each result, let it replace the table `output/<name>`, and return them all as written.
 
-    def write(name: str) -> DataFrame:
-        return ResultTable(spark, f"{output}/{name}").replace(results[name]())
+    No table is replaced until every result is written, so a failed run leaves the earlier set intact.
+    """
+
+    def prepare(name: str) -> Callable[[], DataFrame]:
+        return ResultTable(spark, f"{output}/{name}").prepare(results[name]())
 
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        writes = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in results}
-    return {name: done.result() for name, done in writes.items()}
+        writes = {name: pool.submit(inheritable_thread_target(spark)(prepare), name) for name in results}
+    prepared = {name: write.result() for name, write in writes.items()}
+    return {name: reveal() for name, reveal in prepared.items()}
 
 
 def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -75,6 +75,8 @@ def run_script(events: DataFrame, script: str, output: str) -> dict[Statement, D
     tables = {"audit_events": events.select(*EVENTS.names)}
     tables["audit_facts"] = audit_facts(tables["audit_events"])
     results = {statement: _plan(statement, tables) for statement in split_script(script)}
+    if not results:
+        raise ScriptError("The script holds no statement.")
     writable = {statement.folder: partial(_with_distinct_names, result) for statement, result in results.items()}
     written = publish(events.sparkSession, writable, output)
     return {statement: written[statement.folder] for statement in results}

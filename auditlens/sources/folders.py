@@ -7,7 +7,7 @@ remain as evidence. Like a streaming checkpoint, this needs a file system with a
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,9 +101,18 @@ class ResultTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's new contents, and return them as read from the written files."""
+        return self.prepare(rows)()
+
+    def prepare(self, rows: DataFrame) -> Callable[[], DataFrame]:
+        """Write the rows out of sight, and return the function that completes `replace`."""
         edition = max(self._editions(), default=0) + 1
-        _reveal(self.spark, self.path, _write_hidden(rows, self.path), f"edition-{edition}")
-        return self.spark.read.schema(rows.schema).parquet(self._folder(edition))
+        hidden = _write_hidden(rows, self.path)
+
+        def reveal() -> DataFrame:
+            _reveal(self.spark, self.path, hidden, f"edition-{edition}")
+            return self.spark.read.schema(rows.schema).parquet(self._folder(edition))
+
+        return reveal
 
     def read(self) -> DataFrame:
         """The table's current contents."""

@@ -1,6 +1,7 @@
 """The report pack, the dashboard and the register as written tables."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from auditlens.plans.dashboard import refresh_dashboard
 from auditlens.plans.reports import REPORTS, TOPICS, write_report_pack
@@ -33,6 +34,14 @@ def test_an_impossible_choice_fails_before_anything_is_written(spark, tmp_path,
     assert not any(tmp_path.iterdir())
 
 
+def test_one_failing_report_leaves_all_earlier_ones_in_place(spark, tmp_path):
+    chosen = ["distinct_users", "time_span"]
+    write_report_pack(events(spark, [event()]), None, str(tmp_path), chosen)
+    with pytest.raises(AnalysisException, match="timestamp_utc"):
+        write_report_pack(events(spark, []).drop("timestamp_utc"), None, str(tmp_path), chosen)
+    assert rows_of(ResultTable(spark, f"{tmp_path}/distinct_users").read()) == [(1,)]
+
+
 def test_the_choice_of_systems_narrows_all_but_the_log_panel_and_the_options(spark, tmp_path):
     rows = [event(second, source_system="dc-01", **FAILED_LOGIN) for second in (-1, 0, 60, 61)] + [event(30)]
     lines = entries(spark, [entry("in range", 30, source_system="portal-web"), entry("too late", 61)])

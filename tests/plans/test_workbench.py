@@ -57,6 +57,11 @@ def test_anything_but_a_valid_query_stops_the_whole_script(spark, tmp_path, stat
     assert not any(tmp_path.iterdir())
 
 
+def test_a_script_without_statements_is_an_error(spark, tmp_path):
+    with pytest.raises(ScriptError, match="no statement"):
+        run_script(events(spark, []), "-- to do", str(tmp_path))
+
+
 def test_the_bundled_script_answers_all_its_questions(spark, small_dir):
     answers = auditor_sql_script(spark, small_dir)
     assert set(values_of(answers, "statement")) == {1, 2, 3, 4}

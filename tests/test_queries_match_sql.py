@@ -1,6 +1,7 @@
 """Every ready-made query against the same result stated in DuckDB SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,9 +23,44 @@ JSON_COLUMNS = {"merge_new_events": ["details"], "backfill_log_store": ["line"]}
 SLOW_PATHS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    return result, assert_matches_sql(result, data_dir, STATEMENTS[name], JSON_COLUMNS.get(name, ()))
+@pytest.fixture(scope="module")
+def pending():
+    """A thread pool and the comparisons handed to it, by query and data folder."""
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def check(request, pending):
+    """Compare this case's query with its SQL, and return its result and number of rows.
+
+    Small queries mostly wait for Spark's scheduler, so a test's first case also starts its other selected cases.
+    """
+    pool, comparisons = pending
+
+    def compare(session, name, data_dir):
+        result = QUERIES[name](session, data_dir)
+        return result, assert_matches_sql(result, data_dir, STATEMENTS[name], JSON_COLUMNS.get(name, ()))
+
+    def wait_for(session, name, data_dir):
+        if (name, data_dir) not in comparisons:
+            cases = [item for item in request.session.items if item.function is request.function]
+            for other in (case.callspec.params["name"] for case in cases):
+                comparisons[other, data_dir] = pool.submit(compare, session, other, data_dir)
+        return comparisons[name, data_dir].result()
+
+    return wait_for
+
+
+@pytest.fixture(scope="module")
+def as_if_large(spark):
+    """A session in which even small tables are cut into slices and are too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, "40")
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 def test_only_estimates_and_scripts_lack_a_statement():
@@ -32,7 +68,7 @@ def test_only_estimates_and_scripts_lack_a_statement():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_realistic_data(spark, small_dir, name):
+def test_on_realistic_data(check, spark, small_dir, name):
     result, rows = check(spark, name, small_dir)
     assert rows > 0
     plan = plan_of(result)
@@ -40,12 +76,11 @@ def test_on_realistic_data(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_data_as_if_it_were_large(spark, configure, awkward_dir, name):
-    configure({SLICE_ROWS_SETTING: 40, BROADCAST_BYTES_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
-    _, rows = check(spark, name, awkward_dir)
+def test_on_awkward_data_as_if_it_were_large(check, as_if_large, awkward_dir, name):
+    _, rows = check(as_if_large, name, awkward_dir)
     assert rows > 0
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables(check, spark, empty_dir, name):
     check(spark, name, empty_dir)
