@@ -178,3 +178,28 @@ def test_ingest_finishes_a_batch_that_stopped_between_the_table_and_the_log(spar
     start_ingest(stream_json_lines(spark, str(inbox)), data, log_job="audit").awaitTermination()
     stores = Stores.under(spark, data)
     assert stores.events.read().count() == stores.logs.read().count() == 1
+
+
+def test_a_running_monitor_follows_a_running_ingest_and_sees_only_finished_writes(spark, tmp_path):
+    inbox, data, output = tmp_path / "inbox", str(tmp_path / "data"), str(tmp_path / "alerts")
+    inbox.mkdir()
+    table = tables.table_path(data, "audit_events")
+    events(spark, [event(**FAILED_LOGIN)]).write.parquet(f"{table}/_pending-abandoned/event_date=2026-03-12")
+
+    monitor = alerts.BurstMonitor(threshold=2)
+    jobs = [
+        start_ingest(stream_json_lines(spark, str(inbox)), data, every="200 milliseconds"),
+        monitor.start(follow(spark, table, schemas.EVENTS), output, every="200 milliseconds"),
+    ]
+    try:
+        for event_id in ("A", "B"):
+            (tmp_path / event_id).write_text(record(event_id, **FAILED_LOGIN))
+            (tmp_path / event_id).rename(inbox / event_id)
+            for job in jobs:
+                job.processAllAvailable()
+                # A poll that began before the file appeared can end the first wait.
+                job.processAllAvailable()
+    finally:
+        for job in jobs:
+            job.stop()
+    assert rows_of(monitor.read(spark, output), "event_id", "window_failures") == [("A", 2), ("B", 2)]
