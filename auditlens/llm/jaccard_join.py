@@ -27,7 +27,7 @@ from auditlens.llm.set_relations import Threshold, Tile, probe_lists
 from auditlens.llm.tables import every_part, map_rows, own_part, parts_for, stored
 from auditlens.llm.words import AT_WHITESPACE, Words, gram_hashes
 from auditlens.scaling.graph import connected_components
-from auditlens.scaling.joins import lookup
+from auditlens.scaling.joins import broadcast_if_small, lookup
 
 _HASH_BITS = 58
 _TILE_BYTES = 1 << 20
@@ -188,6 +188,18 @@ class JaccardJoin:
         return alone.unionByName(documents.join(sets.select("set_key", *when_alone), "set_key")).drop("set_key")
 
 
+def remove_near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5) -> DataFrame:
+    """The rows of `docs`, unchanged, whose id is the smallest of their group. Of repeated rows one stays."""
+    groups = JaccardJoin(docs, similarity, shingle_words).groups().where(F.col("n_shingles") > 0)
+    fates = groups.groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), (F.count("*") > 1).alias("repeated")
+    )
+    fates = stored(fates.where(~F.col("stays") | F.col("repeated")))
+    single = docs.join(broadcast_if_small(fates.select("doc_id")), "doc_id", "left_anti")
+    repeated = docs.join(broadcast_if_small(fates.where("stays").select("doc_id")), "doc_id", "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+
+
 def _shingle_sets(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text, ascending, and where each text's begin."""
     words = Words(block["text"].to_pylist(), AT_WHITESPACE)

@@ -37,6 +37,17 @@ def dedupe_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
     `doc_id` are one document and take nothing from each other; a row without one neither loses nor takes
     lines. Other columns pass through, unless they have the name of an added one, which replaces them.
     """
+    row = F.col("row").withField("n_lines", F.col("n_lines")).withField("n_dropped", F.col("n_dropped"))
+    return _deduplicated(docs, min_length).select(row.alias("row")).select("row.*")
+
+
+def remove_repeated_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
+    """`dedupe_lines` without the counts: exactly the columns of `docs`."""
+    return _deduplicated(docs, min_length).select("row.*")
+
+
+def _deduplicated(docs: DataFrame, min_length: int) -> DataFrame:
+    """Each input `row` as a struct, with its new text, beside its `n_lines` and `n_dropped`."""
     packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
     # The carried copy of the text only tells null from empty.
     packed = packed.withColumn("row", F.col("row").withField("text", F.when(F.col("text").isNotNull(), "")))
@@ -53,8 +64,7 @@ def dedupe_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
 
     schema = StructType([packed.schema["row"]]).add("kept", "binary").add("n_lines", "long").add("n_dropped", "long")
     row = F.col("row").withField("text", F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string")))
-    row = row.withField("n_lines", F.col("n_lines")).withField("n_dropped", F.col("n_dropped"))
-    return blocks.apply(_drop_lines, confirmed, schema).select(row.alias("row")).select("row.*")
+    return blocks.apply(_drop_lines, confirmed, schema).select(row.alias("row"), "n_lines", "n_dropped")
 
 
 def seen_twice(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:

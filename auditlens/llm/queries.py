@@ -6,11 +6,20 @@ They report digests in place of texts, so that two runs are cheap to compare.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlens.llm.decontamination import find_contamination
+from auditlens.llm.embedding_dedup import embedding_groups
 from auditlens.llm.jaccard_join import JaccardJoin
+from auditlens.llm.licenses import scan_licenses
 from auditlens.llm.line_dedup import dedupe_lines
+from auditlens.llm.mixing import Mixer, rotating_weights, word_count
 from auditlens.llm.suffix_dedup import remove_repeated_passages
 from auditlens.llm.tables import read_table
+from auditlens.llm.toxicity import DEFAULT_THRESHOLD, fit_toxicity, is_held_out
 from auditlens.llm.words import utf8
+from auditlens.scaling.joins import lookup
+
+# A licence's name alone may be a mere mention, so it scores below any notice.
+_PHRASE_SCORE = 0.5
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +33,23 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicated.select("doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256"))
 
 
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+), judged AS (
+    SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in passages of 50 bytes that an earlier one has, and a digest of the rest."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
@@ -35,5 +61,63 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, its group, and whether it is the one that the group keeps."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word windows of the benchmark, and of how many items."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start).alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        _sha256(_listed(F.col("item_ids").cast("array<string>"))).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the `held_out` third."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= DEFAULT_THRESHOLD).cast("int"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a licence, and all its labels. `score` is the best coverage of a notice."""
+    places = F.array_distinct("phrases.start")
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        _listed(F.col("phrases.label")).alias("base_labels"),
+        _listed(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.coalesce(F.array_max("notices.coverage"), F.sign(F.size(places)) * _PHRASE_SCORE).alias("score"),
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document for a mix as large as the corpus, with sources weighing 1, 2, 3 in turn."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size"))
+    mixer = Mixer(docs, F.array("source"), F.col("size"))
+    targets = mixer.targets(rotating_weights(mixer.source_sizes))
+    # The mixer has checked that the sources are few.
+    plan = [(source, size, targets[source]) for source, size in mixer.source_sizes.items()]
+    plan = F.broadcast(spark.createDataFrame(plan, "source string, source_size long, target double"))
+    return lookup(mixer.draw(targets), plan, ["source"]).select(
+        "doc_id", "size", "source_size", "target", (F.size("draws") * F.col("size")).alias("taken"), "source"
+    )
+
+
+def _listed(values: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(values)), ",")
+
+
 def _sha256(text: Column | str) -> Column:
     return F.sha2(utf8(text), 256)

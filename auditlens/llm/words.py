@@ -62,9 +62,9 @@ class Words:
         """The text that each of the given words is in."""
         return np.searchsorted(self.offsets, words, "right") - 1
 
-    def between(self, first: int, stop: int) -> list[bytes]:
-        """The words from number `first` up to `stop`."""
-        return self._text[self._starts[first] : self._starts[stop - 1] + self.lengths[stop - 1]].split()
+    def between(self, first: int, stop: int) -> bytes:
+        """The words from number `first` up to `stop`, with one space between them."""
+        return b" ".join(self._text[self._starts[first] : self._starts[stop - 1] + self.lengths[stop - 1]].split())
 
     def numbers_in(self, vocabulary: pa.Array) -> np.ndarray:
         """Each word's place in a vocabulary of binary strings, or -1."""
