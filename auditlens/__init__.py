@@ -1 +1,8 @@
 """Security audit-log analytics on Apache Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks that run Python then carry their own code, so this package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,6 +4,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from auditlens.functions.arithmetic import floor_divide
 from auditlens.vocabulary import LOCAL_ZONE
@@ -13,11 +14,12 @@ HOUR = 3_600
 DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 NANOS_PER_SECOND = 1_000_000_000
+WIDE_NANOS = DecimalType(22, 0)
 
 Moment = datetime | str
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_LARGEST_LONG = 2**63 - 1
+_SMALLEST_LONG, _LARGEST_LONG = -(2**63), 2**63 - 1
 
 _TIME_OF_DAY = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _ISO_SECONDS = f"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T{_TIME_OF_DAY}"
@@ -38,7 +40,7 @@ def micros_of(moment: Moment) -> int:
 
 def nanos_of(moment: Moment) -> int:
     """Nanoseconds from 1970 to the moment, held within 64 bits as `epoch_nanos` does."""
-    return max(-_LARGEST_LONG, min(_LARGEST_LONG, micros_of(moment) * 1000))
+    return max(_SMALLEST_LONG, min(_LARGEST_LONG, micros_of(moment) * 1000))
 
 
 def instant(moment: Moment) -> Column:
@@ -89,12 +91,23 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 def epoch_nanos(time: Column | str, extra_nanos: Column | int = 0) -> Column:
     """Nanoseconds since 1970.
 
-    64 bits reach from 1677 to 2262. A time beyond them takes the nearest end, so that
-    one absurd clock neither fails a load nor loses its entry.
+    64 bits reach from 1677 to 2262. A time beyond them takes the nearest end, so that one absurd
+    clock neither fails a load nor loses its entry. `excess_nanos` keeps what that leaves out.
     """
-    micros = F.unix_micros(time)
-    exact = F.try_add(F.try_multiply(micros, F.lit(1000)), F.lit(extra_nanos))
-    return F.coalesce(exact, F.signum(micros).cast("long") * _LARGEST_LONG)
+    fitting = F.try_add(F.try_multiply(F.unix_micros(time), F.lit(1000)), F.lit(extra_nanos))
+    nearest = F.greatest(F.least(_wide_nanos(time, extra_nanos), F.lit(_LARGEST_LONG)), F.lit(_SMALLEST_LONG))
+    return F.coalesce(fitting, F.when(F.isnotnull(time), nearest.cast("long")))
+
+
+def excess_nanos(time: Column | str, extra_nanos: Column | int = 0) -> Column:
+    """The true nanoseconds since 1970 less `epoch_nanos`: 0 for every time that fits 64 bits."""
+    fits_easily = F.abs(F.unix_micros(time)) < _LARGEST_LONG // 1000
+    excess = _wide_nanos(time, extra_nanos) - epoch_nanos(time, extra_nanos)
+    return F.when(fits_easily, F.lit(0).cast(WIDE_NANOS)).otherwise(excess.cast(WIDE_NANOS))
+
+
+def _wide_nanos(time: Column | str, extra_nanos: Column | int) -> Column:
+    return F.unix_micros(time).cast(WIDE_NANOS) * 1000 + extra_nanos
 
 
 def iso_text(time: Column | str) -> Column:

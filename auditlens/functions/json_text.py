@@ -7,11 +7,18 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, VariantType
 
 # Spark accepts single quotes and NaN by default; JSON does not.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHITE_SPACE = " \t\r\n"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Whole numbers come through a parse unchanged. All others, and minus zero, are fragile.
+_MAY_HOLD_FRAGILE_NUMBER = r"[-+.eE][0-9]++\s*+[,}\]]"
+_NEXT_FRAGILE_NUMBER = (
+    rf'\G((?:[^-"0-9]++|{_STRING}|(?:0|-?[1-9][0-9]*+)(?![.eE0-9]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)(?=\s*+[,}\]])"
+)
 
 
 def text_fields(names: Iterable[str]) -> StructType:
@@ -32,39 +39,41 @@ def with_json_object(rows: DataFrame, source: str, fields: Sequence[str], name:
     """Add the struct `name` with the top-level `fields` of the JSON text in column `source`.
 
     The struct is null unless the text is exactly one well-formed JSON object. A repeated
-    key means its last value.
+    key means its last value. Numbers, also nested ones, keep their spelling.
     """
     options = _STRICT | {"columnNameOfCorruptRecord": "_damage"}
     parsed = F.from_json(name, text_fields([*fields, "_seal", "_damage"]), options)
     value = F.col(name)
     intact = value["_damage"].isNull() & (value["_seal"] == _seal(source))
-    sealed = rows.withColumn(name, _sealed(source, "{", '"_seal":', "}"))
-    return with_computed(sealed, name, parsed).withColumn(name, F.when(intact, value))
+    members = [_unwrap_numbers(value[field], value["_seal"]).alias(field) for field in fields]
+    sealed = rows.withColumn(name, _sealed(source)).withColumn(name, _wrap_numbers(value, _seal(source)))
+    return with_computed(sealed, name, parsed).withColumn(name, F.when(intact, F.struct(*members)))
 
 
-def with_json_array(rows: DataFrame, source: str, name: str) -> DataFrame:
-    """Add the array `name` with the text of each element of the JSON text in column `source`.
+def _wrap_numbers(text: Column, seal: Column) -> Column:
+    """Turn the numbers that `from_json` would rewrite through a double into strings marked with the seal."""
+    as_string = F.concat(F.lit('$1"<'), seal, F.lit(" $2 "), seal, F.lit('>"'))
+    wrapped = F.regexp_replace(text, F.lit(_NEXT_FRAGILE_NUMBER), as_string)
+    return F.when(text.rlike(_MAY_HOLD_FRAGILE_NUMBER), wrapped).otherwise(text)
 
-    The array is null unless the text is exactly one well-formed JSON array of objects and nulls.
-    """
-    parsed = F.from_json(_sealed(source, "[", "", "]"), ArrayType(StringType()), _STRICT)
-    value = F.col(name)
-    holds_objects = F.from_json(source, ArrayType(text_fields(["_seal"]))).isNotNull()
-    intact = (F.try_element_at(value, F.lit(-1)) == _seal(source)) & holds_objects
-    return with_computed(rows, name, parsed).withColumn(name, F.when(intact, F.slice(value, 1, F.size(value) - 1)))
+
+def _unwrap_numbers(member: Column, seal: Column) -> Column:
+    plain = member
+    for before, after in (('"<', " "), ("<", " "), (" ", '>"'), (" ", ">")):
+        plain = F.replace(plain, F.concat(F.lit(before), seal, F.lit(after)))
+    return F.when(member.contains(seal), plain).otherwise(member)
 
 
-def _sealed(source: str, opening: str, key: str, closing: str) -> Column:
-    """The text with one more member, its seal, just before its closing bracket.
+def _sealed(source: str) -> Column:
+    """The text with one more member, its seal, just before its closing brace.
 
     `from_json` stops at the end of the first value and ignores what follows. The seal comes back
     only if that value lasts to the end of the text. It is the text's hash, which the text cannot hold.
     """
-    is_empty = F.col(source).rlike(rf"\A\s*\{opening}\s*\{closing}")
-    member = F.concat(F.when(is_empty, key).otherwise(f",{key}"), _seal(source), F.lit(closing))
+    key = F.when(F.col(source).rlike(r"\A\s*\{\s*\}"), '"_seal":').otherwise(',"_seal":')
 
     def with_member(text: Column) -> Column:
-        return F.when(text.endswith(closing), F.concat(unclosed(text), member))
+        return F.when(text.endswith("}"), F.concat(unclosed(text), key, _seal(source), F.lit("}")))
 
     # Trimming is slow and seldom needed.
     return F.coalesce(with_member(F.col(source)), with_member(F.btrim(source, F.lit(_WHITE_SPACE))))
@@ -104,13 +113,12 @@ def member_as_json(document: Column, key: str, as_text: Column) -> Column:
 def compact(text: Column) -> Column:
     """Well-formed JSON without the white space between its tokens; everything else stays as written."""
     has_space = reduce(or_, (text.contains(character) for character in _WHITE_SPACE))
-    string_or_space = rf'("(?:[^"\\]++|\\.)*+")|[{_WHITE_SPACE}]++'
+    string_or_space = rf"({_STRING})|[{_WHITE_SPACE}]++"
     return F.when(has_space, F.regexp_replace(text, string_or_space, "$1")).otherwise(text)
 
 
-def to_number(text: Column) -> Column:
-    """A member read as text, if it is a JSON number or a quoted decimal number; else null.
-
-    The second form in the pattern is how Spark spells very large and very small numbers.
-    """
-    return F.regexp_extract(text, r"\A-?(?:[0-9]+(?:\.[0-9]+)?|[0-9]\.[0-9]+E-?[0-9]+)\z", 0).try_cast("double")
+def member_as_number(document: Column, key: str) -> Column:
+    """An object's member as a double, if it is a JSON number or a string of only a decimal number; else null."""
+    text = F.from_json(document, text_fields([key]))[key]
+    decimal = F.regexp_extract(text, r"\A-?[0-9]+(?:\.[0-9]+)?\z", 0).try_cast("double")
+    return F.coalesce(decimal, F.from_json(document, StructType().add(key, DoubleType()), _STRICT)[key])

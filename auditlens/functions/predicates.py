@@ -88,6 +88,11 @@ def is_service(prefix: str = vocabulary.SERVICE_PREFIX) -> Column:
     return F.col("user_id").startswith(prefix)
 
 
+def is_person() -> Column:
+    """The account is neither a service's nor the operating system's."""
+    return ~is_service() & (F.col("user_id") != vocabulary.SYSTEM_ACCOUNT)
+
+
 def is_service_misuse(prefix: str = vocabulary.SERVICE_PREFIX) -> Column:
     """A service account does what people do: it browses, administers or exports."""
     return is_service(prefix) & (is_browsing() | is_admin_resource() | F.col("resource").contains("export"))

@@ -2,17 +2,22 @@
 
 The searches compose like the stages of a log query: choose streams, filter lines, expose fields,
 filter on them, count. All but the counts and the tail also work on streaming DataFrames.
+Where entries come from a log store with its folder columns, choosing streams or times skips whole folders.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from operator import ge, le
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.functions import clock, json_text
 from auditlens.functions.arithmetic import ceil_divide, floor_divide
+from auditlens.functions.log_folders import DATE_FOLDER, HASHED_PREFIX, LABEL_FOLDERS, folder_name
 from auditlens.operators.records import is_valid
 from auditlens.schemas import RECORD_FIELDS
+from auditlens.sources.folders import COMMIT
 from auditlens.vocabulary import AUDIT_JOB, AUTHENTICATION_SYSTEMS
 
 
@@ -24,6 +29,7 @@ def records_to_log_entries(checked: DataFrame, job: str = AUDIT_JOB) -> DataFram
         "source_system",
         "source_type",
         "ts_ns",
+        "excess_ns",
         json_text.compact(F.col("body")).alias("line"),
     )
 
@@ -43,31 +49,50 @@ def events_to_log_entries(events: DataFrame, job: str = AUDIT_JOB) -> DataFrame:
         "source_system",
         "source_type",
         clock.epoch_nanos("timestamp_utc").alias("ts_ns"),
+        clock.excess_nanos("timestamp_utc").alias("excess_ns"),
         F.concat(unclosed, F.lit(',"details":'), details, F.lit("}")).alias("line"),
     )
 
 
-def log_select(logs: DataFrame, **labels: str) -> DataFrame:
-    """The streams whose labels have the given values."""
-    for label, value in labels.items():
-        logs = logs.where(F.col(label) == value)
+def log_select(logs: DataFrame, **labels: str | Sequence[str]) -> DataFrame:
+    """The streams whose labels each have the given value, or one of several."""
+    for label, wanted in labels.items():
+        values = [F.lit(value) for value in ([wanted] if isinstance(wanted, str) else wanted)]
+        logs = logs.where(F.col(label).isin(values))
+        if (folder := LABEL_FOLDERS.get(label)) in logs.columns:
+            logs = logs.where(F.col(folder).isin([folder_name(value) for value in values]))
     return logs
 
 
 def log_select_regex(logs: DataFrame, label: str, pattern: str) -> DataFrame:
     """The streams whose label matches a regular expression in full."""
-    return logs.where(F.col(label).rlike(rf"\A(?:{pattern})\z"))
+    in_full = rf"\A(?:{pattern})\z"
+    if (folder := LABEL_FOLDERS.get(label)) in logs.columns:
+        logs = logs.where(F.col(folder).rlike(in_full) | F.col(folder).startswith(HASHED_PREFIX))
+    return logs.where(F.col(label).rlike(in_full))
 
 
 def log_between(logs: DataFrame, start: clock.Moment | None = None, end: clock.Moment | None = None) -> DataFrame:
     """The entries from `start` to `end`, both included. None means no restriction."""
     if start is not None:
-        logs = logs.where(F.col("ts_ns") >= clock.nanos_of(start))
+        logs = _timed(logs, ge, clock.nanos_of(start))
     if end is not None:
-        logs = logs.where(F.col("ts_ns") <= clock.nanos_of(end))
+        logs = _timed(logs, le, clock.nanos_of(end))
     return logs
 
 
+def _timed(logs: DataFrame, compare: Callable[[Column, Column], Column], nanos: int | None) -> DataFrame:
+    bound = F.lit(nanos).cast("long")
+    if DATE_FOLDER in logs.columns:
+        logs = logs.where(compare(F.col(DATE_FOLDER), clock.utc_day_of_nanos(bound)))
+    return logs.where(compare(F.col("ts_ns"), bound))
+
+
+def without_folders(logs: DataFrame) -> DataFrame:
+    """The result of a search without the columns that only say where a log store keeps its entries."""
+    return logs.drop(COMMIT, DATE_FOLDER, *LABEL_FOLDERS.values())
+
+
 def log_line_contains(logs: DataFrame, text: str) -> DataFrame:
     """The entries whose line holds the text anywhere, as stored: keys count and escapes are not decoded."""
     return logs.where(F.col("line").contains(text))
@@ -88,8 +113,7 @@ def log_extract_json(logs: DataFrame, fields: Sequence[str] = (), numbers: Seque
 
 def _detail_number(details: Column, key: str) -> Column:
     as_json = json_text.member_as_json(F.col("line"), "details", details)
-    value = F.from_json(as_json, json_text.text_fields([key]))[key]
-    return F.when(json_text.may_mention(details, key), json_text.to_number(value))
+    return F.when(json_text.may_mention(details, key), json_text.member_as_number(as_json, key))
 
 
 def log_fields_equal(logs: DataFrame, keep: Sequence[str] = (), **values: str) -> DataFrame:
@@ -148,11 +172,55 @@ def log_count_over_time(logs: DataFrame, span_s: int, by: Sequence[str] = (), st
     )
 
 
+@dataclass(frozen=True)
+class LogSearch:
+    """Any number of filters, all of which an entry must pass. Except for `texts`, each is a (name, value) pair."""
+
+    labels: Sequence[tuple[str, str]] = ()
+    label_patterns: Sequence[tuple[str, str]] = ()
+    texts: Sequence[str] = ()
+    fields: Sequence[tuple[str, str]] = ()
+    details_above: Sequence[tuple[str, float]] = ()
+    start: clock.Moment | None = None
+    end: clock.Moment | None = None
+
+    def __call__(self, logs: DataFrame) -> DataFrame:
+        """The entries that pass, with the columns that they had."""
+        found = log_between(logs, self.start, self.end)
+        for label, value in self.labels:
+            found = log_select(found, **{label: value})
+        for label, pattern in self.label_patterns:
+            found = log_select_regex(found, label, pattern)
+        for text in self.texts:
+            found = log_line_contains(found, text)
+        if self.fields:
+            found = log_fields_equal(found, **dict(self.fields))
+        for key, threshold in self.details_above:
+            found = log_field_above(found, key, threshold)
+        return found.select(*logs.columns)
+
+
+def log_search_series(
+    logs: DataFrame, search: LogSearch, span_s: int, step_s: int | None = None, by: str | None = None
+) -> DataFrame:
+    """Chart a search as `log_count_over_time` does, with a `series` for each value of a label or top-level field.
+
+    Absent and null values form one null series, as do all entries if `by` is None.
+    """
+    found = search(logs)
+    if by is None or by in LABEL_FOLDERS:
+        series = F.col(by) if by else F.lit(None).cast("string")
+    else:
+        found, series = json_text.with_json_object(found, "line", [by], "_record"), F.col("_record")[by]
+    counts = log_count_over_time(found.withColumn("series", series), span_s, ["series"], step_s)
+    return counts.select("series", "window_end", "entries")
+
+
 def log_login_outcomes(
     logs: DataFrame, systems: Sequence[str] = AUTHENTICATION_SYSTEMS, span_s: int = 5 * clock.MINUTE
 ) -> DataFrame:
     """Lines of the systems that mention LOGIN, counted by window and result. Brute force shows as a peak."""
-    mentions = log_line_contains(logs.where(F.col("source_system").isin(list(systems))), "LOGIN")
+    mentions = log_line_contains(log_select(logs, source_system=systems), "LOGIN")
     return log_count_over_time(log_extract_json(mentions, ["result"]), span_s, by=["result"])
 
 
@@ -163,7 +231,7 @@ def log_tail(logs: DataFrame, n: int = 10_000) -> DataFrame:
     times alone finds how far back the tail reaches, and only lines since then are read.
     """
     newest_first = [F.desc("ts_ns"), "line", F.asc_nulls_last("source_system"), F.asc_nulls_last("source_type")]
-    tail = logs.where(F.col("ts_ns") >= _tail_start(logs, n)).orderBy(*newest_first).limit(n)
+    tail = without_folders(_timed(logs, ge, _tail_start(logs, n))).orderBy(*newest_first).limit(n)
     return tail.select(F.row_number().over(Window.orderBy(*newest_first)).cast("long").alias("position"), "*")
 
 

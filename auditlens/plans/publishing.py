@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -24,7 +25,9 @@ def publish(spark: SparkSession, results: Mapping[str, Callable[[], DataFrame]],
         return ResultTable(spark, f"{output}/{name}").prepare(results[name]())
 
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        writes = {name: pool.submit(inheritable_thread_target(spark)(prepare), name) for name in results}
+        writes = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(prepare), name) for name in results
+        }
     prepared = {name: write.result() for name, write in writes.items()}
     return {name: reveal() for name, reveal in prepared.items()}
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlens.operators import records
 from auditlens.operators.logs import log_extract_json, records_to_log_entries
 from auditlens.operators.records import check_records, rejected_records
 from auditlens.plans import load
@@ -72,7 +73,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str, output: str | Non
     """Set aside the records that break the event table's constraints, and return them with every reason."""
     quarantine = _stores(spark, output).quarantine
     quarantine.add(rejected_records(check_records(tables.raw_records(spark, data_dir))))
-    return quarantine.read().withColumn("delivery_id", F.col("delivery_id").try_cast("long"))
+    return quarantine.read().drop("position").withColumn("delivery_id", F.col("delivery_id").try_cast("long"))
 
 
 QUARANTINE_BAD_RECORDS_SQL = f"""
@@ -95,12 +96,18 @@ SELECT *, true FROM ({LOADED_EVENTS_SQL}) ANTI JOIN audit_events USING (event_id
 """
 
 
+def resent_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waiting records that reuse an event id with other content, which a load would ignore, and what they change."""
+    checked = check_records(tables.raw_records(spark, data_dir))
+    return records.resent_record_conflicts(checked, tables.audit_events(spark, data_dir))
+
+
 def publish_log_streams(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the valid records as log streams, and return the stored entries numbered within their streams."""
     logs = _stores(spark, output).logs
     with cached(records_to_log_entries(check_records(tables.raw_records(spark, data_dir)))) as entries:
         written = logs.read(logs.append(entries))
-    numbered = with_position(written, ["ts_ns", "record_no"], keys=STREAM_LABELS)
+    numbered = with_position(written, ["ts_ns", "excess_ns", "record_no"], keys=STREAM_LABELS)
     return numbered.select("record_no", *LOG_ENTRIES.names, "position")
 
 
@@ -128,7 +135,7 @@ BACKFILL_LOG_STORE_SQL = rf"""
 SELECT event_id, 'audit' AS job, source_system, source_type, epoch_us(timestamp_utc) * 1000 AS ts_ns,
        CAST(to_json(struct_pack(
            event_id, timestamp_raw,
-           timestamp_utc := replace(CAST(timezone('UTC', timestamp_utc) AS VARCHAR), ' ', 'T') || 'Z',
+           timestamp_utc := {sql.iso_text("timestamp_utc")},
            timezone, source_system, source_type, user_id, user_ip, action, resource, result, details := json(details)
        )) AS VARCHAR) AS line
 FROM audit_events

@@ -1,6 +1,9 @@
 """Searching and charting the log streams, and checking them against the event table."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditlens.functions.clock import HOUR, MINUTE, Moment
 from auditlens.operators import logs, reconcile
@@ -18,10 +21,12 @@ def _fields_sql(*names: str) -> str:
 
 
 def _sizes_sql(*keys: str) -> str:
-    number = r"'^-?\d+(\.\d+)?([eE][+-]?\d+)?$'"
-    return ", ".join(
-        f"TRY_CAST(regexp_extract({sql.line_field(f'details.{key}')}, {number}) AS DOUBLE) AS {key}" for key in keys
-    )
+    def size(key: str) -> str:
+        text = sql.line_field(f"details.{key}")
+        kind = f"json_type({sql.json_object_or_null('line')}, '$.details.{key}')"
+        return rf"TRY_CAST(if({kind} = 'DOUBLE', {text}, regexp_extract({text}, '^-?\d+(\.\d+)?$')) AS DOUBLE) AS {key}"
+
+    return ", ".join(map(size, keys))
 
 
 def _audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +35,7 @@ def _audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_select(spark: SparkSession, data_dir: str, system: str = DATABASE_SYSTEM) -> DataFrame:
     """All entries of one system's streams."""
-    return logs.log_select(tables.log_entries(spark, data_dir), source_system=system)
+    return logs.without_folders(logs.log_select(tables.log_entries(spark, data_dir), source_system=system))
 
 
 LOG_SELECT_SQL = f"SELECT * FROM log_entries WHERE source_system = '{DATABASE_SYSTEM}'"
@@ -41,7 +46,7 @@ def log_text_search(
 ) -> DataFrame:
     """Audit lines that contain a text, from the systems that match a regular expression."""
     streams = logs.log_select_regex(_audit_entries(spark, data_dir), "source_system", systems)
-    return logs.log_line_contains(streams, text)
+    return logs.without_folders(logs.log_line_contains(streams, text))
 
 
 LOG_TEXT_SEARCH_SQL = """
@@ -76,7 +81,7 @@ SELECT *, {_sizes_sql("rows_affected")} FROM ({LOG_SELECT_SQL}) WHERE rows_affec
 
 def log_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed event in the audit streams."""
-    return logs.log_failures(tables.log_entries(spark, data_dir))
+    return logs.without_folders(logs.log_failures(tables.log_entries(spark, data_dir)))
 
 
 LOG_FAILURES_SQL = f"""
@@ -88,7 +93,7 @@ WHERE job = 'audit' AND {sql.line_field("result")} = 'FAILURE'
 
 def log_failed_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed logins in the authentication streams."""
-    return logs.log_failed_logins(tables.log_entries(spark, data_dir))
+    return logs.without_folders(logs.log_failed_logins(tables.log_entries(spark, data_dir)))
 
 
 LOG_FAILED_LOGINS_SQL = f"""
@@ -100,7 +105,7 @@ WHERE source_type = 'authentication' AND {sql.line_field("action")} = 'LOGIN' AN
 
 def log_user_events(spark: SparkSession, data_dir: str, user_id: str = FOLLOWED_ACCOUNT) -> DataFrame:
     """One account's entries from all audit streams."""
-    return logs.log_user_events(tables.log_entries(spark, data_dir), user_id)
+    return logs.without_folders(logs.log_user_events(tables.log_entries(spark, data_dir), user_id))
 
 
 LOG_USER_EVENTS_SQL = f"""
@@ -126,6 +131,39 @@ GROUP BY ALL
 """
 
 
+def log_search_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three searches over time: failed logins by address, heavy database use by account, and exports by system."""
+    refused = [("action", "LOGIN"), ("result", "FAILURE")]
+    failed_logins = logs.LogSearch([("source_type", "authentication")], fields=refused)
+    heavy_operations = logs.LogSearch([("source_system", DATABASE_SYSTEM)], details_above=[("rows_affected", 100)])
+    exports = logs.LogSearch([("job", AUDIT_JOB)], [("source_system", "portal-.*|db-.*")], texts=["export"])
+    entries = tables.log_entries(spark, data_dir)
+    charts = {
+        "log_failed_logins": logs.log_search_series(entries, failed_logins, 10 * MINUTE, MINUTE, by="user_ip"),
+        "log_heavy_db_operations": logs.log_search_series(entries, heavy_operations, HOUR, by="user_id"),
+        "log_text_search": logs.log_search_series(entries, exports, 5 * MINUTE, 2 * MINUTE, by="source_system"),
+    }
+    return reduce(DataFrame.union, (chart.select(F.lit(name).alias("search"), "*") for name, chart in charts.items()))
+
+
+LOG_SEARCH_SERIES_SQL = f"""
+WITH hit AS (
+    SELECT 'log_failed_logins' AS search, user_ip AS series, ts_ns, 600 AS span, 60 AS step
+    FROM ({LOG_FAILED_LOGINS_SQL})
+    UNION ALL
+    SELECT 'log_heavy_db_operations', {_fields_sql("user_id")}, ts_ns, 3600, 3600 FROM ({LOG_HEAVY_DB_OPERATIONS_SQL})
+    UNION ALL
+    SELECT 'log_text_search', source_system, ts_ns, 300, 120 FROM ({LOG_TEXT_SEARCH_SQL})
+), candidate AS (
+    SELECT *, (ts_ns // 1000000000 // step + unnest(range(-1, 12))) * step AS end_s FROM hit
+)
+SELECT search, series, make_timestamptz(end_s * 1000000) AS window_end, count(*) AS entries
+FROM candidate
+WHERE ts_ns > (end_s - span) * 1000000000 AND ts_ns <= end_s * 1000000000
+GROUP BY ALL
+"""
+
+
 def log_login_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login lines of the authentication systems by result, in five-minute windows."""
     return logs.log_login_outcomes(tables.log_entries(spark, data_dir))

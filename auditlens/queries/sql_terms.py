@@ -64,6 +64,11 @@ def within(earlier: str, later: str, seconds: int, time: str = "timestamp_utc")
     return f"epoch_us({later}.{time}) - epoch_us({earlier}.{time}) BETWEEN 0 AND {seconds * 1_000_000}"
 
 
+def iso_text(time: str) -> str:
+    """Expression: a timestamp as ISO 8601 text ending in Z."""
+    return f"replace(CAST(timezone('UTC', {time}) AS VARCHAR), ' ', 'T') || 'Z'"
+
+
 def period_start(seconds: int) -> str:
     """Expression: the start of the UTC period of that length which holds the event."""
     return f"to_timestamp(floor(epoch(timestamp_utc) / {seconds}) * {seconds})"

@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, and_
+from operator import add, and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlens.session import materialize
+
 BROADCAST_BYTES_SETTING = "spark.auditlens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_CELL = 24
+_MAX_RANGES = 24
+_LONGEST_PREFIX = 24
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -34,18 +38,32 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def unseen(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored yet. The first key must not be null.
 
-    A store is usually far larger than one delivery. So only stored keys within the delivery's
-    range are read, and if the delivery's keys fit a broadcast they are sought where the store
-    lies, with no shuffle of it. `incoming` is read up to three times.
+    A store is usually far larger than one delivery. So only stored keys within a few ranges
+    around the delivery's are read, and if its keys fit a broadcast they are sought where the store
+    lies, with no shuffle of it. `incoming` is read twice.
     """
-    leading = F.col(keys[0])
-    size, lowest, highest = incoming.agg(_size_in_bytes(keys), F.min(leading), F.max(leading)).first()
-    known = stored.where(leading.between(lowest, highest)).select(*keys)
+    sought = materialize(incoming.select(*keys))
+    size, nearby = _extent(sought)
+    known = stored.where(nearby).select(*keys)
     if _fits_broadcast(incoming, size):
-        known = lookup(known, F.broadcast(incoming.select(*keys)), keys, "left_semi")
+        known = lookup(known, F.broadcast(sought), keys, "left_semi")
     return lookup(incoming, known, keys, "left_anti")
 
 
+def _extent(keys: DataFrame) -> tuple[int, Column]:
+    """The size of some keys, and a condition of a few ranges that holds all values of their first column.
+
+    Values share a range if they begin alike, for as many characters as keep the ranges few. So one old id
+    among a day's new ones gets a range of its own, and the history between the two is not read.
+    """
+    leading = F.col(keys.columns[0])
+    prefixes = [F.substring(leading.cast("string"), 1, length) for length in range(_LONGEST_PREFIX + 1)]
+    size, *kinds = keys.agg(_size_in_bytes(keys.columns), *(F.approx_count_distinct(p, 0.2) for p in prefixes)).first()
+    prefix = prefixes[max(length for length, count in enumerate(kinds) if count <= _MAX_RANGES)]
+    ranges = keys.groupBy(prefix).agg(F.min(leading), F.max(leading)).collect()
+    return size, reduce(or_, (leading.between(lowest, highest) for _, lowest, highest in ranges), F.lit(False))
+
+
 def _size_in_bytes(columns: Sequence[str]) -> Column:
     cells = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) + _BYTES_PER_CELL for name in columns)
     return F.zeroifnull(F.sum(reduce(add, cells)))

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from auditlens.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
 # The library runs in any session. These settings make its jobs faster and their output easier to read.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -63,17 +68,35 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, where they survive the loss of any executor.
 
     Unlike a checkpoint, a Parquet table can be read column by column and has a true size, by which
     Spark decides whether to broadcast it.
     """
     path = new_workspace(rows.sparkSession, "intermediate")
-    rows.write.parquet(path)
+    if (made := _intermediates.get()) is not None:
+        made.append(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing(spark: SparkSession) -> Iterator[None]:
+    """At the end of a `with` block, remove the tables that `materialize` wrote within it.
+
+    Write or collect results inside the block, since a DataFrame made there may rest on such tables.
+    """
+    made: list[str] = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for path in made:
+            files.remove(spark, path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors within a `with` block. Spark recomputes any part that is lost."""

@@ -29,6 +29,11 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}.")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made for its own use."""
+    _file_system(spark, folder).delete(_path(spark, folder), True)
+
+
 def _path(spark: SparkSession, path: str):
     # Naming the class in one piece saves a slow call into the JVM for every package on the way.
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

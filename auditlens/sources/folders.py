@@ -38,7 +38,11 @@ class AppendTable:
 
     def has_commit(self, commit: int) -> bool:
         """Whether that commit is finished. Unlike `commits`, this does not list the table."""
-        return files.exists(self.spark, f"{self.path}/{COMMIT}={commit}")
+        return files.exists(self.spark, self.folder(commit))
+
+    def folder(self, commit: int) -> str:
+        """Where a commit lies."""
+        return f"{self.path}/{COMMIT}={commit}"
 
     def next_commit(self) -> int:
         """The number that the next commit will take."""
@@ -51,7 +55,7 @@ class AppendTable:
         pass that: if another job commits in between, this one fails instead of duplicating rows.
         """
         commit = self.next_commit() if commit is None else commit
-        self.finish(_write_hidden(rows, self.path, partition_by), commit)
+        self.finish(write_hidden(rows, self.path, partition_by), commit)
         return commit
 
     def finish(self, hidden: str, commit: int) -> None:
@@ -61,7 +65,7 @@ class AppendTable:
     def read(self, schema: StructType, commit: int | None = None) -> DataFrame:
         """The rows of all commits made so far, or of one. Later commits do not change the result."""
         if commit is not None:
-            return _read_commits(self.spark, self.path, [f"{self.path}/{COMMIT}={commit}"], schema)
+            return _read_commits(self.spark, self.path, [self.folder(commit)], schema)
         return _read_commits(self.spark, self.path, [self.path] if self.commits() else [], schema)
 
 
@@ -78,7 +82,7 @@ class DailyTable:
 
     def append(self, rows: DataFrame, commit: int) -> list[int]:
         """File the rows, except under days that have this commit already, and return their days."""
-        hidden = f"{self.path}/{_write_hidden(rows, self.path, ['day'])}"
+        hidden = f"{self.path}/{write_hidden(rows, self.path, ['day'])}"
         days = _numbers(self.spark, hidden, "day=")
         for day in days:
             target = f"{self.path}/day={day}/{COMMIT}={commit}"
@@ -91,6 +95,16 @@ class DailyTable:
         folders = [folder for day in sorted(days) if files.exists(self.spark, folder := f"{self.path}/day={day}")]
         return _read_commits(self.spark, self.path, folders, schema)
 
+    def read_newest(self, schema: StructType, days: Iterable[int]) -> DataFrame:
+        """The rows of each of those days' last commit, for a job whose commits replace a day."""
+        commits = {day: _numbers(self.spark, f"{self.path}/day={day}", f"{COMMIT}=") for day in days}
+        folders = [f"{self.path}/day={day}/{COMMIT}={numbers[-1]}" for day, numbers in commits.items() if numbers]
+        return _read_commits(self.spark, self.path, folders, schema).select(*schema.names)
+
+    def days(self) -> list[int]:
+        """The days that have rows."""
+        return _numbers(self.spark, self.path, "day=")
+
 
 @dataclass(frozen=True)
 class ResultTable:
@@ -106,7 +120,7 @@ class ResultTable:
     def prepare(self, rows: DataFrame) -> Callable[[], DataFrame]:
         """Write the rows out of sight, and return the function that completes `replace`."""
         edition = max(self._editions(), default=0) + 1
-        hidden = _write_hidden(rows, self.path)
+        hidden = write_hidden(rows, self.path)
 
         def reveal() -> DataFrame:
             _reveal(self.spark, self.path, hidden, f"edition-{edition}")
@@ -143,7 +157,8 @@ def _read_commits(spark: SparkSession, table: str, folders: Sequence[str], schem
     return spark.read.schema(schema).option("basePath", table).parquet(*folders)
 
 
-def _write_hidden(rows: DataFrame, parent: str, partition_by: Sequence[str] = ()) -> str:
+def write_hidden(rows: DataFrame, parent: str, partition_by: Sequence[str] = ()) -> str:
+    """Write the rows into a new folder that readers of `parent` ignore, and return its name."""
     hidden = f"_pending-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(f"{parent}/{hidden}")
     return hidden

@@ -17,8 +17,8 @@ def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log lines with their stream labels and times."""
-    return _read(spark, data_dir, "log_entries", schemas.LOG_ENTRIES).select(*schemas.LOG_ENTRIES.names)
+    """Log lines with their stream labels and times. A log store keeps its folder columns, for pruning."""
+    return _read(spark, data_dir, "log_entries", schemas.LOG_ENTRIES)
 
 
 def accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,19 +6,23 @@ stream with a watermark and write it to any sink in append mode.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructType
 
+from auditlens.functions.clock import DAY, period_number
 from auditlens.functions.predicates import is_authentication, is_login
 from auditlens.operators.counters import daily_counters
-from auditlens.session import setting
-from auditlens.sources.folders import ResultTable
+from auditlens.scaling.joins import lookup
+from auditlens.schemas import EVENTS
+from auditlens.session import cached, setting
+from auditlens.sources.folders import DailyTable
 from auditlens.streaming.runner import start
 
-# The counts are few, and would otherwise be written as one tiny file per state partition.
-_FILES_PER_EDITION = 2
+_WRITERS = 8
 
 
 def event_volume(events: DataFrame, span: str = "1 hour", step: str | None = None) -> DataFrame:
@@ -41,37 +45,50 @@ def login_outcomes(events: DataFrame, span: str = "5 minutes") -> DataFrame:
 
 @dataclass(frozen=True)
 class LiveCounts:
-    """Keeps the result of a streaming `aggregate` in a table with one row per group.
+    """Keeps the result of a streaming `aggregate` in a table with one row for each value of its `keys`.
 
-    The running counts live in Spark's state store, and each batch replaces the table with them.
-    They grow with the calendar and not with the events (hourly counts add 8,760 rows a year for
-    each system), so every window stays open and a late event corrects its own.
+    The running counts live in Spark's state store. They grow with the calendar and not with the events
+    (hourly counts add 8,760 rows a year for each system), so every window stays open and a late event
+    corrects its own. The first key is a time or date. A batch writes a new version, numbered like the
+    batch, of only the days that it touched.
 
     Every state partition writes files in every batch, so there should be far fewer of them than the
     shuffle partitions of a large cluster. None gives one per core. The first start fixes the number.
     """
 
     aggregate: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
     state_partitions: int | None = 4
 
     def start(self, events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of events."""
-
-        def replace(counts: DataFrame, _batch_id: int) -> None:
-            ResultTable(counts.sparkSession, f"{folder}/counts").replace(counts.repartition(_FILES_PER_EDITION))
-
         spark = events.sparkSession
-        writer = self.aggregate(events).writeStream.outputMode("complete").foreachBatch(replace)
+        writer = self.aggregate(events).writeStream.outputMode("update")
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
         with setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
-            return start(writer, folder, every)
+            return start(writer.foreachBatch(partial(self._rewrite_days, folder)), folder, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The counts as of the last finished batch."""
-        return ResultTable(spark, f"{folder}/counts").read()
+        """The newest counts of every day."""
+        table, no_events = DailyTable(spark, f"{folder}/counts"), spark.createDataFrame([], EVENTS)
+        return _newest(table, self.aggregate(no_events).schema, table.days())
+
+    def _rewrite_days(self, folder: str, changed: DataFrame, batch_id: int) -> None:
+        table, time = DailyTable(changed.sparkSession, f"{folder}/counts"), self.keys[0]
+        day = F.unix_date(time) if changed.schema[time].dataType == DateType() else period_number(time, DAY)
+        with cached(changed):
+            (days,) = changed.agg(F.collect_set(day)).first()
+            unchanged = lookup(_newest(table, changed.schema, days), changed, self.keys, "left_anti")
+            filed = changed.union(unchanged).select(F.struct("*").alias("counts"), day.alias("day"))
+            table.append(filed.repartition(min(len(days) or 1, _WRITERS), "day"), batch_id)
+
+
+def _newest(table: DailyTable, schema: StructType, days: list[int]) -> DataFrame:
+    """Counts are stored as a struct, since they may have a column `day` of their own."""
+    return table.read_newest(StructType().add("counts", schema), days).select("counts.*")
 
 
-VOLUME = LiveCounts(event_volume)
-LOGIN_OUTCOMES = LiveCounts(login_outcomes)
+VOLUME = LiveCounts(event_volume, ("window_start", "source_system"))
+LOGIN_OUTCOMES = LiveCounts(login_outcomes, ("window_start", "result"))
 # This one also remembers which former accounts were seen on each day.
-COUNTER_ALERTS = LiveCounts(daily_counters, state_partitions=None)
+COUNTER_ALERTS = LiveCounts(daily_counters, ("day", "metric"), state_partitions=None)

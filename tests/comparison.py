@@ -3,15 +3,14 @@
 import io
 import json
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from contextlib import redirect_stdout
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-TABLES = ("audit_events", "raw_records", "log_entries", "accounts", "ip_ranges", "ip_watchlist", "case_notes")
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(result: DataFrame) -> str:
@@ -21,13 +20,30 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object], folder: Path) -> int:
+    """How many rows a job's tasks read from files, according to an event log that Spark writes into `folder`."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    target = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), target, plain)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    tasks = (json.loads(line).get("Task Metrics") for line in (folder / "events").read_text().splitlines())
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks if task)
+
+
 def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -45,6 +61,17 @@ def assert_matches_sql(result: DataFrame, data_dir: Path | str, statement: str,
     return actual.num_rows
 
 
+def exact_json(text: str) -> object:
+    """A hashable value that is equal for equal JSON. Numbers are decimals, so no lost digit goes unseen."""
+
+    def frozen(value: object) -> object:
+        if isinstance(value, dict):
+            return frozenset((key, frozen(member)) for key, member in value.items())
+        return tuple(map(frozen, value)) if isinstance(value, list) else (type(value), value)
+
+    return frozen(json.loads(text, parse_float=Decimal, parse_int=Decimal))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
@@ -60,7 +87,7 @@ def _rows(table: pa.Table, as_json: Collection[str]) -> Counter:
         if pa.types.is_timestamp(column.type):
             return column.cast(pa.int64()).to_pylist()
         if name in as_json:
-            return [text and json.dumps(json.loads(text), sort_keys=True) for text in column.to_pylist()]
+            return [text and exact_json(text) for text in column.to_pylist()]
         return [tuple(value) if isinstance(value, list) else value for value in column.to_pylist()]
 
     return Counter(zip(*map(values, table.column_names), strict=True))

@@ -42,13 +42,19 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A realistic data folder of about 20,000 events."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A realistic data folder of about 200,000 events."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _given_folder("sf0.1")
+
+
+def _given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the data folder {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
 @pytest.fixture(scope="session")

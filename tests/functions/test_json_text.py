@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from auditlens.functions import json_text
-from auditlens.functions.details import detail_integer, detail_text
+from auditlens.functions.details import detail_integer
 from tests.builders import frame, rows_of
 
 SOUND = [
@@ -19,6 +19,7 @@ SOUND = [
     '{"A":"other case","details":12}',
     '{"details":{"n":1,"n":2},"items":[],"damage":"none","_seal":"1"}',
     '{"details":"replaced","details":{"n":1,"n":2}}',
+    '{"a":-1.50e+3,"details":[0.10,-0, 10.0 ,{"b":2E2}]}',
     "{}",
 ]
 UNSOUND = [
@@ -83,10 +84,13 @@ def test_objects_are_read_exactly_as_python_reads_them(spark, configure):
             assert (json.loads(details) if details else ...) == expected.get("details", ...), cases[place]
 
 
-def test_an_array_must_be_whole_and_hold_objects(spark):
-    cases = ['[{"a": 1},\n null]', "[]", '[{"a":1}', '[{"a":1}] x', '[{"a":1},]', '["{}"]', '{"a":1}', "", None]
-    arrays = json_text.with_json_array(texts(spark, cases), "text", "elements")
-    assert [found for _, found in rows_of(arrays, "place", "elements")] == [['{"a":1}', None], []] + [None] * 7
+def test_numbers_keep_their_spelling(spark):
+    numbers = ["1.10", "-0", "1e400", "-1.0E-7", "12345678901234567.5", "1" * 50]
+    cases = [f'{{"x":": 1.50,","a": {number} ,"b":[{number},{{"c":{number}}},"\\"1.0]"]}}' for number in numbers]
+    parsed = json_text.with_json_object(texts(spark, cases), "text", ["x", "a", "b"], "object")
+    assert [row[1:] for row in rows_of(parsed, "place", "object.*")] == [
+        (": 1.50,", number, f'[{number},{{"c":{number}}},"\\"1.0]"]') for number in numbers
+    ]
 
 
 def test_compacting_removes_only_space_between_tokens(spark):
@@ -104,11 +108,13 @@ def test_integers_and_numbers(spark):
         "7.0": (None, 7.0),
         '"1.5"': (None, 1.5),
         "1e21": (None, 1e21),
+        "1.5E3": (None, 1500.0),
+        **dict.fromkeys(['"1.5E3"', '"1e3"', '"Infinity"'], (None, None)),
         "9223372036854775807": (2**63 - 1, 2.0**63),
         "9223372036854775808": (None, 2.0**63),
         **dict.fromkeys(['" 7"', '"7\\n"', '"+7"', '"7d"', '"NaN"', '""', "true", "null", "[7]"], (None, None)),
     }
     rows = texts(spark, [f'{{"n":{value}}}' for value in expected]).withColumnRenamed("text", "details")
-    number = json_text.to_number(detail_text("n"))
+    number = json_text.member_as_number(F.col("details"), "n")
     read = rows.select("place", detail_integer("n").alias("integer"), number.alias("number"))
     assert [row[1:] for row in rows_of(read)] == list(expected.values())

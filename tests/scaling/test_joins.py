@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from auditlens.scaling.joins import BROADCAST_BYTES_SETTING, broadcast_if_small, lookup, unseen
 from tests.builders import frame, rows_of
-from tests.comparison import plan_of
+from tests.comparison import plan_of, rows_read
 
 
 def test_a_heavy_key_is_split_even_when_the_table_was_just_grouped(spark, configure):
@@ -37,3 +37,14 @@ def test_unseen_rows(spark, configure, limit):
     assert rows_of(unseen(incoming, stored, ["id"])) == [(3, "c")]
     assert rows_of(unseen(incoming, stored, ["id", "text"])) == [(3, "c"), (4, "changed")]
     assert rows_of(unseen(incoming.limit(0), stored, ["id"])) == []
+
+
+def test_one_old_id_among_new_ones_does_not_read_the_ids_between(spark, tmp_path):
+    def ids(numbers):
+        return numbers.select(F.format_string("EVT-%08d", "id").alias("id"))
+
+    ids(spark.range(0, 500_000, 1, 1)).write.parquet(str(tmp_path / "ids"))
+    incoming = ids(spark.range(499_990, 501_000).union(spark.range(7, 8)))
+    fresh = unseen(incoming, spark.read.parquet(str(tmp_path / "ids")), ["id"])
+    assert fresh.count() == 1000
+    assert rows_read(spark, fresh.count, tmp_path) < 100_000

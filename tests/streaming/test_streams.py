@@ -13,10 +13,11 @@ from auditlens.plans.load import Stores
 from auditlens.scaling.ordered import SLICE_ROWS_SETTING
 from auditlens.sources import tables
 from auditlens.sources.arrivals import follow
-from auditlens.sources.deliveries import stream_json_lines
+from auditlens.sources.deliveries import stream_json_arrays, stream_json_lines
+from auditlens.sources.folders import AppendTable
 from auditlens.sources.log_store import LogStore
 from auditlens.streaming import alerts, counts, feed
-from auditlens.streaming.ingest import start_ingest
+from auditlens.streaming.ingest import delivery_report, start_array_ingest, start_ingest
 from auditlens.streaming.runner import start
 from tests.builders import (
     DATABASE,
@@ -91,6 +92,14 @@ def test_a_window_includes_its_start_and_takes_a_very_late_event(spark, tmp_path
     assert rows_of(result) == [(at(0), "FAILURE", 1), (at(300), "FAILURE", 2), (at("2027-03-12"), "SUCCESS", 1)]
 
 
+def test_a_late_event_rewrites_only_its_own_day(spark, tmp_path):
+    live = Live(spark, tmp_path, counts.VOLUME)
+    live.deliver(events(spark, [event(f"1970-01-0{day} 0{hour}:00") for day in (1, 2, 3) for hour in (1, 2)]))
+    result = live.deliver(events(spark, [event("1970-01-02 01:30")]))
+    assert [count for _, count in rows_of(result, "window_start", "events")] == [1, 1, 2, 1, 1, 1]
+    assert [path.parent.name for path in live.folder.glob("counts/day=*/commit=1")] == ["day=1"]
+
+
 def test_with_a_watermark_sliding_windows_are_emitted_once_they_close(spark, tmp_path):
     inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
     events(spark, [event(0), event(1800), event("2026-03-13")]).write.parquet(inbox)
@@ -167,6 +176,55 @@ def test_ingest_stores_each_id_once_across_files_restarts_and_replays(spark, tmp
     assert stores.logs.read().count() == 2
 
 
+def arrive(inbox, files):
+    """Write the files with times of modification that rise in the given order."""
+    inbox.mkdir(exist_ok=True)
+    for name, text in files.items():
+        (inbox / name).write_text(text)
+        os.utime(inbox / name, (1e9 + len(list(inbox.iterdir())),) * 2)
+
+
+@pytest.mark.parametrize("max_files", [1, None])
+def test_the_first_file_to_arrive_wins_however_files_are_batched(spark, tmp_path, max_files):
+    inbox, data = tmp_path / "inbox", str(tmp_path / "data")
+    arrive(inbox, {"b.jsonl": record("A", user_id="first"), "a.jsonl": record("A", user_id="second")})
+    start_ingest(stream_json_lines(spark, str(inbox), max_files), data).awaitTermination()
+    assert values_of(Stores.under(spark, data).events.read(), "user_id") == ["first"]
+
+
+@pytest.mark.parametrize("failing_table", ["log_entries", "deliveries"])
+def test_array_ingest_accounts_for_every_file_once_despite_a_crash(spark, tmp_path, monkeypatch, failing_table):
+    inbox, data, finish = tmp_path / "inbox", str(tmp_path / "data"), AppendTable.finish
+
+    def ingest():
+        start_array_ingest(stream_json_arrays(spark, str(inbox), max_files=4), data).awaitTermination()
+
+    def finish_or_fail(table, *arguments):
+        if table.path == tables.table_path(data, failing_table):
+            raise OSError("the store is down")
+        finish(table, *arguments)
+
+    first = f"[{record('A')},\n{record('A')}, {record('B', source_system='dc-01')}]"
+    resent = f"[{record('A', user_id='resent')}, {record('C')}]"
+    arrive(inbox, {"z": first, "y": resent, "x": "", "w": "[]", "v": f"[{record('D')}, 7]", "u.gz": "not gzip"})
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="the store is down"):
+        patch.setattr(AppendTable, "finish", finish_or_fail)
+        ingest()
+    ingest()
+
+    assert {path.rpartition("/")[2]: figures for path, *figures in rows_of(delivery_report(spark, data))} == {
+        "z": ["loaded", 2, 3, 2, 0],
+        "y": ["loaded", 1, 2, 1, 0],
+        "x": ["refused", 0, 0, 0, 0],
+        "w": ["loaded", 0, 0, 0, 0],
+        "v": ["refused", 0, 0, 0, 1],
+        "u.gz": ["refused", 0, 0, 0, 1],
+    }
+    stores = Stores.under(spark, data)
+    assert rows_of(stores.events.read(), "event_id", "user_id") == [("A", "anna"), ("B", "anna"), ("C", "anna")]
+    assert stores.logs.read().count() == 5
+
+
 def test_ingest_finishes_a_batch_that_stopped_between_the_table_and_the_log(spark, tmp_path, monkeypatch):
     inbox, data = tmp_path / "inbox", str(tmp_path / "data")
     inbox.mkdir()

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from auditlens.session import SHARED_FOLDER_SETTING, new_workspace
+from auditlens.session import SHARED_FOLDER_SETTING, materialize, new_workspace, releasing
 
 
 def session(master, settings):
@@ -29,3 +29,12 @@ def test_a_local_session_falls_back_on_a_temporary_folder():
     local = session("local[4]", {})
     workspace = new_workspace(local, "load")
     assert workspace.startswith(local.sparkContext.setCheckpointDir.call_args.args[0])
+
+
+def test_releasing_removes_only_the_tables_made_within_its_block(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, SHARED_FOLDER_SETTING: tmp_path})
+    before = materialize(spark.range(1))
+    with releasing(spark):
+        materialize(spark.range(2))
+        assert len(list(tmp_path.glob("*/intermediate-*"))) == 2
+    assert len(list(tmp_path.glob("*/intermediate-*"))) == before.count() == 1
