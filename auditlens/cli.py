@@ -16,12 +16,12 @@ from auditlens.operators import logs
 from auditlens.plans import dashboard, load, reports, workbench
 from auditlens.queries import findings
 from auditlens.queries.catalog import QUERIES
-from auditlens.session import build_session
+from auditlens.queries.reports import monthly_audit
+from auditlens.session import build_session, releasing
 from auditlens.sources import deliveries, tables
 from auditlens.sources.arrivals import follow
-from auditlens.sources.folders import ConcurrentWriteError, ResultTable
-from auditlens.streaming import alerts, counts, feed
-from auditlens.streaming.ingest import start_ingest
+from auditlens.sources.folders import COMMIT, ConcurrentWriteError, ResultTable
+from auditlens.streaming import alerts, counts, feed, ingest
 from auditlens.vocabulary import AUDIT_JOB
 
 # Each live job with the table that it follows.
@@ -41,7 +41,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command. Returns the exit status: 0 on success, 2 if its input or output cannot be used."""
     args = _parser().parse_args(argv)
     try:
-        args.run(spark or build_session(args.master), args)
+        spark = spark or build_session(args.master)
+        with releasing(spark):
+            args.run(spark, args)
     except (FileNotFoundError, ValueError, AnalysisException, ConcurrentWriteError) as error:
         print(f"auditlens: {error}", file=sys.stderr)
         return 2
@@ -56,7 +58,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.mode == "merge":
         print(json.dumps({"rows_added": load.merge_records(records, stores, AUDIT_JOB).count()}))
     else:
-        _show(load.load_deliveries_strict(records, stores).orderBy("status", ascending=False), args)
+        outcomes = load.load_deliveries_strict(records, stores, deliveries.list_deliveries(spark, args.input))
+        _show(outcomes.orderBy("status", ascending=False), args)
         _backfill(spark, args)
 
 
@@ -90,6 +93,16 @@ def _findings(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(findings.findings_register(spark, args.data, args.output).groupBy("severity", "rule").count(), args)
 
 
+def _incidents(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the register of incidents and its evidence, and show the most pronounced."""
+    _show(findings.incident_register(spark, args.data, args.output).orderBy("position").select("description"), args)
+
+
+def _month(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the waiting records into a copy of the events, and write one month's reports, incidents and persons."""
+    _show(monthly_audit(spark, args.data, args.month, args.output), args)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a file of SQL queries against the events, read-only."""
     script = Path(args.script).read_text(encoding="utf-8")
@@ -99,18 +112,15 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the newest log lines that pass all the given filters."""
-    entries = logs.log_between(tables.log_entries(spark, args.data), args.start, args.end)
-    entries = logs.log_select(entries, **dict(args.label))
-    for label, pattern in args.label_matches:
-        entries = logs.log_select_regex(entries, label, pattern)
-    for text in args.contains:
-        entries = logs.log_line_contains(entries, text)
-    if args.field:
-        entries = logs.log_fields_equal(entries, **dict(args.field))
-    for field, threshold in args.above:
-        entries = logs.log_field_above(entries, field, float(threshold))
-    _show(logs.log_tail(entries, args.rows), args)
+    """Show the newest log lines that pass all the given filters, or with --span count them over time."""
+    thresholds = [(key, float(threshold)) for key, threshold in args.above]
+    search = logs.LogSearch(args.label, args.label_matches, args.contains, args.field, thresholds, args.start, args.end)
+    entries = tables.log_entries(spark, args.data)
+    if args.span:
+        series = logs.log_search_series(entries, search, args.span, args.step, args.by)
+        _show(series.orderBy("window_end", "series"), args)
+    else:
+        _show(logs.log_tail(search(entries), args.rows), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,9 +134,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load JSON Lines files as they arrive."""
-    records = deliveries.stream_json_lines(spark, args.input, args.max_files)
-    start_ingest(records, args.data, args.every, AUDIT_JOB).awaitTermination()
+    """Load files as they arrive: JSON Lines record by record, or JSON arrays all or nothing."""
+    if args.arrays:
+        pieces = deliveries.stream_json_arrays(spark, args.input, args.max_files)
+        ingest.start_array_ingest(pieces, args.data, args.every).awaitTermination()
+        _show(ingest.delivery_report(spark, args.data).orderBy(COMMIT, "status", ascending=False), args)
+    else:
+        records = deliveries.stream_json_lines(spark, args.input, args.max_files)
+        ingest.start_ingest(records, args.data, args.every, AUDIT_JOB).awaitTermination()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,10 +171,11 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, writing, timed, live = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, loading, writing, timed, live = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--data", required=True, help="the data folder")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     common.add_argument("--rows", type=int, default=40, help="how many rows to show (default 40)")
+    loading.add_argument("--arrays", action="store_true", help="each file is one JSON array, not JSON Lines")
     writing.add_argument("--output", required=True, help="the folder to write to")
     timed.add_argument("--start", help="the first instant, in ISO 8601; UTC unless it has an offset")
     timed.add_argument("--end", help="the last instant")
@@ -174,9 +190,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    command = add("load", _load)
+    command = add("load", _load, loading)
     command.add_argument("input", help="a file, folder or glob")
-    command.add_argument("--arrays", action="store_true", help="each file is one JSON array, not JSON Lines")
     command.add_argument(
         "--mode",
         choices=["once", "merge", "strict"],
@@ -185,12 +200,14 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("backfill", _backfill)
     add("compact", _compact, writing)
-    add("ingest", _ingest, live).add_argument("input", help="the folder in which files arrive")
+    add("ingest", _ingest, loading, live).add_argument("input", help="the folder in which files arrive")
 
     command = add("reports", _reports, writing)
     command.add_argument("--only", nargs="+", choices=list(reports.REPORTS), metavar="REPORT", help="%(choices)s")
     add("dashboard", _dashboard, writing, timed).add_argument("--systems", nargs="+", help="default: all")
     add("findings", _findings, writing)
+    add("incidents", _incidents, writing)
+    add("month", _month, writing).add_argument("month", help="such as 2026-03")
     add("sql", _sql, writing).add_argument("script", help="the file of queries")
 
     command = add("search", _search, timed)
@@ -200,6 +217,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--contains", metavar="TEXT", **repeatable)
     command.add_argument("--field", type=_pair, metavar="FIELD=VALUE", **repeatable)
     command.add_argument("--above", type=_pair, metavar="DETAIL=NUMBER", **repeatable)
+    command.add_argument("--span", type=int, metavar="SECONDS", help="count the lines in windows of this length")
+    command.add_argument("--step", type=int, metavar="SECONDS", help="between the ends of windows (default: the span)")
+    command.add_argument("--by", metavar="NAME", help="count for each value of this label or field")
 
     command = add("query", _query)
     command.add_argument("name", choices=list(QUERIES), metavar="NAME", help="%(choices)s")

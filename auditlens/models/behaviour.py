@@ -40,11 +40,9 @@ def event_kinds() -> dict[str, Column]:
 def user_days(events: DataFrame) -> DataFrame:
     """One row per account and UTC day: its `events`, how many are of each kind, and how they are spread.
 
-    Every figure has a fixed size however busy the day, so they all shrink before the shuffle.
+    Events shrink to one row per address before the shuffle, so a busy day is no burden on any one task.
     """
     hour_bit = power_of_two(F.col("hour_utc"))
-    # Addresses are hashed onto 64 bits, which counts the few of an ordinary day almost exactly.
-    address_bit = F.when(F.col("user_ip").isNotNull(), power_of_two(F.pmod(F.hash("user_ip"), 64)))
     return (
         with_sizes(events)
         .groupBy("user_id", utc_day().alias("day"))
@@ -54,7 +52,7 @@ def user_days(events: DataFrame) -> DataFrame:
             F.min("hour_utc").alias("first_hour"),
             F.max("hour_utc").alias("last_hour"),
             F.bit_count(F.bit_or(hour_bit)).alias("active_hours"),
-            F.zeroifnull(F.bit_count(F.bit_or(address_bit))).alias("addresses"),
+            F.count_distinct("user_ip").alias("addresses"),
             F.greatest(F.max("rows_exported"), F.lit(0)).alias("largest_export"),
             F.greatest(F.max("rows_affected"), F.lit(0)).alias("largest_operation"),
         )

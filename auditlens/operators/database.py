@@ -33,15 +33,16 @@ def deletes_without_login(events: DataFrame) -> DataFrame:
 
 
 def with_login_cover(
-    events: DataFrame, lookback_s: int = LOGIN_LOOKBACK_S, keys: Sequence[str] = ("user_id",)
+    events: DataFrame, lookback_s: int = LOGIN_LOOKBACK_S, keys: Sequence[str] = ("user_id",), keep: Sequence[str] = ()
 ) -> DataFrame:
     """The database events, each with its account's `last_login` and whether that `covered` it.
 
-    A good login covers the events from its own instant to `lookback_s` seconds later.
+    A good login covers the events from its own instant to `lookback_s` seconds later. Besides their id
+    and time, the events have only the columns in `keys` and `keep`.
     """
     # False sorts first, which puts a login before the database events of the same instant.
-    timeline = events.where(is_database() | is_good_login()).withColumns(
-        {"_is_database": is_database(), "_tie": F.hash("event_id")}
+    timeline = events.where(is_database() | is_good_login()).select(
+        "event_id", "timestamp_utc", *keys, *keep, is_database().alias("_is_database"), F.hash("event_id").alias("_tie")
     )
     login_time = F.when(~F.col("_is_database"), F.col("timestamp_utc"))
     is_recent = micros_between("last_login", "timestamp_utc") <= lookback_s * MICROS_PER_SECOND
@@ -55,7 +56,7 @@ def with_login_cover(
 
 def db_without_recent_login(events: DataFrame, lookback_s: int = LOGIN_LOOKBACK_S) -> DataFrame:
     """Database events with no good login by that account in the preceding `lookback_s` seconds."""
-    uncovered = with_login_cover(events, lookback_s).where(~F.col("covered"))
+    uncovered = with_login_cover(events, lookback_s, keep=["action", "resource"]).where(~F.col("covered"))
     return uncovered.select("event_id", "timestamp_utc", "user_id", "action", "resource", "last_login")
 
 

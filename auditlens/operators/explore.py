@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens import vocabulary
@@ -77,6 +77,7 @@ def timeline(events: DataFrame, start: Moment, end: Moment) -> DataFrame:
     """The events of all sources from `start` until just before `end`, numbered in one time order."""
     columns = ["timestamp_utc", "source_system", "user_id", "user_ip", "action", "resource", "result", "details"]
     incident = scope_events(events, start, end).where(F.col("timestamp_utc") < instant(end))
+    incident = incident.select("event_id", *columns)
     return with_position(incident, ["timestamp_utc", "event_id"]).select("event_id", "position", *columns)
 
 
@@ -90,10 +91,11 @@ def user_profiles(
     per_action = events.groupBy("user_id", "action").agg(
         F.count("*").alias("times"), F.count_if(is_off_hours()).alias("off_hours")
     )
-    commonest_first = F.sort_array(F.collect_list(F.struct(-F.col("times"), "action")))
-    habits = per_action.groupBy("user_id").agg(
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("times"), "action"))
+    commonest = F.sort_array(F.collect_list(F.when(F.col("rank") <= top, F.struct("rank", "action"))))
+    habits = per_action.withColumn("rank", rank).groupBy("user_id").agg(
         F.sum("times").alias("events"),
-        F.slice(commonest_first["action"], 1, top).alias("top_actions"),
+        commonest["action"].alias("top_actions"),
         F.sort_array(F.collect_list(F.when(F.col("times") == 1, F.col("action")))).alias("rare_actions"),
         F.sum("off_hours").alias("off_hours_events"),
     )

@@ -8,34 +8,78 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions import predicates
-from auditlens.operators.accounts import privileged_without_ticket
+from auditlens.functions.clock import utc_day
+from auditlens.operators.accounts import dormant_reactivations, privileged_without_ticket
 from auditlens.operators.database import deletes_without_login
+from auditlens.operators.exports import recurring_exports
 from auditlens.operators.geography import geo_impossible_travel
 from auditlens.operators.logins import failed_login_bursts
 from auditlens.operators.network import watchlist_hits
+from auditlens.operators.timestamps import auth_clock_conflicts
+from auditlens.scaling.joins import lookup
 from auditlens.scaling.ordered import with_position
+from auditlens.scaling.sharing import names_met, subsets
 from auditlens.session import materialize
 
+SEVERITIES = ("low", "medium", "high", "critical")
+
 
 @dataclass(frozen=True)
 class Rule:
-    """How serious a rule's findings are, and what to tell their reader."""
+    """How serious a rule's findings are, what to tell their reader, and the column that says whom they are about."""
 
     severity: str
     description: str
+    risk: str = "not assessed."
+    subject: str = "user_id"
 
 
+# Rules whose every match is worth a look by itself.
 RULES = {
-    "audit_log_deletes": Rule("critical", "Someone tried to delete from the audit log."),
-    "former_employee_events": Rule("critical", "A former employee's account was used."),
-    "deletes_without_login": Rule("high", "Database rows were deleted by an account with no login that day."),
-    "failed_login_bursts": Rule("high", "One address failed to log in five or more times within ten minutes."),
-    "geo_impossible_travel": Rule("high", "The account was tried from two cities less than an hour apart."),
-    "watchlist_hits": Rule("high", "The event came from an address on the watchlist."),
-    "large_exports": Rule("medium", "More than 1,000 rows were exported at once."),
-    "privileged_without_ticket": Rule("medium", "An administrative action names no change ticket."),
-    "service_account_misuse": Rule("medium", "A service account browsed, administered or exported like a person."),
-    "off_hours_logins": Rule("low", "Someone tried to log in outside business hours."),
+    "audit_log_deletes": Rule(
+        "critical", "Someone tried to delete from the audit log.", "the traces of other abuse may be gone."
+    ),
+    "former_employee_events": Rule(
+        "critical", "A former employee's account was used.", "someone outside the organisation may still have access."
+    ),
+    "deletes_without_login": Rule(
+        "high", "Database rows were deleted by an account with no login that day.", "authentication was bypassed."
+    ),
+    "failed_login_bursts": Rule(
+        "high",
+        "One address failed to log in five or more times within ten minutes.",
+        "a password may be guessed.",
+        subject="user_ip",
+    ),
+    "geo_impossible_travel": Rule(
+        "high", "The account was tried from two cities less than an hour apart.", "its password may be stolen."
+    ),
+    "watchlist_hits": Rule(
+        "high", "The event came from an address on the watchlist.", "an attacker may be at work.", subject="user_ip"
+    ),
+    "large_exports": Rule("medium", "More than 1,000 rows were exported at once.", "data may be leaking in bulk."),
+    "privileged_without_ticket": Rule(
+        "medium", "An administrative action names no change ticket.", "nobody may have approved the change."
+    ),
+    "service_account_misuse": Rule(
+        "medium", "A service account browsed, administered or exported like a person.", "a person may hide behind it."
+    ),
+    "off_hours_logins": Rule(
+        "low", "Someone tried to log in outside business hours.", "the account may be used while nobody watches."
+    ),
+}
+# Rules whose matches mean something only together, and so appear only as incidents.
+INCIDENT_RULES = RULES | {
+    "recurring_exports": Rule(
+        "high", "The account exported in the same hour on three or more days in a row.", "data may be leaking slowly."
+    ),
+    "auth_clock_conflicts": Rule(
+        "medium", "Database use follows a login by one clock but not by the other.", "a time may have been forged."
+    ),
+    "dormant_reactivations": Rule(
+        "medium", "The account became busy after a week or more of silence.", "it may have been taken over."
+    ),
+    "weekend_users": Rule("low", "A personal account was used at the weekend.", "the work may be unauthorised."),
 }
 
 _EVIDENCE = ("event_id", "user_id", "timestamp_utc")
@@ -43,21 +87,21 @@ _EVIDENCE = ("event_id", "user_id", "timestamp_utc")
 
 def findings(events: DataFrame, accounts: DataFrame, ip_ranges: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One row for each standard rule and event that it matches."""
-    conditions = {
-        "audit_log_deletes": predicates.is_audit_log_delete(),
-        "former_employee_events": predicates.is_former(),
-        "large_exports": predicates.is_large_export(),
-        "service_account_misuse": predicates.is_service_misuse(),
-        "off_hours_logins": predicates.is_login() & predicates.is_off_hours(),
+    return _described(_matches(_detect(events, accounts, ip_ranges, watchlist), RULES), RULES)
+
+
+def incident_matches(events: DataFrame, accounts: DataFrame, ip_ranges: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """One row, with its `subject`, for each of the `INCIDENT_RULES` and each event that it matches."""
+    dated = events.withColumn("day", utc_day())
+    exports = materialize(dated.where(predicates.is_export()).select(*_EVIDENCE, "day", "hour_utc", "details"))
+    habits = recurring_exports(exports).withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    patterns = {
+        "recurring_exports": lookup(exports, habits, ["user_id", "hour_utc", "day"], "left_semi"),
+        "auth_clock_conflicts": auth_clock_conflicts(events),
+        "dormant_reactivations": lookup(dated, dormant_reactivations(events), ["user_id", "day"], "left_semi"),
+        "weekend_users": events.where(predicates.is_weekend() & predicates.is_person()),
     }
-    detected = {
-        "deletes_without_login": deletes_without_login(events),
-        "failed_login_bursts": failed_login_bursts(events),
-        "geo_impossible_travel": geo_impossible_travel(events, ip_ranges).withColumnRenamed("t2", "timestamp_utc"),
-        "watchlist_hits": watchlist_hits(events, watchlist),
-        "privileged_without_ticket": privileged_without_ticket(events, accounts),
-    }
-    return collect_findings(events, conditions, detected, RULES)
+    return _matches(_detect(events, accounts, ip_ranges, watchlist) | patterns, INCIDENT_RULES)
 
 
 def collect_findings(
@@ -70,15 +114,52 @@ def collect_findings(
     """
     parts = [found.select(F.lit(name).alias("rule"), *_EVIDENCE) for name, found in detected.items()]
     if conditions:
-        met = F.array(*(F.when(condition, name).otherwise("") for name, condition in conditions.items()))
-        parts.append(events.select(F.explode(F.array_remove(met, "")).alias("rule"), *_EVIDENCE))
-
-    names = F.lit(list(rules))
-    severities = F.map_from_arrays(names, F.lit([rule.severity for rule in rules.values()]))
-    descriptions = F.map_from_arrays(names, F.lit([rule.description for rule in rules.values()]))
-    return reduce(DataFrame.unionByName, parts).withColumns(
-        {"severity": severities[F.col("rule")], "description": descriptions[F.col("rule")]}
-    )
+        parts.append(events.select(F.explode(names_met(conditions)).alias("rule"), *_EVIDENCE))
+    return _described(reduce(DataFrame.unionByName, parts), rules)
+
+
+def of_rule(rules: Mapping[str, Rule], attribute: str) -> Column:
+    """An attribute of the rule that the column `rule` names."""
+    values = [getattr(rule, attribute) for rule in rules.values()]
+    return F.map_from_arrays(F.lit(list(rules)), F.lit(values))[F.col("rule")]
+
+
+def _detect(events: DataFrame, accounts: DataFrame, ip_ranges: DataFrame, watchlist: DataFrame) -> dict[str, DataFrame]:
+    """Each standard rule's events. One scan settles the simple rules and sets aside what the others look at."""
+    simple = {
+        "audit_log_deletes": predicates.is_audit_log_delete(),
+        "former_employee_events": predicates.is_former(),
+        "large_exports": predicates.is_large_export(),
+        "service_account_misuse": predicates.is_service_misuse(),
+        "off_hours_logins": predicates.is_login() & predicates.is_off_hours(),
+    }
+    inputs = {
+        "logins": predicates.is_login(),
+        "failed_logins": predicates.is_failed_login(),
+        "changes": predicates.is_admin_resource() | predicates.is_database_write(),
+    }
+    found = subsets(events, simple | inputs)
+    travel = geo_impossible_travel(found["logins"], ip_ranges)
+    return {name: found[name] for name in simple} | {
+        "deletes_without_login": deletes_without_login(found["logins"].union(found["changes"])),
+        "failed_login_bursts": failed_login_bursts(found["failed_logins"]),
+        "geo_impossible_travel": travel.withColumnRenamed("t2", "timestamp_utc"),
+        "watchlist_hits": watchlist_hits(events, watchlist),
+        "privileged_without_ticket": privileged_without_ticket(found["changes"], accounts),
+    }
+
+
+def _matches(detected: Mapping[str, DataFrame], rules: Mapping[str, Rule]) -> DataFrame:
+    parts = [
+        found.select(F.lit(name).alias("rule"), *_EVIDENCE, F.col(rules[name].subject).alias("subject"))
+        for name, found in detected.items()
+    ]
+    return reduce(DataFrame.union, parts)
+
+
+def _described(matches: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    attributes = {name: of_rule(rules, name) for name in ("severity", "description")}
+    return matches.select("rule", *_EVIDENCE).withColumns(attributes)
 
 
 def persons_of_interest(register: DataFrame, min_rules: int = 2) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from auditlens.functions.clock import HOUR, MICROS_PER_SECOND, micros_between, period_number, seconds_between
 from auditlens.functions.predicates import is_external, is_internal
 from auditlens.scaling.ordered import latest_before
+from auditlens.scaling.sharing import tally
 from auditlens.scaling.spans import totals_over_spans
 from auditlens.session import materialize
 from auditlens.vocabulary import INTERNAL_NETWORKS
@@ -22,25 +23,19 @@ def external_ip_events(events: DataFrame, internal: Sequence[str] = INTERNAL_NET
 
 def external_ip_summary(events: DataFrame, internal: Sequence[str] = INTERNAL_NETWORKS) -> DataFrame:
     """How often and when each account used each outside address."""
-    return (
-        events.where(is_external(internal))
-        .groupBy("user_id", "user_ip")
-        .agg(
-            F.count("*").alias("events"),
-            F.min("timestamp_utc").alias("first_seen"),
-            F.max("timestamp_utc").alias("last_seen"),
-        )
-    )
+    pairs = tally(events.where(is_external(internal)), "user_id", "user_ip")
+    return pairs.withColumnsRenamed({"first_event": "first_seen", "last_event": "last_seen"})
 
 
 def ip_fingerprint(events: DataFrame, internal: Sequence[str] = INTERNAL_NETWORKS) -> DataFrame:
     """Inside and outside activity of each account ever seen from outside. `total` includes unaddressed events."""
     return (
-        events.groupBy("user_id")
+        tally(events, "user_id", "user_ip")
+        .groupBy("user_id")
         .agg(
-            F.count_if(is_internal(internal)).alias("internal_events"),
-            F.count_if(is_external(internal)).alias("external_events"),
-            F.count("*").alias("total"),
+            F.sum(F.col("events") * is_internal(internal).cast("int")).alias("internal_events"),
+            F.sum(F.col("events") * is_external(internal).cast("int")).alias("external_events"),
+            F.sum("events").alias("total"),
         )
         .where(F.col("external_events") > 0)
     )
@@ -61,7 +56,7 @@ def watchlist_hits(events: DataFrame, watchlist: DataFrame) -> DataFrame:
 def multi_ip_users(events: DataFrame) -> DataFrame:
     """Accounts seen from more than one address over the whole period, with those addresses."""
     return (
-        _addressed(events)
+        events.where(F.col("user_ip").isNotNull())
         .select("user_id", "user_ip")
         .distinct()
         .groupBy("user_id")

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from auditlens.functions.arithmetic import rounded_ratio
 from auditlens.functions.clock import seconds_between
 from auditlens.functions.predicates import is_failure
+from auditlens.scaling.sharing import tally
 
 
 def events_by_system(events: DataFrame) -> DataFrame:
     """The number of events from each source system."""
-    return events.groupBy("source_system").agg(F.count("*").alias("events"))
+    return tally(events, "source_system").select("source_system", "events")
 
 
 def time_span(events: DataFrame) -> DataFrame:
     """One row: the first and last event time, and the seconds between them."""
-    return events.agg(*_span_figures())
+    return tally(events).select(*_span_figures(F.col("first_event"), F.col("last_event")))
 
 
 def distinct_users(events: DataFrame) -> DataFrame:
@@ -27,12 +28,14 @@ def distinct_users(events: DataFrame) -> DataFrame:
 
 def overall_failure_rate(events: DataFrame) -> DataFrame:
     """One row: all events, the failed ones, and their percentage."""
-    return events.agg(F.count("*").alias("total"), *_failure_figures())
+    return events.agg(F.count("*").alias("total"), *_failure_figures(F.count_if(is_failure()), F.count("*")))
 
 
 def failure_rate_by_system(events: DataFrame) -> DataFrame:
     """For each source system: its events, the failed ones, and their percentage."""
-    return events.groupBy("source_system").agg(F.count("*").alias("total"), *_failure_figures())
+    total, failures = F.sum("events"), F.sum(F.when(is_failure(), F.col("events")).otherwise(0))
+    by_result = tally(events, "source_system", "result")
+    return by_result.groupBy("source_system").agg(total.alias("total"), *_failure_figures(failures, total))
 
 
 def conditional_counts(events: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
@@ -43,12 +46,15 @@ def conditional_counts(events: DataFrame, conditions: Mapping[str, Column]) -> D
 def dataset_overview(events: DataFrame, conditions: Mapping[str, Column] | None = None) -> DataFrame:
     """One row with all the figures above, from a single pass."""
     return events.agg(
-        F.count("*").alias("events"), *_span_figures(), _user_figure(), *_failure_figures(), *_counts(conditions or {})
+        F.count("*").alias("events"),
+        *_span_figures(F.min("timestamp_utc"), F.max("timestamp_utc")),
+        _user_figure(),
+        *_failure_figures(F.count_if(is_failure()), F.count("*")),
+        *_counts(conditions or {}),
     )
 
 
-def _span_figures() -> list[Column]:
-    first, last = F.min("timestamp_utc"), F.max("timestamp_utc")
+def _span_figures(first: Column, last: Column) -> list[Column]:
     return [first.alias("first_event"), last.alias("last_event"), seconds_between(first, last).alias("span_s")]
 
 
@@ -56,9 +62,8 @@ def _user_figure() -> Column:
     return F.count_distinct("user_id").alias("distinct_users")
 
 
-def _failure_figures() -> list[Column]:
-    failures = F.count_if(is_failure())
-    return [failures.alias("failures"), rounded_ratio(100 * failures, F.count("*")).alias("failure_pct")]
+def _failure_figures(failures: Column, total: Column) -> list[Column]:
+    return [failures.alias("failures"), rounded_ratio(100 * failures, total).alias("failure_pct")]
 
 
 def _counts(conditions: Mapping[str, Column]) -> list[Column]:

@@ -10,6 +10,7 @@ from auditlens.operators.logins import failed_login_sources
 from auditlens.operators.network import external_ip_events
 from auditlens.operators.overview import events_by_system
 from auditlens.operators.schedule import off_hours_events
+from auditlens.scaling.sharing import tally
 from auditlens.vocabulary import RESULTS
 
 
@@ -22,19 +23,26 @@ def panel_system_share(events: DataFrame) -> DataFrame:
 
 def panel_hourly_volume(events: DataFrame) -> DataFrame:
     """Events per UTC hour and system. Hours without events have no row."""
-    hour_start = period_start("timestamp_utc", HOUR).alias("hour_start")
-    return events.groupBy(hour_start, "source_system").agg(F.count("*").alias("events"))
+    return tally(with_hour_start(events), "hour_start", "source_system").drop("first_event", "last_event")
+
+
+def with_hour_start(events: DataFrame) -> DataFrame:
+    """Add the start of the UTC hour, unless these are tallies that have it already."""
+    if "hour_start" in events.columns:
+        return events
+    return events.withColumn("hour_start", period_start("timestamp_utc", HOUR))
 
 
 def panel_result_breakdown(events: DataFrame) -> DataFrame:
     """Events for each documented result, zeros included."""
-    counts = events.agg(*(F.count_if(F.col("result") == result).alias(result) for result in RESULTS))
+    sums = {result: F.sum(F.when(F.col("result") == result, F.col("events"))) for result in RESULTS}
+    counts = tally(events, "result").agg(*(F.zeroifnull(count).alias(result) for result, count in sums.items()))
     return counts.unpivot([], list(RESULTS), "result", "events")
 
 
 def panel_top_users(events: DataFrame, n: int = 15) -> DataFrame:
     """The `n` busiest accounts, services included."""
-    return events.groupBy("user_id").agg(F.count("*").alias("events")).orderBy(F.desc("events"), "user_id").limit(n)
+    return tally(events, "user_id").select("user_id", "events").orderBy(F.desc("events"), "user_id").limit(n)
 
 
 def panel_off_hours_logins(events: DataFrame) -> DataFrame:

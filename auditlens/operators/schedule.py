@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions.clock import utc_weekday
-from auditlens.functions.predicates import is_login, is_off_hours, is_service, is_success, is_weekend
-from auditlens.vocabulary import BUSINESS_HOURS, SYSTEM_ACCOUNT
+from auditlens.functions.predicates import is_login, is_off_hours, is_person, is_success, is_weekend
+from auditlens.scaling.sharing import tally
+from auditlens.vocabulary import BUSINESS_HOURS
 
 _DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
@@ -45,9 +46,8 @@ def weekend_events(events: DataFrame) -> DataFrame:
 
 def weekend_users(events: DataFrame) -> DataFrame:
     """Weekend totals of each personal account; services are expected to work then."""
-    is_person = ~is_service() & (F.col("user_id") != SYSTEM_ACCOUNT)
     return (
-        events.where(is_weekend() & is_person)
+        events.where(is_weekend() & is_person())
         .groupBy("user_id")
         .agg(
             F.count("*").alias("weekend_events"),
@@ -59,7 +59,7 @@ def weekend_users(events: DataFrame) -> DataFrame:
 
 def hour_weekday_heatmap(events: DataFrame) -> DataFrame:
     """Events by hour of day and weekday. Empty cells have no row."""
-    return events.groupBy("hour_utc", "dow_utc").agg(F.count("*").alias("events"))
+    return tally(events, "hour_utc", "dow_utc").select("hour_utc", "dow_utc", "events")
 
 
 def user_hour_heatmap(events: DataFrame) -> DataFrame:

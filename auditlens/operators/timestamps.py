@@ -89,7 +89,8 @@ def auth_clock_conflicts(events: DataFrame, zone: str = LOCAL_ZONE, lookback_s:
         .withColumn("by_source", F.explode(F.lit([False, True])))
         .withColumn("timestamp_utc", F.when(F.col("by_source"), F.col("source_time")).otherwise(F.col("stored_time")))
     )
-    uncovered = with_login_cover(timelines, lookback_s, keys=["user_id", "by_source"]).where(~F.col("covered"))
+    cover = with_login_cover(timelines, lookback_s, ["user_id", "by_source"], keep=["stored_time", "source_time"])
+    uncovered = cover.where(~F.col("covered"))
     return (
         uncovered.groupBy("event_id", "user_id", F.col("stored_time").alias("timestamp_utc"), "source_time")
         .agg(F.bool_and("by_source").alias("covered_stored"), (~F.bool_or("by_source")).alias("covered_source"))

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions.clock import Moment
+from auditlens.functions.details import has_detail
+from auditlens.functions.predicates import is_export, is_external, is_failed_login, is_login, is_off_hours
 from auditlens.operators import panels
 from auditlens.operators.exports import bulk_movement
 from auditlens.operators.logs import log_between, log_select, log_tail
 from auditlens.operators.scope import scope_events
 from auditlens.plans.publishing import publish, row_counts
+from auditlens.scaling.sharing import subsets, tallies
+from auditlens.session import releasing
 from auditlens.vocabulary import AUDIT_JOB
 
 # Panels that list the events or log entries themselves.
@@ -33,19 +37,27 @@ def refresh_dashboard(
     all but the log panel, which always shows the whole job.
     """
     scoped = scope_events(events, start, end, systems)
-    datasets = {
-        "systems": partial(panels.panel_system_share, scoped),
-        "hourly": partial(panels.panel_hourly_volume, scoped),
-        "results": partial(panels.panel_result_breakdown, scoped),
-        "top_users": partial(panels.panel_top_users, scoped),
-        "off_hours_logins": partial(panels.panel_off_hours_logins, scoped),
-        "bulk_movement": partial(bulk_movement, scoped),
-        "external_ips": partial(panels.panel_external_ips, scoped),
-        "failed_logins": partial(panels.panel_failed_logins, scoped),
-        "log_tail": partial(log_tail, log_between(log_select(logs, job=job), start, end)),
-        "options": partial(panels.source_system_options, events),
+    conditions = {
+        "logins": is_failed_login() | (is_login() & is_off_hours()),
+        "sized": is_export() | has_detail("rows_affected"),
+        "external": is_external(),
     }
-    return publish(events.sparkSession, datasets, output)
+    keys = {"hourly": ["hour_start", "source_system", "result"], "users": ["user_id"]}
+    with releasing(events.sparkSession):
+        shared = subsets(scoped, conditions) | tallies(panels.with_hour_start(scoped), keys)
+        datasets = {
+            "systems": partial(panels.panel_system_share, shared["hourly"]),
+            "hourly": partial(panels.panel_hourly_volume, shared["hourly"]),
+            "results": partial(panels.panel_result_breakdown, shared["hourly"]),
+            "top_users": partial(panels.panel_top_users, shared["users"]),
+            "off_hours_logins": partial(panels.panel_off_hours_logins, shared["logins"]),
+            "bulk_movement": partial(bulk_movement, shared["sized"]),
+            "external_ips": partial(panels.panel_external_ips, shared["external"]),
+            "failed_logins": partial(panels.panel_failed_logins, shared["logins"]),
+            "log_tail": partial(log_tail, log_between(log_select(logs, job=job), start, end)),
+            "options": partial(panels.source_system_options, events),
+        }
+        return publish(events.sparkSession, datasets, output)
 
 
 def dashboard_figures(datasets: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The standard audit: 28 reports on eleven topics, and the register of findings."""
+"""The standard audit: 28 reports on eleven topics, and the registers of findings and incidents."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -7,19 +7,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditlens.functions import predicates
 from auditlens.operators import accounts, database, exports, logins, network, overview, schedule
-from auditlens.operators.findings import findings
+from auditlens.operators.findings import findings, incident_matches
+from auditlens.operators.incidents import incidents
 from auditlens.plans.publishing import publish, row_counts
+from auditlens.scaling.sharing import subsets, tallies
+from auditlens.session import materialize, releasing
 from auditlens.sources.folders import ResultTable
 
 
 @dataclass(frozen=True)
 class Report:
-    """An analysis and the order in which its rows are best read. A leading minus sorts a column downwards."""
+    """An analysis, the shared input that is enough for it, and its reading order. A leading minus sorts downwards."""
 
     analysis: Callable[..., DataFrame]
+    reads: str
     order: tuple[str, ...] = ()
-    needs_watchlist: bool = False
+
+    @property
+    def needs_watchlist(self) -> bool:
+        return self.reads == "watched"
 
     def run(self, events: DataFrame, watchlist: DataFrame | None) -> DataFrame:
         """The report's rows in reading order."""
@@ -28,54 +36,67 @@ class Report:
         return rows.orderBy(*order) if order else rows
 
 
+_TALLIES = {"weekly": ("source_system", "result", "hour_utc", "dow_utc"), "addresses": ("user_id", "user_ip")}
+_SUBSETS = {
+    "failed_logins": predicates.is_failed_login,
+    "off_hours": predicates.is_off_hours,
+    "weekend": predicates.is_weekend,
+    "exports": predicates.is_export,
+    "services": predicates.is_service,
+    "external": predicates.is_external,
+    "former": predicates.is_former,
+}
+
 # Reports without an order have a single row, or are top-n lists and so already sorted.
 TOPICS = {
     "basic counts": [
-        Report(overview.events_by_system, ("-events",)),
-        Report(overview.time_span),
-        Report(overview.distinct_users),
-        Report(overview.failure_rate_by_system, ("-failure_pct",)),
+        Report(overview.events_by_system, "weekly", ("-events",)),
+        Report(overview.time_span, "weekly"),
+        Report(overview.distinct_users, "addresses"),
+        Report(overview.failure_rate_by_system, "weekly", ("-failure_pct",)),
     ],
     "failed logins": [
-        Report(logins.failed_logins_by_ip),
-        Report(logins.failed_logins_by_user),
-        Report(logins.failed_login_bursts, ("user_ip", "timestamp_utc", "event_id")),
+        Report(logins.failed_logins_by_ip, "failed_logins"),
+        Report(logins.failed_logins_by_user, "failed_logins"),
+        Report(logins.failed_login_bursts, "failed_logins", ("user_ip", "timestamp_utc", "event_id")),
     ],
     "off hours": [
-        Report(schedule.off_hours_logins, ("timestamp_utc", "event_id")),
-        Report(schedule.off_hours_users),
-        Report(schedule.hour_weekday_heatmap, ("hour_utc", "dow_utc")),
+        Report(schedule.off_hours_logins, "off_hours", ("timestamp_utc", "event_id")),
+        Report(schedule.off_hours_users, "off_hours"),
+        Report(schedule.hour_weekday_heatmap, "weekly", ("hour_utc", "dow_utc")),
     ],
     "weekends": [
-        Report(schedule.weekend_events, ("timestamp_utc", "event_id")),
-        Report(schedule.weekend_users, ("-weekend_events", "user_id")),
+        Report(schedule.weekend_events, "weekend", ("timestamp_utc", "event_id")),
+        Report(schedule.weekend_users, "weekend", ("-weekend_events", "user_id")),
     ],
     "large exports": [
-        Report(exports.top_exports),
-        Report(exports.top_db_operations),
-        Report(exports.daily_export_volume),
+        Report(exports.top_exports, "exports"),
+        Report(exports.top_db_operations, "events"),
+        Report(exports.daily_export_volume, "exports"),
     ],
     "several addresses": [
-        Report(network.multi_ip_users, ("-distinct_ips", "user_id")),
-        Report(network.rapid_ip_switches, ("user_id", "t1", "event_id")),
-        Report(network.ip_fingerprint, ("-external_events", "user_id")),
+        Report(network.multi_ip_users, "addresses", ("-distinct_ips", "user_id")),
+        Report(network.rapid_ip_switches, "events", ("user_id", "t1", "event_id")),
+        Report(network.ip_fingerprint, "addresses", ("-external_events", "user_id")),
     ],
     "service accounts": [
-        Report(accounts.service_account_activity, ("user_id", "-events")),
-        Report(accounts.service_account_misuse, ("timestamp_utc", "event_id")),
-        Report(accounts.service_account_hours, ("user_id",)),
+        Report(accounts.service_account_activity, "services", ("user_id", "-events")),
+        Report(accounts.service_account_misuse, "services", ("timestamp_utc", "event_id")),
+        Report(accounts.service_account_hours, "services", ("user_id",)),
     ],
     "outside addresses": [
-        Report(network.external_ip_events, ("timestamp_utc", "event_id")),
-        Report(network.external_ip_summary, ("-events", "user_id", "user_ip")),
-        Report(network.watchlist_hits, ("timestamp_utc", "event_id"), needs_watchlist=True),
+        Report(network.external_ip_events, "external", ("timestamp_utc", "event_id")),
+        Report(network.external_ip_summary, "addresses", ("-events", "user_id", "user_ip")),
+        Report(network.watchlist_hits, "watched", ("timestamp_utc", "event_id")),
     ],
     "former employees": [
-        Report(accounts.former_employee_events, ("user_id", "timestamp_utc", "event_id")),
-        Report(accounts.former_employee_summary, ("-events", "user_id")),
+        Report(accounts.former_employee_events, "former", ("user_id", "timestamp_utc", "event_id")),
+        Report(accounts.former_employee_summary, "former", ("-events", "user_id")),
     ],
-    "database use without a login": [Report(database.db_without_login, ("-db_events_that_day", "user_id", "day"))],
-    "sudden activity": [Report(accounts.activity_spikes, ("-spike_ratio", "user_id", "day"))],
+    "database use without a login": [
+        Report(database.db_without_login, "events", ("-db_events_that_day", "user_id", "day")),
+    ],
+    "sudden activity": [Report(accounts.activity_spikes, "events", ("-spike_ratio", "user_id", "day"))],
 }
 
 REPORTS = {report.analysis.__name__: report for reports in TOPICS.values() for report in reports}
@@ -95,8 +116,21 @@ def write_report_pack(
     if watchlist is None and (needy := [name for name in names if REPORTS[name].needs_watchlist]):
         raise ValueError(f"A watchlist is needed for {needy}.")
 
-    reports = {name: partial(REPORTS[name].run, events, watchlist) for name in names}
-    return row_counts(publish(events.sparkSession, reports, output), "report")
+    with releasing(events.sparkSession):
+        inputs = _shared_inputs(events, watchlist, {REPORTS[name].reads for name in names})
+        reports = {name: partial(REPORTS[name].run, inputs[REPORTS[name].reads], watchlist) for name in names}
+        return row_counts(publish(events.sparkSession, reports, output), "report")
+
+
+def _shared_inputs(events: DataFrame, watchlist: DataFrame | None, needed: set[str]) -> dict[str, DataFrame]:
+    inputs = {"events": events}
+    if keys := {name: keys for name, keys in _TALLIES.items() if name in needed}:
+        inputs |= tallies(events, keys)
+    if conditions := {name: condition() for name, condition in _SUBSETS.items() if name in needed}:
+        inputs |= subsets(events, conditions)
+    if "watched" in needed:
+        inputs["watched"] = materialize(network.on_watchlist(events, watchlist))
+    return inputs
 
 
 def write_findings_register(
@@ -106,4 +140,15 @@ def write_findings_register(
 
     `directory` is the table of accounts.
     """
-    return ResultTable(events.sparkSession, output).replace(findings(events, directory, ip_ranges, watchlist))
+    with releasing(events.sparkSession):
+        return ResultTable(events.sparkSession, output).replace(findings(events, directory, ip_ranges, watchlist))
+
+
+def write_incident_register(
+    events: DataFrame, directory: DataFrame, ip_ranges: DataFrame, watchlist: DataFrame, output: str
+) -> DataFrame:
+    """Run all rules, replace the tables `incidents` and `evidence` under `output`, and return the first as written."""
+    with releasing(events.sparkSession):
+        register, evidence = incidents(incident_matches(events, directory, ip_ranges, watchlist))
+        tables = {"incidents": lambda: register.orderBy("position"), "evidence": lambda: evidence}
+        return publish(events.sparkSession, tables, output)["incidents"]

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlens.operators import counters, findings, links
-from auditlens.plans.reports import write_findings_register
-from auditlens.queries import accounts, database, logins, network, schedule
+from auditlens.operators import counters, findings, incidents, links
+from auditlens.plans.reports import write_findings_register, write_incident_register
+from auditlens.queries import accounts, database, exports, logins, network, schedule, timestamps
 from auditlens.queries import sql_terms as sql
-from auditlens.session import new_workspace
+from auditlens.session import materialize, new_workspace
 from auditlens.sources import tables
+from auditlens.sources.folders import ResultTable
 
 
 def _counters_sql(keys: str, failure_metric: str, is_recent: str) -> str:
@@ -81,6 +82,84 @@ SEMI JOIN ({_MATCHES[name]}) USING (event_id)
 )
 
 
+def incident_register(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run all fourteen rules, write their incidents and the evidence under `output`, and return the incidents."""
+    return write_incident_register(*_rule_inputs(spark, data_dir), output or new_workspace(spark, "incidents"))
+
+
+_INCIDENT_MATCHES = _MATCHES | {
+    "recurring_exports": f"""
+SELECT event_id FROM audit_events JOIN ({exports.RECURRING_EXPORTS_SQL}) USING (user_id, hour_utc)
+WHERE {sql.EXPORT} AND {sql.DAY} BETWEEN first_day AND last_day""",
+    "auth_clock_conflicts": timestamps.AUTH_CLOCK_CONFLICTS_SQL,
+    "dormant_reactivations": f"""
+SELECT event_id FROM audit_events JOIN ({accounts.DORMANT_REACTIVATIONS_SQL}) USING (user_id) WHERE {sql.DAY} = day""",
+    "weekend_users": f"""
+SELECT event_id FROM audit_events SEMI JOIN ({schedule.WEEKEND_USERS_SQL}) USING (user_id) WHERE dow_utc >= 6""",
+}
+INCIDENT_MATCHES_SQL = "UNION ALL".join(
+    f"""
+SELECT '{name}' AS rule, event_id, user_id, timestamp_utc, {rule.subject} AS subject, {sql.DAY} AS day,
+       '{rule.severity}' AS severity, $${rule.description}$$ AS happening, $${rule.risk}$$ AS risk
+FROM audit_events
+SEMI JOIN ({_INCIDENT_MATCHES[name]}) USING (event_id)
+"""
+    for name, rule in findings.INCIDENT_RULES.items()
+)
+INCIDENT_REGISTER_SQL = f"""
+WITH incident AS (
+    SELECT rule, first(event_id ORDER BY timestamp_utc, event_id) AS first_event_id, subject,
+           min(timestamp_utc) AS started_at, max(timestamp_utc) AS ended_at, count(*) AS events,
+           count(DISTINCT user_id) AS users, severity, happening, risk
+    FROM (
+        SELECT *, day - CAST(dense_rank() OVER (PARTITION BY rule, subject ORDER BY day) AS INTEGER) AS run
+        FROM ({INCIDENT_MATCHES_SQL})
+    )
+    GROUP BY rule, subject, run, severity, happening, risk
+)
+SELECT rule, first_event_id,
+       row_number() OVER (
+           ORDER BY list_position(['critical', 'high', 'medium', 'low'], severity), events DESC, rule, first_event_id
+       ) AS position,
+       subject, started_at, ended_at, events, users, severity,
+       printf('%s %d event(s) of %s from %s to %s. Found by the rule %s. Risk (%s): %s', happening, events,
+              coalesce(subject, 'an unknown address'), {sql.iso_text("started_at")}, {sql.iso_text("ended_at")},
+              rule, severity, risk) AS description
+FROM incident
+"""
+
+
+def rule_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each rule against the auditors' verdicts. The confirmed events that all rules miss go to the table `output`."""
+    events, *directories = _rule_inputs(spark, data_dir)
+    matches = materialize(findings.incident_matches(events, *directories).select("rule", "event_id"))
+    verdicts = materialize(incidents.event_verdicts(events, tables.case_notes(spark, data_dir)))
+    ResultTable(spark, output or new_workspace(spark, "missed")).replace(incidents.missed_events(matches, verdicts))
+    return incidents.rule_scorecard(matches, verdicts)
+
+
+RULE_SCORECARD_SQL = f"""
+WITH judged AS MATERIALIZED (
+    SELECT event_id, min(verdict) AS verdict
+    FROM (SELECT unnest(event_ids) AS event_id, verdict FROM case_notes WHERE verdict IN ('confirmed', 'dismissed'))
+    SEMI JOIN audit_events USING (event_id)
+    GROUP BY ALL
+), flag AS (
+    SELECT DISTINCT unnest([rule, 'any']) AS rule, event_id, rules
+    FROM (SELECT *, count(*) OVER (PARTITION BY event_id) AS rules FROM ({INCIDENT_MATCHES_SQL}))
+)
+SELECT rule, count(event_id) AS flagged, {sql.count_of("verdict = 'confirmed'")} AS confirmed,
+       {sql.count_of("verdict = 'dismissed'")} AS dismissed,
+       {sql.count_of("verdict = 'confirmed' AND rules = 1")} AS confirmed_alone,
+       confirmed / nullif(confirmed + dismissed, 0) AS precision,
+       confirmed / nullif((SELECT count(*) FROM judged WHERE verdict = 'confirmed'), 0) AS recall
+FROM (SELECT unnest({[*findings.INCIDENT_RULES, incidents.ANY_RULE]}) AS rule)
+LEFT JOIN flag USING (rule)
+LEFT JOIN judged USING (event_id)
+GROUP BY rule
+"""
+
+
 def persons_of_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that appear under several rules, ranked, with the rules as reasons."""
     return findings.persons_of_interest(findings.findings(*_rule_inputs(spark, data_dir)))

@@ -1,4 +1,4 @@
-"""The standard report pack, and an auditor's own SQL script."""
+"""The standard report pack, a month's whole audit, and an auditor's own SQL script."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,9 +7,14 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlens.operators.findings import INCIDENT_RULES
+from auditlens.plans.load import Stores
+from auditlens.plans.monthly import run_monthly_audit
 from auditlens.plans.reports import REPORTS, write_report_pack
 from auditlens.plans.workbench import run_script
-from auditlens.queries import accounts, database, exports, logins, network, overview, schedule
+from auditlens.queries import accounts, database, exports, findings, loading, logins, network, overview, schedule
+from auditlens.queries import sql_terms as sql
+from auditlens.queries.settings import AUDIT_MONTH
 from auditlens.session import new_workspace
 from auditlens.sources import tables
 
@@ -33,6 +38,41 @@ AUDIT_REPORT_PACK_SQL = "\nUNION ALL\n".join(
 )
 
 
+def monthly_audit(spark: SparkSession, data_dir: str, month: str = AUDIT_MONTH, output: str | None = None) -> DataFrame:
+    """Start stores under `output` from the stored events, merge the waiting records, and audit one month there."""
+    output = output or new_workspace(spark, "audit")
+    stores = Stores.under(spark, output)
+    stores.events.insert_absent(tables.audit_events(spark, data_dir))
+    directories = [read(spark, data_dir) for read in (tables.accounts, tables.ip_ranges, tables.ip_watchlist)]
+    return run_monthly_audit(month, tables.raw_records(spark, data_dir), stores, *directories, output)
+
+
+MONTHLY_AUDIT_SQL = f"""
+WITH merged AS MATERIALIZED ({loading.MERGE_NEW_EVENTS_SQL}), delivered AS (
+    SELECT count(*) AS records_read, {sql.count_of("len(reasons) > 0")} AS quarantined,
+           (SELECT count(*) FROM merged WHERE is_new) AS inserted
+    FROM ({loading.CHECKED_RECORDS_SQL})
+)
+SELECT 'load' AS section, item, value
+FROM (SELECT *, records_read - quarantined - inserted AS ignored FROM delivered)
+UNPIVOT (value FOR item IN (records_read, quarantined, inserted, ignored))
+UNION ALL
+SELECT * FROM (
+    WITH audit_events AS (SELECT * EXCLUDE (is_new) FROM merged WHERE strftime({sql.DAY}, '%Y-%m') = '{AUDIT_MONTH}')
+    SELECT 'month', 'events', count(*) FROM audit_events
+    UNION ALL
+    SELECT 'month', 'persons_of_interest', count(*) FROM ({findings.PERSONS_OF_INTEREST_SQL})
+    UNION ALL
+    SELECT 'reports', * FROM ({AUDIT_REPORT_PACK_SQL})
+    UNION ALL
+    SELECT 'incidents', rule, count(position)
+    FROM (SELECT unnest({list(INCIDENT_RULES)}) AS rule)
+    LEFT JOIN ({findings.INCIDENT_REGISTER_SQL}) USING (rule)
+    GROUP BY rule
+)
+"""
+
+
 def auditor_sql_script(
     spark: SparkSession, data_dir: str, script: str | None = None, output: str | None = None
 ) -> DataFrame:

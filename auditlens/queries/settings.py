@@ -1,6 +1,7 @@
 """The particulars of the audit at hand, which the ready-made queries use as defaults."""
 
 # The period under audit, both ends included, in UTC.
+AUDIT_MONTH = "2026-03"
 PERIOD_START = "2026-03-01 00:00:00"
 PERIOD_END = "2026-04-01 00:00:00"
 

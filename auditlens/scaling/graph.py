@@ -11,6 +11,8 @@ from auditlens.scaling.joins import lookup
 from auditlens.session import materialize, new_workspace
 from auditlens.sources.folders import COMMIT, AppendTable
 
+_HOPS_BETWEEN_PRUNINGS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column table of edges: each `node` with the smallest node of its `component`.
@@ -52,21 +54,27 @@ def hops_from(memberships: DataFrame, origins: DataFrame) -> DataFrame:
 
     `memberships` has the columns `member` and `group`, and `origins` the groups to start from.
     Returns each reachable `member` with its `hops` (1 for members of an origin) and the smallest
-    `origin` at which a shortest chain to it starts. There is one pass for each hop.
+    `origin` at which a shortest chain to it starts. There is one pass for each hop, over the memberships
+    that can still lead somewhere, and without a shuffle of them while the frontier fits a broadcast.
     """
     memberships = materialize(memberships.distinct())
     levels = AppendTable(memberships.sparkSession, new_workspace(memberships.sparkSession, "levels"))
+    shared_groups = memberships.groupBy("group").count().where(F.col("count") > 1)
+    links = materialize(lookup(memberships, shared_groups, ["group"], "left_semi"))
 
-    groups = origins.distinct().withColumn("origin", F.col("group"))
+    reached = memberships.join(origins, "group", "left_semi").withColumnRenamed("group", "origin")
     # Links go both ways, so a member that is reached again can only be from the last two levels.
     recent = deque(maxlen=2)
     for hops in count(1):
-        reached = lookup(memberships, groups, ["group"], "inner").select("member", F.lit(hops).alias("hops"), "origin")
-        ways = reduce(DataFrame.union, recent, reached)
+        ways = reduce(DataFrame.union, recent, reached.select("member", F.lit(hops).alias("hops"), "origin"))
         best = ways.groupBy("member").agg(F.min(F.struct("hops", "origin")).alias("way"))
         first_reached = best.select("member", "way.*").where(F.col("hops") == hops)
-        frontier = levels.read(reached.schema, levels.append(first_reached, hops)).drop(COMMIT)
+        frontier = levels.read(ways.schema, levels.append(first_reached, hops)).drop(COMMIT)
         if frontier.isEmpty():
-            return levels.read(reached.schema).drop(COMMIT)
+            return levels.read(ways.schema).drop(COMMIT)
+        if hops % _HOPS_BETWEEN_PRUNINGS == 0:
+            links = materialize(links.join(levels.read(ways.schema).where(F.col("hops") < hops), "member", "left_anti"))
         recent.append(frontier)
-        groups = memberships.join(frontier, "member").groupBy("group").agg(F.min("origin").alias("origin"))
+        # A written table has a true size, by which Spark decides whether to broadcast it.
+        groups = materialize(links.join(frontier, "member").groupBy("group").agg(F.min("origin").alias("origin")))
+        reached = links.join(groups, "group")

@@ -9,8 +9,8 @@ The cuts come from a small sample, as in Spark's own range partitioning, and may
 column of the order. So they also split a flood that arrives within one minute or at one
 instant. The sample decides only where the cuts lie: any cuts give the same result.
 
-The input is counted and then read up to three times: for the sample, the summary and the window.
-So `materialize` it first if it is costly to compute, or a small part of the table it comes from.
+The input is read twice: for the sample, and for one shuffle that feeds both the summary and the
+window. That shuffle carries every column, so select the needed ones first.
 """
 
 import json
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from auditlens.scaling.joins import lookup
+from auditlens.session import cached
 
 SLICE_ROWS_SETTING = "spark.auditlens.sliceRows"
 DEFAULT_SLICE_ROWS = 10_000
@@ -112,28 +113,39 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple
     heavy_hashes = ", ".join(f"{key_hash}L" for key_hash in {cut[_KEY_HASH] for cut in cuts})
     is_heavy = F.expr(f"{_KEY_HASH} IN ({heavy_hashes})") if cuts else F.lit(False)
     numbered = _with_cuts_passed(hashed.withColumn(_HEAVY, is_heavy), place, cuts)
-    return numbered.withColumn(_SLICE, F.coalesce(_SLICE, _KEY_HASH)).drop(_KEY_HASH), bool(cuts)
+    sliced = numbered.withColumn(_SLICE, F.coalesce(_SLICE, _KEY_HASH)).drop(_KEY_HASH)
+    return (_shuffled_once(sliced, [_SLICE, *keys]), True) if cuts else (sliced, False)
+
+
+def _shuffled_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows partitioned by `keys`, in one shuffle for all their readers.
+
+    Spark reuses a shuffle only if no reader has pushed its own filters or choice of columns below it. This
+    filter is always true, but names every column and depends on the task, so nothing moves past it.
+    """
+    return rows.repartition(*keys).where((F.spark_partition_id() >= 0) | (F.hash(*rows.columns) == 0))
 
 
 def _cuts(places: DataFrame) -> list[dict]:
     """The places at which to cut, ascending. Only a key that fills more than one slice has any."""
-    size = places.count()
-    slices = _slices_for(size, places.sparkSession)
-    if slices < 2:
-        return []
-    drawn = places.sample(min(1.0, slices * _SAMPLES_PER_SLICE / size), seed=0)
-    texts = drawn.select(F.to_json(F.struct("*"), _SORTABLE_JSON)).collect()
+    spark = places.sparkSession
+    smallest = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    # One scan draws enough for the smallest slices. Its count then says how far to thin it before it is collected.
+    drawn = places.sample(min(1.0, _SAMPLES_PER_SLICE / smallest), seed=0)
+    with cached(drawn.select(F.to_json(F.struct("*"), _SORTABLE_JSON))) as candidates:
+        if (count := candidates.count()) < 2 * _SAMPLES_PER_SLICE:
+            return []
+        texts = candidates.sample(min(1.0, _most_slices(spark) * _SAMPLES_PER_SLICE / count), seed=1).collect()
     sample = sorted((json.loads(text) for (text,) in texts), key=_nulls_first)
     by_key = (list(of_key) for _, of_key in groupby(sample, key=itemgetter(_KEY_HASH)))
     return [cut for of_key in by_key for cut in of_key[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
 
 
-def _slices_for(size: int, spark: SparkSession) -> int:
-    """Enough slices to load the shuffle partitions evenly, as long as they do not get too small."""
-    smallest = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+def _most_slices(spark: SparkSession) -> int:
+    """Enough slices to load the shuffle partitions evenly."""
     adaptive_partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = int(adaptive_partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(size // smallest, _SLICES_PER_PARTITION * partitions, _MAX_SLICES)
+    return min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
 
 
 def _nulls_first(place: dict) -> list[tuple]:

@@ -7,6 +7,7 @@ import pytest
 from auditlens import schemas
 from auditlens.functions.clock import utc_day
 from auditlens.models.anomalies import user_day_anomaly_scores
+from auditlens.models.behaviour import user_days
 from auditlens.models.classifier import area_under_roc
 from auditlens.models.human_likeness import human_likeness_scores
 from auditlens.models.triage import triage_scores, verdict_labels
@@ -98,3 +99,8 @@ def test_every_row_gets_a_sound_score(spark, request, folder):
     assert [row[:3] for row in unusual] == user_days
     assert all(math.isfinite(row[3]) for row in unusual)
     assert [row[4] for row in sorted(unusual, key=lambda row: -row[3])] == list(range(1, len(unusual) + 1))
+
+
+def test_addresses_are_counted_exactly_however_many(spark):
+    rows = [event(user_id=str(count), user_ip=f"::{n:x}") for count in (500, 5000) for n in range(count)]
+    assert values_of(user_days(events(spark, [*rows, event(user_ip=None)])), "addresses") == [0, 500, 5000]

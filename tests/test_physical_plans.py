@@ -6,7 +6,8 @@ import pytest
 
 from auditlens.queries.catalog import QUERIES
 from auditlens.scaling.ordered import SLICE_ROWS_SETTING
-from tests.comparison import plan_of
+from auditlens.sources import tables
+from tests.comparison import plan_of, rows_read
 
 
 @pytest.mark.parametrize(
@@ -57,3 +58,22 @@ def test_windows_run_within_a_slice_or_over_the_summaries_of_slices(spark, confi
     within, across = windows
     assert within.startswith("_slice#")
     assert re.search(r"_slice#\d+L ASC NULLS FIRST$", across)
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("rapid_ip_switches", 2),
+        ("login_sessions", 2),
+        ("db_without_recent_login", 2),
+        ("multi_ip_windows", 3.7),
+        ("findings_register", 4),
+        ("overview_dashboard", 4.5),
+        ("audit_report_pack", 12),
+    ],
+)
+def test_jobs_read_the_events_a_few_times_only(spark, tmp_path, medium_dir, name, scans):
+    """Rows of intermediate tables and of the log count too."""
+    size = tables.audit_events(spark, medium_dir).count()
+    read = rows_read(spark, lambda: QUERIES[name](spark, medium_dir).write.save(format="noop", mode="append"), tmp_path)
+    assert round(read / size, 1) <= scans

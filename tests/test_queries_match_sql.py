@@ -63,8 +63,8 @@ def as_if_large(spark):
     return session
 
 
-def test_only_estimates_and_scripts_lack_a_statement():
-    assert set(QUERIES) - set(STATEMENTS) == {*queries_of(estimates), "auditor_sql_script"}
+def test_only_estimates_scripts_and_the_comparison_of_exact_json_lack_a_statement():
+    assert set(QUERIES) - set(STATEMENTS) == {*queries_of(estimates), "auditor_sql_script", "resent_record_conflicts"}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
