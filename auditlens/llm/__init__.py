@@ -3,10 +3,3 @@
 Spark partitions and shuffles the work; inside a task, NumPy handles a few megabytes at a time.
 Nothing else in the library imports this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks then carry their own code, so executors need only NumPy, PyArrow and xxhash.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
