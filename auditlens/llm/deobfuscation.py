@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.llm.arrays import ranges, stretches
+from auditlens.llm.tables import stored
 from auditlens.llm.words import in_portions, utf8
 
 # The letters that each sign commonly stands for.
@@ -71,7 +72,7 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     The table has a fixed size, 28**4 cells, and is smoothed by Witten-Bell interpolation.
     """
     partial_counts = docs.select(utf8()).mapInArrow(_count_grams, "gram long, count long")
-    totals = partial_counts.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
+    totals = stored(partial_counts.groupBy("gram").agg(F.sum("count").alias("count")).repartition(1)).toArrow()
     counts = np.bincount(totals["gram"].to_numpy(), totals["count"].to_numpy(), _CONTEXTS * _SYMBOLS)
     counts = counts.reshape((_SYMBOLS,) * _ORDER)
 

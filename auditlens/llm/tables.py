@@ -13,6 +13,7 @@ from auditlens.session import materialize, setting
 from auditlens.sources.tables import table_path
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_AT_ONCE = 256
 
 
@@ -22,8 +23,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute `rows` into a table in the shared folder, and free the shuffle files that this took at once."""
-    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    """Compute `rows` into a table in the shared folder, sparing the executors' disks and memory.
+
+    The shuffle files are freed at once. Texts go to Python in small batches, of which both sides hold several.
+    """
+    spark = rows.sparkSession
+    with setting(spark, _SHUFFLE_CLEANUP, "true"), setting(spark, _ARROW_BATCH_BYTES, "4m"):
         return materialize(rows)
 
 

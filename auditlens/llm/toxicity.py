@@ -8,6 +8,7 @@ Cues can only raise a score and count by their presence, so an insult is not dil
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from auditlens.llm.words import AT_PUNCTUATION, Words, in_portions, utf8
 
 DEFAULT_THRESHOLD = 0.7
 
+_EXAMPLES_PER_TASK = 5000
 _STEM_BYTES = (4, 5, 6, 7)
 _MIN_EVIDENCE = 6.0
 _RIDGE, _STEPS, _STEP_SIZE = 0.01, 600, 0.1
@@ -75,13 +77,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 40_000,
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    # The sample is bounded, so it gets a few tasks and not the many shuffle partitions that suit the corpus.
+    tasks = ceil(max_examples / _EXAMPLES_PER_TASK)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic")).coalesce(tasks)
     examples = stored(examples.select(_restored(costs, "text").alias("text"), "toxic"))
 
-    cues = _choose_cues(examples, max_cues)
-    table = examples.mapInArrow(partial(_describe, cues), "toxic boolean, words long, cues array<int>").toArrow()
-    return ToxicityModel(costs, cues, *_fit_regression(table, len(cues)))
+    cues = _choose_cues(examples, max_cues, tasks)
+    described = stored(examples.mapInArrow(partial(_describe, cues), "toxic boolean, words long, cues array<int>"))
+    return ToxicityModel(costs, cues, *_fit_regression(described.toArrow(), len(cues)))
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
@@ -127,14 +131,15 @@ class _CueFinder:
         return np.divmod(pairs[run_heads(pairs)], 1 << 32)
 
 
-def _choose_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
+def _choose_cues(examples: DataFrame, max_cues: int, tasks: int) -> np.ndarray:
     """The cues that are most surely more common in toxic examples, ascending.
 
     The evidence is the log-likelihood ratio against a cue being spread over the examples like all cues are,
     which allows for toxic texts being longer or shorter than others.
     """
     counts = examples.mapInArrow(_count_cues, "cue long, toxic long, total long")
-    counts = stored(counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total")))
+    counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+    counts = stored(counts.coalesce(tasks))
     (usual,) = counts.agg(F.try_divide(F.sum("toxic"), F.sum("total"))).first()
     if not usual or usual == 1:
         return np.empty(0, np.uint64)
