@@ -1,7 +1,7 @@
 """Removing every passage that an earlier document already has, with a suffix array split over the cluster.
 
-A *window* is the first `min_bytes` bytes of a suffix, and its *anchor* is the substring of half that
-length with the smallest hash. Equal windows have equal anchors, so the suffix array falls into
+A *window* is the first `min_bytes` bytes of a suffix, and its *anchor* is the substring of two fifths of
+that length with the smallest hash. Equal windows have equal anchors, so the suffix array falls into
 independent buckets, one for each anchor. Consecutive windows with the same anchor form a *segment*,
 and travel as one piece of text.
 
@@ -79,7 +79,7 @@ def _segments(block: pa.Table, min_bytes: int) -> tuple[HashedText, np.ndarray]:
     """A block's texts as one, and their segments, each with the hash of its anchor as `key`."""
     doc_ids, texts, offsets = _in_order(block)
     text = HashedText(b"".join(texts))
-    anchor_bytes = ceil(min_bytes / 2)
+    anchor_bytes = _anchor_bytes(min_bytes)
     choices = min_bytes - anchor_bytes + 1
     anchors = np.empty(max(text.size - min_bytes + 1, 0), np.int32)
     for start in range(0, len(anchors), _WINDOWS_AT_ONCE):
@@ -100,6 +100,11 @@ def _segments(block: pa.Table, min_bytes: int) -> tuple[HashedText, np.ndarray]:
     return text, _records(_SEGMENT, keys, owners, starts, windows, anchors[starts] - starts)
 
 
+def _anchor_bytes(min_bytes: int) -> int:
+    """Shorter anchors make fewer and longer segments, but recur more often by chance."""
+    return ceil(0.4 * min_bytes)
+
+
 def _anchor_hashes(min_bytes: int, block: pa.Table) -> np.ndarray:
     return _segments(block, min_bytes)[1]["key"]
 
@@ -123,6 +128,8 @@ def _send_segments(min_bytes: int, max_bucket: int, shards: int, block: pa.Table
     destinations = ((segments["key"] >> 32) * shards >> 32).view(np.int64)
     leaving = np.flatnonzero(is_first)[np.argsort(destinations[is_first], kind="stable")]
     firsts, counts = runs(run_heads(destinations[leaving]))
+    # Keys do not compress, and a shard can hash the anchors again.
+    segments["key"] = 0
     contents = [_pack(text, segments[leaving[at : at + count]], min_bytes) for at, count in zip(firsts, counts)]
     parcels = {
         "shard": destinations[leaving[firsts]],
@@ -139,6 +146,7 @@ def _find_repeats(min_bytes: int, parcels: pa.Table) -> pa.Table:
     """Sort one shard of the suffix array, and tell each block which of its windows are repeats."""
     text, segments = _unpack(parcels)
     places = offsets_of(segments["windows"] + min_bytes - 1)[:-1]
+    segments["key"] = text.hashes(places + segments["anchor"], _anchor_bytes(min_bytes))
     is_copy = _smallest_among_equals(text, places, segments, min_bytes, segments["doc_id"]) < segments["doc_id"]
 
     distinct = np.flatnonzero(~is_copy)
@@ -220,4 +228,4 @@ def _unpack(parcels: pa.Table) -> tuple[HashedText, np.ndarray]:
         parcel = pa.decompress(contents, size, "zstd", asbytes=True)
         records.append(np.frombuffer(parcel, np.uint8, count * _SEGMENT.itemsize).reshape(-1, count).T.tobytes())
         texts.append(parcel[count * _SEGMENT.itemsize :])
-    return HashedText(b"".join(texts)), np.frombuffer(b"".join(records), _SEGMENT)
+    return HashedText(b"".join(texts)), np.frombuffer(bytearray().join(records), _SEGMENT)
