@@ -15,7 +15,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from auditlens.llm.arrays import contains, from_cells, to_cells
@@ -25,6 +25,7 @@ from auditlens.scaling.graph import connected_components
 from auditlens.scaling.joins import lookup
 
 _SAMPLE_ROWS_PER_LIST = 16
+_SAMPLE_MARGIN = 100
 _ROWS_AT_ONCE = 1024
 _ROUNDING_MARGIN = 1e-4
 _LINKS = "node long, links long, neighbour long"
@@ -56,7 +57,7 @@ def embedding_groups(
     found = [embeddings.sparkSession.createDataFrame([], _LINKS).limit(0)]
     for length, count in nodes.groupBy("length").count().where(F.col("count") > 1).collect():
         alike = nodes.where(F.col("length") == length)
-        sample = _unit(alike.orderBy("key").limit(max(sample_values // length, 2)).select("vector").toArrow()["vector"])
+        sample = _sample(alike, count, max(sample_values // length, 2))
         lists = max(min(isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST), 1)
         found.append(_search(alike, ProductQuantizer.fit(sample, lists, min_cosine, recall), min_cosine, part_size))
     links = stored(reduce(DataFrame.union, found))
@@ -105,6 +106,12 @@ def _keyed(embeddings: DataFrame) -> DataFrame:
     return embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector"), key.alias("key"))
 
 
+def _sample(nodes: DataFrame, count: int, size: int) -> np.ndarray:
+    """At most `size` of the `count` nodes' vectors, chosen by their keys. Tasks send only a few more than that."""
+    drawn = nodes.where(F.pmod("key.low", F.lit(count)) < size + _SAMPLE_MARGIN)
+    return _unit(drawn.orderBy("key").limit(size).select("vector").toArrow()["vector"])
+
+
 def _search(nodes: DataFrame, quantizer: ProductQuantizer, min_cosine: float, part_size: int) -> DataFrame:
     """For each node that has links within a cell: how many, and one `neighbour` that it is connected to there."""
     nodes = nodes.select("node", "copies", "vector")
@@ -122,7 +129,7 @@ def _search(nodes: DataFrame, quantizer: ProductQuantizer, min_cosine: float, pa
     return cells.applyInArrow(lambda members, queries: _search_cell(quantizer, min_cosine, members, queries), _LINKS)
 
 
-def _cells(members: DataFrame, queries: DataFrame, group: str, identity: str):
+def _cells(members: DataFrame, queries: DataFrame, group: str, identity: str) -> PandasCogroupedOps:
     """Each part of a group's members together with each part of its queries."""
     members = members.withColumn("member_part", own_part("member_parts", identity))
     members = members.withColumn("query_part", F.explode(every_part("query_parts")))

@@ -1,7 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Shingles are counted over the corpus, and every set is ordered from rare to common. A document with
-   too many shingles of its own can link with nothing and is done. Equal sets become one.
+   too many shingles of its own can link with nothing and is done. Equal sets become one, and so do linked
+   sets of one size that differ only in shingles of their own, like a page served with many timestamps.
 2. Sets that are similar to a common *leader* form a *family*, and keep only their differences from it.
 3. The prefixes of all sets make the index lists, which are probed with block skipping. That names every
    pair of families between which there can be a link.
@@ -17,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -85,8 +86,8 @@ class JaccardJoin:
     def groups_with_link_counts(self) -> DataFrame:
         """`groups`, and `n_links`: with how many other rows each row links directly.
 
-        Links are counted tile by tile and never listed. Exact copies cost nothing, but a group of m
-        different near copies takes (m / tile_sets)² small steps, spread over the cluster.
+        Links are counted tile by tile and never listed. Copies of one set cost nothing, but a group
+        of m different sets takes (m / tile_sets)² small steps, spread over the cluster.
         """
         links = stored(self._links(self._all_candidates(), self._members))
         counts = links.select(F.inline("counts")).groupBy("set_key").agg(F.sum("links").alias("links"))
@@ -95,7 +96,10 @@ class JaccardJoin:
         return self._per_document(sets, component_id=F.col("doc_id"), n_links=F.lit(0))
 
     def representatives(self) -> DataFrame:
-        """Per row: `doc_id`, `n_shingles` and `representative_id`, the smallest id with the same shingles."""
+        """Per row: `doc_id`, `n_shingles` and `representative_id`.
+
+        Rows with one representative all link with each other, and are equally similar to any other row.
+        """
         sets = self._members.withColumnRenamed("first_id", "representative_id")
         return self._per_document(sets, representative_id=F.col("doc_id"))
 
@@ -181,7 +185,7 @@ class JaccardJoin:
         sets = sets.withColumn("root", F.coalesce("root", "leader"))
         return lookup(sets, sets.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
 
-    def _per_document(self, sets: DataFrame, **when_alone) -> DataFrame:
+    def _per_document(self, sets: DataFrame, **when_alone: Column) -> DataFrame:
         """Every row with the named columns of its set, or with the given values if it can have no link."""
         documents = self._documents.select("doc_id", F.col("size").alias("n_shingles"), "set_key")
         alone = documents.where(F.col("set_key").isNull()).withColumns(when_alone)
@@ -231,7 +235,9 @@ def _order_sets(width: int, threshold: Threshold, block: pa.Table, replies: pa.T
     described = set()
     for row in np.flatnonzero(hopeful):
         own = slice(offsets[row], offsets[row + 1])
-        rows[row]["set_key"] = set_key = xxhash.xxh3_128_digest(shingles[own])
+        links_with_its_like = shared_counts[row] >= threshold.overlap_needed(sizes[row], sizes[row])
+        telling = shingles[own][levels[own] > 0] if links_with_its_like else shingles[own]
+        rows[row]["set_key"] = set_key = xxhash.xxh3_128_digest(telling.tobytes() + sizes[row].tobytes())
         if set_key not in described:
             described.add(set_key)
             tokens = levels[own].astype(np.int64) << _HASH_BITS | (shingles[own] >> 64 - _HASH_BITS).view(np.int64)

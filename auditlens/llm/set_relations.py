@@ -10,6 +10,8 @@ import numpy as np
 
 from auditlens.llm.arrays import contains, owners_of, portions, ranges, run_heads
 
+type Sizes = int | np.ndarray
+
 _PAIRS_AT_ONCE = 1 << 19
 _TOKENS_AT_ONCE = 1 << 13
 
@@ -22,13 +24,13 @@ class Threshold:
             raise ValueError("The similarity must be above 0 and at most 1.")
         self._above, self._below = Fraction(similarity).limit_denominator(10**6).as_integer_ratio()
 
-    def overlap_needed(self, size, other_size):
+    def overlap_needed(self, size: Sizes, other_size: Sizes) -> Sizes:
         return -(-self._above * (size + other_size) // (self._above + self._below))
 
-    def smallest_partner(self, size):
+    def smallest_partner(self, size: Sizes) -> Sizes:
         return -(-self._above * size // self._below)
 
-    def largest_partner(self, size, most_overlap):
+    def largest_partner(self, size: Sizes, most_overlap: Sizes) -> Sizes:
         return most_overlap * (self._above + self._below) // self._above - size
 
 

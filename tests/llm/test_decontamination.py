@@ -48,7 +48,8 @@ def test_ten_shared_words_hit_whatever_their_case_and_punctuation_and_nine_do_no
         (2, "one two three four five six seven eight nine"),
         (3, "ten eleven short"),
     ]
-    assert sorted(actual_rows(spark, rows, items)) == [(1, 14, ((1, 11), (12, 14)), (7, 8)), (2, 9, (), ()), (3, 3, (), ())]
+    expected = [(1, 14, ((1, 11), (12, 14)), (7, 8)), (2, 9, (), ()), (3, 3, (), ())]
+    assert sorted(actual_rows(spark, rows, items)) == expected
 
 
 def test_every_shared_window_is_found(spark):

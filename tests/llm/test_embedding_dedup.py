@@ -21,7 +21,8 @@ def at_cosines(rng, vectors, cosines):
 
 
 def table(spark, rows):
-    return spark.createDataFrame([(*row, "x", "y") for row in rows], "vec_id long, embedding array<double>, key string, node string")
+    schema = "vec_id long, embedding array<double>, key string, node string"
+    return spark.createDataFrame([(*row, "x", "y") for row in rows], schema)
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,8 @@ def test_with_every_list_probed_and_split_the_result_is_exact(spark, vectors):
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2 + [[1.0, 1.0, 0.0]]
     rows = [*enumerate(odd), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.0])]
-    expected = [(row, 0, row, True) for row in [*range(len(odd)), None]] + [(20, 2, 20, True)] + [(21, 2, 20, False)] * 2
+    expected = [(row, 0, row, True) for row in [*range(len(odd)), None]]
+    expected += [(20, 2, 20, True)] + [(21, 2, 20, False)] * 2
     assert Counter(map(tuple, embedding_groups(table(spark, rows)).collect())) == Counter(expected)
 
 

@@ -16,13 +16,14 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, numbered, prose,
 
 def shingles(text, width):
     words = (text or "").encode().lower().split()
-    return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+    return {b" ".join(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
 
 def all_links(rows, similarity, width):
     sets = [shingles(text, width) for _, text in rows]
     eligible = [row for row, (doc_id, _) in enumerate(rows) if doc_id is not None and sets[row]]
-    scores = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(eligible, 2)}
+    overlaps = {(a, b): common for a, b in combinations(eligible, 2) if (common := len(sets[a] & sets[b]))}
+    scores = {(a, b): Fraction(common, len(sets[a]) + len(sets[b]) - common) for (a, b), common in overlaps.items()}
     return sets, {pair: score for pair, score in scores.items() if score >= Fraction(str(similarity))}
 
 
@@ -60,7 +61,7 @@ def test_groups_counts_and_pairs_match_a_comparison_of_all_pairs(spark, configur
     between_sets = {
         (*sorted(representative[rows[row][0]] for row in pair), float(score))
         for pair, score in all_links(rows, similarity, width)[1].items()
-        if score < 1
+        if representative[rows[pair[0]][0]] != representative[rows[pair[1]][0]]
     }
     assert sorted(map(tuple, join.pairs().collect())) == sorted(between_sets)
 
@@ -73,6 +74,13 @@ def test_a_similarity_of_exactly_the_threshold_links_and_very_long_texts_count_i
     assert [row.component_id for row in groups.orderBy("doc_id").collect()] == [0, 0, 2, 3, 4, 4, 6]
 
 
+def test_thousands_of_pages_that_differ_in_a_serial_number_count_as_one_set(spark):
+    page = prose(random.Random(3), 60)
+    join = JaccardJoin(documents(spark, [(number, f"{page} {number}") for number in range(3000)]))
+    assert join.representatives().select("representative_id").distinct().count() == 1
+    assert join.groups_with_link_counts().drop("doc_id").distinct().collect() == [(57, 0, 2999)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert JaccardJoin(documents(spark, [])).groups_with_link_counts().collect() == []
 

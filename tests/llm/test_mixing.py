@@ -14,7 +14,8 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents
 
 def mixer_of(spark, rows, partitions=3, **options):
     docs = spark.createDataFrame(rows, "doc_id long, sources array<string>, size long").repartition(partitions)
-    return Mixer(docs.withColumns(dict.fromkeys(["row", "pattern", "draws"], F.lit(1))), docs.sources, docs["size"], **options)
+    docs = docs.withColumns(dict.fromkeys(["row", "pattern", "draws"], F.lit(1)))
+    return Mixer(docs, docs.sources, docs["size"], **options)
 
 
 def test_the_excess_of_capped_sources_is_shared_by_weight():
@@ -50,7 +51,8 @@ def test_the_flow_is_as_large_and_as_cheap_as_any(seed):
 
 
 def test_shared_documents_go_to_the_source_that_has_no_others():
-    assert route_tokens({("a", "b"): 80, ("a",): 80}, {"a": 80, "b": 80}, 3) == {"a": {("a",): 80}, "b": {("a", "b"): 80}}
+    flow = route_tokens({("a", "b"): 80, ("a",): 80}, {"a": 80, "b": 80}, 3)
+    assert flow == {"a": {("a",): 80}, "b": {("a", "b"): 80}}
 
 
 def test_overlapping_sources_reach_their_targets_and_reruns_agree(spark):

@@ -42,7 +42,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     words = Counter()
     for row in corpus_pipeline.mix_sources(spark, ordinary, folder).collect():
         words[row.source] += len(row.text.split())
-    assert [words[source] / words.total() for source in ("a", "b", None)] == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.03)
+    shares = [words[source] / words.total() for source in ("a", "b", None)]
+    assert shares == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.03)
 
 
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):

@@ -55,7 +55,8 @@ def test_a_deep_and_wide_reply_tree_survives_the_round_trip_through_quotes(spark
     chats = format_chats(threaded(spark, rows), max_messages=128).orderBy("part").collect()
     assert [len(chat.turns) for chat in chats] == [128, 128, 44]
     assert [parent for chat in chats for parent in chat.parent_turns] == [parents[turn] for turn in walk(0)]
-    assert "".join(chat.chat for chat in chats) == "".join(f"<|im_start|>user\n{bodies[t]}<|im_end|>\n" for t in walk(0))
+    expected = "".join(f"<|im_start|>user\n{bodies[turn]}<|im_end|>\n" for turn in walk(0))
+    assert "".join(chat.chat for chat in chats) == expected
 
 
 def test_odd_rows_have_their_stated_results(spark):

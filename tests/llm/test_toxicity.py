@@ -44,7 +44,8 @@ def corpus():
 
 @pytest.fixture(scope="module")
 def model(spark, corpus):
-    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in corpus] + [(None, 1), (1, None), (0, 1), (9001, 0), (-1, 1)]
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in corpus]
+    labels += [(None, 1), (1, None), (0, 1), (9001, 0), (-1, 1)]
     docs = documents(spark, corpus + ODD_DOCUMENTS, "toxic", "score")
     return fit_toxicity(docs, labels_of(spark, labels).where(~is_held_out()))
 

@@ -1,4 +1,4 @@
-"""Archives through files and back, and their derivatives. The pages, also the damaged ones, are made up for the test."""
+"""Archives through files and back, and their derivatives. The pages, sound and damaged, are made up."""
 
 import gzip
 import hashlib
@@ -96,7 +96,8 @@ def test_records_come_back_from_files_byte_for_byte(spark, tmp_path, compression
     blocks = [b"", b"\r\n\r\n", inner, inner + b"\r\n\r\n" + inner + b"\r\n\r\n", b"\r\n"]
     records = [inner, *(build_record([("WARC-Type", "resource")], block) for block in blocks)]
     write_warc(table(spark, [*records, None, *records[::-1]]).coalesce(2), str(tmp_path / "out"), compression)
-    assert Counter(bytes(row.record) for row in read_warc(spark, str(tmp_path / "out")).collect()) == Counter(records * 2)
+    read = read_warc(spark, str(tmp_path / "out"))
+    assert Counter(bytes(row.record) for row in read.collect()) == Counter(records * 2)
 
 
 def test_split_plain_files_and_files_gzipped_record_by_record_are_read_whole(spark, configure, tmp_path):
