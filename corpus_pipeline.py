@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before kept, and the
 may read `labels` and `benchmark`. Extra columns pass through every stage, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from auditlens.llm.decontamination import remove_contaminated
 from auditlens.llm.jaccard_join import remove_near_duplicates
 from auditlens.llm.line_dedup import remove_repeated_lines
 from auditlens.llm.mixing import Mixer, repeat_drawn, rotating_weights, word_count
-from auditlens.llm.tables import read_table, stored
+from auditlens.llm.tables import read_table
 from auditlens.llm.toxicity import fit_toxicity, is_held_out
+from auditlens.session import build_session, new_workspace, releasing
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +59,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_workspace(spark, name)
+        with releasing(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
