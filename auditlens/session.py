@@ -31,6 +31,8 @@ _SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Cached records are mostly unique text, which the cache spends long on and cannot shrink.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Both the JVM and Python hold several batches at once, and the default of 64 MB makes nothing faster.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A repeated JSON key then means its last value in `parse_json`, as it does in `from_json`.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

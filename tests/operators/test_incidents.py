@@ -18,7 +18,8 @@ def table(spark):
     rows = planted("old", ["09 23:59", "09 23:59", "10 00:00", "12 10:00"], user_id="bo_old")
     rows += planted("slow", ["09 11:00", "10 11:59", "11 11:30", "11 12:00"], details={"rows_exported": 5})
     rows += planted("woke", ["02 10:00", *["10 10:00"] * 5, "11 10:00"], user_id="sleeper")
-    rows += planted("weekend", ["14 10:00", "15 10:00"], user_id="cy_ex") + planted("svc", ["14 10:00"], user_id="SYSTEM")
+    rows += planted("weekend", ["14 10:00", "15 10:00"], user_id="cy_ex")
+    rows += planted("svc", ["14 10:00"], user_id="SYSTEM")
     rows += planted("guess", ["12 10:00"] * 3, user_ip=None, **FAILED_LOGIN)
     rows += planted("more", ["12 10:00"] * 2, user_ip=None, user_id="dee", **FAILED_LOGIN)
     rows += planted("login", ["12 09:00"], user_id="eve", **GOOD_LOGIN)

@@ -42,7 +42,8 @@ def test_the_overview_counts_names_exactly_rounds_the_span_down_and_takes_no_err
 
 def test_failure_rates_round_half_up(spark):
     rows = [event(result="FAILURE"), *[event()] * 31, event(source_system="x", result="ERROR")]
-    assert rows_of(overview.failure_rate_by_system(events(spark, rows))) == [("portal-web", 32, 1, 3.13), ("x", 1, 0, 0)]
+    result = overview.failure_rate_by_system(events(spark, rows))
+    assert rows_of(result) == [("portal-web", 32, 1, 3.13), ("x", 1, 0, 0)]
 
 
 def test_source_times_are_normalised_across_clock_changes(spark):
@@ -84,7 +85,8 @@ def test_off_hours_end_at_six_and_begin_at_nineteen(spark):
     times = {"05:59:59": "VIEW", "06:00:00": "POST", "18:59:59": "PUT", "19:00:00": "GET", "23:00:00": "VIEW"}
     rows = [event(f"2026-03-12 {time}", action=action) for time, action in times.items()]
     rows += [event("2026-03-12 02:00", user_id=name) for name in ("bo", "Zoe")]
-    assert rows_of(schedule.off_hours_users(events(spark, rows), n=2)) == [("Zoe", 1, ["VIEW"]), ("anna", 3, ["GET", "VIEW"])]
+    result = schedule.off_hours_users(events(spark, rows), n=2)
+    assert rows_of(result) == [("Zoe", 1, ["VIEW"]), ("anna", 3, ["GET", "VIEW"])]
 
 
 def test_heatmaps_count_monday_as_one_and_leave_out_empty_cells(spark):
@@ -153,7 +155,7 @@ def test_services_are_known_by_their_exact_prefix(spark):
 
 
 def test_an_error_of_a_former_employee_is_neither_success_nor_failure(spark):
-    rows = [event(second, user_id="a_old", result=result) for second, result in enumerate(["SUCCESS", "FAILURE", "ERROR"])]
+    rows = [event(time, user_id="a_old", result=result) for time, result in enumerate(["SUCCESS", "FAILURE", "ERROR"])]
     rows += [event(user_id=name) for name in ("b_ex", "alex", "a_old2", "c_OLD")]
     result = accounts.former_employee_summary(events(spark, rows))
     assert rows_of(result) == [("a_old", 3, 1, 1, at(0), at(2)), ("b_ex", 1, 1, 0, at(0), at(0))]
@@ -185,7 +187,7 @@ def test_flags_mark_failures_off_hours_and_addresses_that_recur(spark):
 
 def test_citations_count_once_and_must_match_exactly(spark):
     cited = [None, [], [None], ["E001", "E000", "E001"], ["e000", "E001", "E9", None]]
-    notes = frame(spark, [{"note_id": number, "event_ids": ids} for number, ids in enumerate(cited)], schemas.CASE_NOTES)
+    notes = frame(spark, [{"note_id": no, "event_ids": ids} for no, ids in enumerate(cited)], schemas.CASE_NOTES)
     assert rows_of(findings.verify_cited_events(notes, events(spark, [event(0), event(1)]))) == [
         *[(number, 0, 0, [], None, None, "no_evidence") for number in range(3)],
         (3, 2, 2, [], at(0), at(1), "verified"),
@@ -195,7 +197,8 @@ def test_citations_count_once_and_must_match_exactly(spark):
 
 def test_panels_cut_at_the_full_hour_and_break_ties_by_name(spark):
     table = events(spark, [event(0, user_id="z"), event(3599.9, user_id="z"), event(3600), event(10_800, user_id="bo")])
-    assert rows_of(panels.panel_hourly_volume(table), "hour_start", "events") == [(at(0), 2), (at(3600), 1), (at(10_800), 1)]
+    hourly = panels.panel_hourly_volume(table)
+    assert rows_of(hourly, "hour_start", "events") == [(at(0), 2), (at(3600), 1), (at(10_800), 1)]
     assert rows_of(panels.panel_top_users(table, n=2)) == [("anna", 1), ("z", 2)]
 
 
