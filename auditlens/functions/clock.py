@@ -95,15 +95,17 @@ def epoch_nanos(time: Column | str, extra_nanos: Column | int = 0) -> Column:
     clock neither fails a load nor loses its entry. `excess_nanos` keeps what that leaves out.
     """
     fitting = F.try_add(F.try_multiply(F.unix_micros(time), F.lit(1000)), F.lit(extra_nanos))
-    nearest = F.greatest(F.least(_wide_nanos(time, extra_nanos), F.lit(_LARGEST_LONG)), F.lit(_SMALLEST_LONG))
-    return F.coalesce(fitting, F.when(F.isnotnull(time), nearest.cast("long")))
+    return F.coalesce(fitting, F.when(F.isnotnull(time), _nearest_long(_wide_nanos(time, extra_nanos))))
 
 
 def excess_nanos(time: Column | str, extra_nanos: Column | int = 0) -> Column:
     """The true nanoseconds since 1970 less `epoch_nanos`: 0 for every time that fits 64 bits."""
-    fits_easily = F.abs(F.unix_micros(time)) < _LARGEST_LONG // 1000
-    excess = _wide_nanos(time, extra_nanos) - epoch_nanos(time, extra_nanos)
-    return F.when(fits_easily, F.lit(0).cast(WIDE_NANOS)).otherwise(excess.cast(WIDE_NANOS))
+    wide, is_far = _wide_nanos(time, extra_nanos), F.abs(F.unix_micros(time)) >= _LARGEST_LONG // 1000
+    return F.when(is_far, wide - _nearest_long(wide)).otherwise(0).cast(WIDE_NANOS)
+
+
+def _nearest_long(wide: Column) -> Column:
+    return F.greatest(F.least(wide, F.lit(_LARGEST_LONG)), F.lit(_SMALLEST_LONG)).cast("long")
 
 
 def _wide_nanos(time: Column | str, extra_nanos: Column | int) -> Column:

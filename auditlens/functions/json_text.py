@@ -42,26 +42,25 @@ def with_json_object(rows: DataFrame, source: str, fields: Sequence[str], name:
     key means its last value. Numbers, also nested ones, keep their spelling.
     """
     options = _STRICT | {"columnNameOfCorruptRecord": "_damage"}
-    parsed = F.from_json(name, text_fields([*fields, "_seal", "_damage"]), options)
+    schema = text_fields([*fields, "_seal", "_damage"])
+    parsed = F.from_json(name, schema, options)
     value = F.col(name)
     intact = value["_damage"].isNull() & (value["_seal"] == _seal(source))
-    members = [_unwrap_numbers(value[field], value["_seal"]).alias(field) for field in fields]
-    sealed = rows.withColumn(name, _sealed(source)).withColumn(name, _wrap_numbers(value, _seal(source)))
-    return with_computed(sealed, name, parsed).withColumn(name, F.when(intact, F.struct(*members)))
+    marks = F.format_string('"?<%1$s | %1$s>"?', value["_seal"])
+    members = [_without(marks, value[field], value["_seal"]).alias(field) for field in fields]
+    sealed, is_fragile = rows.withColumn(name, _sealed(source)), F.col(source).rlike(_MAY_HOLD_FRAGILE_NUMBER)
+    wrapped = sealed.withColumn(name, F.when(is_fragile, _wrap_numbers(value, _seal(source))).otherwise(value))
+    return with_computed(wrapped, name, parsed).withColumn(name, F.when(intact, F.struct(*members)))
+
+
+def _without(marks: Column, member: Column, seal: Column) -> Column:
+    return F.when(member.contains(seal), F.regexp_replace(member, marks, "")).otherwise(member)
 
 
 def _wrap_numbers(text: Column, seal: Column) -> Column:
     """Turn the numbers that `from_json` would rewrite through a double into strings marked with the seal."""
     as_string = F.concat(F.lit('$1"<'), seal, F.lit(" $2 "), seal, F.lit('>"'))
-    wrapped = F.regexp_replace(text, F.lit(_NEXT_FRAGILE_NUMBER), as_string)
-    return F.when(text.rlike(_MAY_HOLD_FRAGILE_NUMBER), wrapped).otherwise(text)
-
-
-def _unwrap_numbers(member: Column, seal: Column) -> Column:
-    plain = member
-    for before, after in (('"<', " "), ("<", " "), (" ", '>"'), (" ", ">")):
-        plain = F.replace(plain, F.concat(F.lit(before), seal, F.lit(after)))
-    return F.when(member.contains(seal), plain).otherwise(member)
+    return F.regexp_replace(text, F.lit(_NEXT_FRAGILE_NUMBER), as_string)
 
 
 def _sealed(source: str) -> Column:

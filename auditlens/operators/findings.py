@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from auditlens.operators.timestamps import auth_clock_conflicts
 from auditlens.scaling.joins import lookup
 from auditlens.scaling.ordered import with_position
 from auditlens.scaling.sharing import names_met, subsets
-from auditlens.session import materialize
+from auditlens.session import concurrently, materialize
 
 SEVERITIES = ("low", "medium", "high", "critical")
 
@@ -93,15 +93,21 @@ def findings(events: DataFrame, accounts: DataFrame, ip_ranges: DataFrame, watch
 def incident_matches(events: DataFrame, accounts: DataFrame, ip_ranges: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One row, with its `subject`, for each of the `INCIDENT_RULES` and each event that it matches."""
     dated = events.withColumn("day", utc_day())
-    exports = materialize(dated.where(predicates.is_export()).select(*_EVIDENCE, "day", "hour_utc", "details"))
+    exporting = dated.where(predicates.is_export()).select(*_EVIDENCE, "day", "hour_utc", "details")
+    jobs = {
+        "standard": partial(_detect, events, accounts, ip_ranges, watchlist),
+        "conflicts": partial(auth_clock_conflicts, events),
+        "exports": partial(materialize, exporting),
+    }
+    standard, conflicts, exports = concurrently(events.sparkSession, jobs).values()
     habits = recurring_exports(exports).withColumn("day", F.explode(F.sequence("first_day", "last_day")))
     patterns = {
         "recurring_exports": lookup(exports, habits, ["user_id", "hour_utc", "day"], "left_semi"),
-        "auth_clock_conflicts": auth_clock_conflicts(events),
+        "auth_clock_conflicts": conflicts,
         "dormant_reactivations": lookup(dated, dormant_reactivations(events), ["user_id", "day"], "left_semi"),
         "weekend_users": events.where(predicates.is_weekend() & predicates.is_person()),
     }
-    return _matches(_detect(events, accounts, ip_ranges, watchlist) | patterns, INCIDENT_RULES)
+    return _matches(standard | patterns, INCIDENT_RULES)
 
 
 def collect_findings(
@@ -139,10 +145,14 @@ def _detect(events: DataFrame, accounts: DataFrame, ip_ranges: DataFrame, watchl
         "changes": predicates.is_admin_resource() | predicates.is_database_write(),
     }
     found = subsets(events, simple | inputs)
-    travel = geo_impossible_travel(found["logins"], ip_ranges)
+    sliced = {
+        "bursts": partial(failed_login_bursts, found["failed_logins"]),
+        "travel": partial(geo_impossible_travel, found["logins"], ip_ranges),
+    }
+    bursts, travel = concurrently(events.sparkSession, sliced).values()
     return {name: found[name] for name in simple} | {
         "deletes_without_login": deletes_without_login(found["logins"].union(found["changes"])),
-        "failed_login_bursts": failed_login_bursts(found["failed_logins"]),
+        "failed_login_bursts": bursts,
         "geo_impossible_travel": travel.withColumnRenamed("t2", "timestamp_utc"),
         "watchlist_hits": watchlist_hits(events, watchlist),
         "privileged_without_ticket": privileged_without_ticket(found["changes"], accounts),

@@ -1,19 +1,14 @@
 """Writing several results side by side, each as a `ResultTable` in its own folder."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlens.session import concurrently
 from auditlens.sources.folders import ResultTable
 
-# Running a few jobs at once keeps the executors busy while one of them is in a small last stage.
-_CONCURRENT_JOBS = 6
-
 
 def publish(spark: SparkSession, results: Mapping[str, Callable[[], DataFrame]], output: str) -> dict[str, DataFrame]:
     """Compute each result, let it replace the table `output/<name>`, and return them all as written.
@@ -24,11 +19,7 @@ def publish(spark: SparkSession, results: Mapping[str, Callable[[], DataFrame]],
     def prepare(name: str) -> Callable[[], DataFrame]:
         return ResultTable(spark, f"{output}/{name}").prepare(results[name]())
 
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        writes = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(prepare), name) for name in results
-        }
-    prepared = {name: write.result() for name, write in writes.items()}
+    prepared = concurrently(spark, {name: partial(prepare, name) for name in results})
     return {name: reveal() for name, reveal in prepared.items()}
 
 

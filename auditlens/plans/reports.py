@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from auditlens.operators.findings import findings, incident_matches
 from auditlens.operators.incidents import incidents
 from auditlens.plans.publishing import publish, row_counts
 from auditlens.scaling.sharing import subsets, tallies
-from auditlens.session import materialize, releasing
+from auditlens.session import concurrently, materialize, releasing
 from auditlens.sources.folders import ResultTable
 
 
@@ -123,14 +124,14 @@ def write_report_pack(
 
 
 def _shared_inputs(events: DataFrame, watchlist: DataFrame | None, needed: set[str]) -> dict[str, DataFrame]:
-    inputs = {"events": events}
+    jobs = {}
     if keys := {name: keys for name, keys in _TALLIES.items() if name in needed}:
-        inputs |= tallies(events, keys)
+        jobs["tallies"] = partial(tallies, events, keys)
     if conditions := {name: condition() for name, condition in _SUBSETS.items() if name in needed}:
-        inputs |= subsets(events, conditions)
+        jobs["subsets"] = partial(subsets, events, conditions)
     if "watched" in needed:
-        inputs["watched"] = materialize(network.on_watchlist(events, watchlist))
-    return inputs
+        jobs["watched"] = lambda: {"watched": materialize(network.on_watchlist(events, watchlist))}
+    return reduce(or_, concurrently(events.sparkSession, jobs).values(), {"events": events})
 
 
 def write_findings_register(

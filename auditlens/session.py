@@ -2,16 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CONCURRENT_JOBS = 6
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
 # The library runs in any session. These settings make its jobs faster and their output easier to read.
@@ -31,6 +34,8 @@ _SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Cached records are mostly unique text, which the cache spends long on and cannot shrink.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # By default Spark starts a job just to list the folders of more than 32 days.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Both the JVM and Python hold several batches at once, and the default of 64 MB makes nothing faster.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A repeated JSON key then means its last value in `parse_json`, as it does in `from_json`.
@@ -99,6 +104,15 @@ def releasing(spark: SparkSession) -> Iterator[None]:
             files.remove(spark, path)
 
 
+def concurrently[T](spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Run a few jobs at once, which keeps the executors busy while one of them is in a small last stage."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+        }
+    return {name: job.result() for name, job in running.items()}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors within a `with` block. Spark recomputes any part that is lost."""
