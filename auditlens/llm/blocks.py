@@ -22,7 +22,7 @@ DEFAULT_BLOCK_BYTES = 4 * 1024 * 1024
 
 _BYTES_PER_ROW = 64
 
-type Judge = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Judge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Blocks:

@@ -10,7 +10,7 @@ import numpy as np
 
 from auditlens.llm.arrays import contains, owners_of, portions, ranges, run_heads
 
-type Sizes = int | np.ndarray
+Sizes = int | np.ndarray
 
 _PAIRS_AT_ONCE = 1 << 19
 _TOKENS_AT_ONCE = 1 << 13

@@ -4,8 +4,8 @@ from collections import defaultdict, deque
 from collections.abc import Mapping
 from fractions import Fraction
 
-type Source = str | None
-type Pattern = tuple[Source, ...]
+Source = str | None
+Pattern = tuple[Source, ...]
 
 _COST_STEPS_PER_EPOCH = 8
 

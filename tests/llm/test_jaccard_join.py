@@ -1,16 +1,19 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+import subprocess
+import sys
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from auditlens.llm.blocks import BLOCK_BYTES_SETTING
 from auditlens.llm.jaccard_join import JaccardJoin
-from auditlens.llm.set_relations import Threshold, probe_lists
+from auditlens.llm.set_relations import Threshold, Tile, probe_lists
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, numbered, prose, smallest_reachable
 
 
@@ -90,3 +93,8 @@ def test_a_probe_skips_unsuitable_sizes_and_the_late_positions_of_a_block():
     entries = np.array([(0, size, position, owner) for owner, (size, position) in enumerate(sizes_and_positions)])
     (found,) = probe_lists(np.array([(0, 100, 3, 99), (1, 100, 0, 98)]), entries, Threshold(0.8))
     assert sorted(found.T.tolist()) == [[99, 0], [99, 1], [99, 3]]
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    program = "import pickle, sys; sys.modules['auditlens'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps([Threshold, Tile, probe_lists]), check=True)
