@@ -38,7 +38,7 @@ class Blocks:
         self.count = ceil((size or 1) / block_bytes)
         self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))
 
-    def survey(self, keys_of: Callable[[pa.Table], np.ndarray], judge: Judge, shards: int) -> DataFrame:
+    def poll(self, keys_of: Callable[[pa.Table], np.ndarray], judge: Judge, shards: int) -> DataFrame:
         """Have each block's 64-bit keys judged beside those of all other blocks. `verdicts` reads the replies.
 
         `judge` gets a shard's keys, cut to 32 bits, with the number of times (up to 255) that their
@@ -75,7 +75,7 @@ class Blocks:
 
 
 def verdicts(keys: np.ndarray, replies: pa.Table) -> np.ndarray:
-    """The verdict on each key, given all the keys that a block had surveyed, in any order."""
+    """The verdict on each key, given all the keys that a block had polled, in any order."""
     by_key, _ = from_cells(replies.sort_by("shard")["verdicts"], np.uint8)
     return by_key[np.unique(keys, return_inverse=True)[1]]
 

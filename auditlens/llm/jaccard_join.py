@@ -65,7 +65,7 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, tile_sets: int = 256) -> None:
         self._threshold, self._tile_sets = Threshold(similarity), tile_sets
         blocks = Blocks(docs)
-        levels = blocks.survey(lambda block: _shingle_sets(block, shingle_words)[0], frequency_levels, blocks.count)
+        levels = blocks.poll(lambda block: _shingle_sets(block, shingle_words)[0], frequency_levels, blocks.count)
         order_sets = partial(_order_sets, shingle_words, self._threshold)
         self._documents = stored(blocks.apply(order_sets, levels, from_arrow_schema(_DOCUMENTS)))
         self._members = stored(self._form_families())

@@ -53,7 +53,7 @@ def _deduplicated(docs: DataFrame, min_length: int) -> DataFrame:
     packed = packed.withColumn("row", F.col("row").withField("text", F.when(F.col("text").isNotNull(), "")))
     blocks = Blocks(packed, "row")
 
-    replies = blocks.survey(
+    replies = blocks.poll(
         lambda block: _hashes(_keys_by_document(block, min_length)[1]),
         seen_twice,
         ceil(blocks.count / _BLOCKS_PER_SHARD),

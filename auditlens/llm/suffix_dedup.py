@@ -61,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, max_bucket: i
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
     blocks = Blocks(docs)
-    levels = blocks.survey(partial(_anchor_hashes, min_bytes), frequency_levels, ceil(blocks.count / 2))
+    levels = blocks.poll(partial(_anchor_hashes, min_bytes), frequency_levels, ceil(blocks.count / 2))
     send = partial(_send_segments, min_bytes, max_bucket, blocks.count * _SHARDS_PER_BLOCK)
     shards = blocks.apply(send, levels, _PARCELS).groupBy("shard")
     notes = shards.applyInArrow(lambda parcels: _find_repeats(min_bytes, parcels), "block long, notes binary")
