@@ -3,7 +3,8 @@
 Documents are totalled by *pattern*: the set of sources that they belong to. A min-cost flow over those
 totals decides how many tokens each pattern gives to each of its sources, so that quotas are met with as
 little repetition as possible. A pattern's documents are then laid end to end in a seeded order, once per
-epoch, and each of its sources takes the next stretch of that tape.
+epoch, and each of its sources takes the next stretch of that tape. Documents are never cut, so a stretch
+ends a little early or late; the documents whose sizes best make up the difference are then added or given back.
 """
 
 import json
@@ -19,9 +20,12 @@ from pyspark.sql import functions as F
 from auditlens.llm.tables import stored
 from auditlens.llm.token_flow import Source, capped_targets, route_tokens
 from auditlens.llm.words import AT_WHITESPACE, Words, in_portions, utf8
+from auditlens.scaling.joins import lookup
 
 DEFAULT_MAX_EPOCHS = 3
 
+_ADJUSTMENTS = 2
+_SLOT = ["pattern", "end", "size"]
 _STRETCH = pa.struct({"source": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _PLAN = pa.schema({"pattern": pa.string(), "tokens": pa.int64(), "buckets": pa.int64(), "tape": pa.list_(_STRETCH)})
 
@@ -78,27 +82,24 @@ class Mixer:
     def draw(self, targets: Mapping[Source, float], max_epochs: int = DEFAULT_MAX_EPOCHS, seed: int = 0) -> DataFrame:
         """All documents with `draws`: for each copy that the mixture takes, the source that it counts for.
 
-        Documents are taken whole, where their middle lies on a source's stretch of the tape, and at most
-        `max_epochs` times in all. So a source misses its target by at most one document per pattern,
-        unless overlapping sources want more than they have between them. An input column `draws` is replaced.
+        Documents are taken whole, and at most `max_epochs` times in all. A source misses its target by at
+        most one document per pattern, and mostly by far less, unless overlapping sources want more than they
+        have between them. An input column `draws` is replaced.
         """
-        rows = self._rows.join(F.broadcast(self._plan(targets, max_epochs)), "pattern")
-        rows = rows.withColumn("lot", F.xxhash64(F.lit(seed), "row.doc_id", "size"))
-        rows = rows.withColumn("bucket", F.pmod("lot", F.col("buckets")))
-
-        # The running total is taken over a pattern's buckets, and then within each; both are about √n long.
-        buckets = rows.groupBy("pattern", "bucket").agg(F.sum("size").alias("size"))
-        earlier = F.sum("size").over(Window.partitionBy("pattern").orderBy("bucket")) - F.col("size")
-        within = Window.partitionBy("pattern", "bucket").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
-        rows = rows.withColumn("end", F.sum("size").over(within))
-        rows = rows.join(buckets.select("pattern", "bucket", earlier.alias("earlier")), ["pattern", "bucket"])
+        plan = self._plan(targets, max_epochs)
+        rows = _laid_on_tape(self._rows.join(F.broadcast(plan), "pattern"), seed)
 
         def takers(epoch: Column) -> Column:
-            middle = epoch * F.col("tokens") + F.col("earlier") + F.col("end") - F.shiftright(F.col("size") + 1, 1)
+            middle = epoch * F.col("tokens") + F.col("end") - F.shiftright(F.col("size") + 1, 1)
             return F.filter("tape", lambda part: (part.start <= middle) & (middle < part.end) & (F.col("size") > 0))
 
-        draws = F.flatten(F.transform(F.lit(list(range(max_epochs))), takers))["source"]
-        return rows.select(F.col("row").withField("draws", draws).alias("row")).select("row.*")
+        rows = rows.withColumn("draws", F.flatten(F.transform(F.lit(list(range(max_epochs))), takers))["source"])
+        can_be_drawn = (F.col("size") > 0) & (F.size("tape") > 0)
+        slots = stored(rows.where(can_be_drawn).select(*_SLOT, "lot", "tokens", "tape", "draws"))
+        for _ in range(_ADJUSTMENTS):
+            changes = stored(_best_adjustments(slots, plan))
+            slots, rows = _adjusted(slots, changes), _adjusted(rows, changes)
+        return rows.select(F.col("row").withField("draws", F.col("draws")).alias("row")).select("row.*")
 
     def _plan(self, targets: Mapping[Source, float], max_epochs: int) -> DataFrame:
         capacities = {pattern: tokens for pattern, (_, tokens, _) in self._totals.items()}
@@ -120,3 +121,49 @@ def repeat_drawn(drawn: DataFrame) -> DataFrame:
     copies = drawn.select(F.struct("*").alias("row"), F.posexplode("draws").alias("copy", "drawn_for"))
     row = F.col("row").withField("copy", F.col("copy")).withField("drawn_for", F.col("drawn_for"))
     return copies.select(row.dropFields("draws").alias("row")).select("row.*")
+
+
+def _laid_on_tape(rows: DataFrame, seed: int) -> DataFrame:
+    """Add each document's seeded `lot`, and the token at which it comes to an `end` in its pattern's order."""
+    rows = rows.withColumn("lot", F.xxhash64(F.lit(seed), "row.doc_id", "size"))
+    rows = rows.withColumn("bucket", F.pmod("lot", F.col("buckets")))
+
+    # The running total is taken over a pattern's buckets, and then within each; both are about √n long.
+    buckets = rows.groupBy("pattern", "bucket").agg(F.sum("size").alias("size"))
+    earlier = F.sum("size").over(Window.partitionBy("pattern").orderBy("bucket")) - F.col("size")
+    within = Window.partitionBy("pattern", "bucket").orderBy("lot", "size").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("end", F.sum("size").over(within))
+    rows = rows.join(buckets.select("pattern", "bucket", earlier.alias("earlier")), ["pattern", "bucket"])
+    return rows.withColumn("end", F.col("earlier") + F.col("end"))
+
+
+def _best_adjustments(slots: DataFrame, plan: DataFrame) -> DataFrame:
+    """For each stretch of tape, the one document whose `new_draws` bring its source nearest to its share.
+
+    Only a document of the last, unfinished epoch is added or given back, so repetition stays even. Its lot
+    names the one stretch that may choose it, so two sources never choose the same.
+    """
+    stretch = ["pattern", "source"]
+    wanted = plan.select("pattern", F.inline("tape")).select(*stretch, (F.col("end") - F.col("start")).alias("lack"))
+    taken = slots.select("pattern", F.explode("draws").alias("source"), (-F.col("size")).alias("lack"))
+    lacks = wanted.union(taken).groupBy(*stretch).agg(F.sum("lack").alias("lack"))
+
+    chooser = F.col("tape")[F.pmod(F.xxhash64("lot"), F.size("tape")).cast("int")]["source"]
+    offers = lookup(slots.withColumn("source", chooser), F.broadcast(lacks), stretch)
+    draws, source, lack = F.col("draws"), F.col("source"), F.col("lack")
+    is_in_last_epoch = F.size(draws) * F.col("tokens") > F.element_at("tape", -1)["end"]
+    own_copy = F.array_position(F.transform(draws, lambda taker: taker.eqNullSafe(source)), True) - 1
+    added, given_back = F.concat(draws, F.array(source)), F.filter(draws, lambda _, copy: copy != own_copy)
+    has_room = F.size(draws) * F.col("tokens") < F.element_at("tape", -1)["end"]
+    new_draws = F.when((lack > 0) & has_room, added).when((lack < 0) & is_in_last_epoch & (own_copy >= 0), given_back)
+
+    offers = offers.withColumns({"new_draws": new_draws, "miss": F.abs(F.abs(lack) - F.col("size"))})
+    offers = offers.where(F.col("new_draws").isNotNull() & (F.col("miss") < F.abs(lack)))
+    best = offers.groupBy(*stretch).agg(F.min(F.struct("miss", "end", "size", "new_draws")).alias("best"))
+    return best.select("pattern", "best.end", "best.size", "best.new_draws")
+
+
+def _adjusted(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply the changes, of which there is at most one for each stretch of the plan."""
+    rows = rows.join(F.broadcast(changes), _SLOT, "left")
+    return rows.withColumn("draws", F.coalesce("new_draws", "draws")).drop("new_draws")

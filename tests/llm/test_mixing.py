@@ -74,6 +74,22 @@ def test_overlapping_sources_reach_their_targets_and_reruns_agree(spark):
     assert drawn == copies(mixer_of(spark, rows[::-1], 7), 1) != copies(mixer, 2)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_sources_with_few_uneven_documents_come_close_and_repeat_evenly(spark, seed):
+    rng = random.Random(seed)
+    patterns = [["a"], ["b"], ["c", None]]
+    rows = [(doc_id, patterns[doc_id % 3], int(rng.lognormvariate(5, 1))) for doc_id in range(180)]
+    mixer = mixer_of(spark, [*rows, *rows[:9], (None, ["a"], 0)])
+    shares = {"a": 0.4, "b": 2.5, "c": 0.7, None: 0.8}
+    targets = {source: share * mixer.source_sizes[source] for source, share in shares.items()}
+    drawn = mixer.draw(targets, seed=seed).collect()
+    assert len(drawn) == 190
+    for source, target in targets.items():
+        assert sum(row.size * row.draws.count(source) for row in drawn) == pytest.approx(target, rel=0.01)
+    for pattern, copies in zip(patterns, [{0, 1}, {2, 3}, {1, 2}], strict=True):
+        assert {len(row.draws) for row in drawn if row.sources == pattern and row.size} == copies
+
+
 def test_an_empty_table_gives_no_rows_and_too_many_patterns_are_refused(spark):
     mixer = mixer_of(spark, [])
     assert repeat_drawn(mixer.draw(mixer.targets({}))).collect() == []
