@@ -2,7 +2,8 @@
 
 The character model for the restoring is counted over the whole corpus. The classifier is a
 logistic regression on *cues*: restored words, and their first few bytes, which stand for their stems.
-Cues can only raise a score and count by their presence, so an insult is not diluted by a long text.
+Cues can only raise a score. Their strength grows with the number of different words in the text that have
+them, and not with their share of it, so an insult is not diluted by a long text.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.llm.arrays import contains, mix, owners_of, run_heads
+from auditlens.llm.arrays import contains, mix, owners_of, run_heads, runs
 from auditlens.llm.deobfuscation import Deobfuscator, fit_character_model
 from auditlens.llm.tables import stored
 from auditlens.llm.words import AT_PUNCTUATION, Words, in_portions, utf8
@@ -24,9 +25,10 @@ DEFAULT_THRESHOLD = 0.7
 
 _EXAMPLES_PER_TASK = 5000
 _STEM_BYTES = (4, 5, 6, 7)
-_MIN_EVIDENCE = 6.0
-_RIDGE, _STEPS, _STEP_SIZE = 0.01, 600, 0.1
+_MIN_EVIDENCE, _MIN_TOXIC_TEXTS = 6.0, 2
+_CUE_RIDGE, _BIAS_RIDGE, _STEPS, _STEP_SIZE = 0.1, 0.01, 600, 0.1
 _LOOKUP_BITS = 22
+_DESCRIBED = "toxic boolean, words long, cues array<int>, strengths array<double>"
 
 
 @dataclass(frozen=True)
@@ -53,8 +55,8 @@ class ToxicityModel:
                 margins = []
                 for texts in in_portions(batch):
                     words = Words(deobfuscator.restore(texts), AT_PUNCTUATION)
-                    rows, cues = finder.find(words)
-                    evidence = np.bincount(rows, self.weights[cues], len(texts))
+                    rows, cues, strengths = finder.find(words)
+                    evidence = np.bincount(rows, self.weights[cues] * strengths, len(texts))
                     margins.append(self.bias + self.length_weight * _length_term(words.counts) + evidence)
                 yield pa.array(_sigmoid(np.concatenate(margins)))
 
@@ -84,7 +86,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 40_000,
     examples = stored(examples.select(_restored(costs, "text").alias("text"), "toxic"))
 
     cues = _choose_cues(examples, max_cues, tasks)
-    described = stored(examples.mapInArrow(partial(_describe, cues), "toxic boolean, words long, cues array<int>"))
+    described = stored(examples.mapInArrow(partial(_describe, cues), _DESCRIBED))
     return ToxicityModel(costs, cues, *_fit_regression(described.toArrow(), len(cues)))
 
 
@@ -103,9 +105,9 @@ def _restored(costs: np.ndarray, text: Column | str) -> Column:
     return restore(utf8(text))
 
 
-def _possible_cues(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _possible_cues(words: Words, word_hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of cue, the numbers of the words that have one, and its hash."""
-    yield np.arange(len(words.lengths)), words.hashes()
+    yield np.arange(len(word_hashes)), word_hashes
     beginnings = words.beginnings(8)
     for size in _STEM_BYTES:
         long_enough = np.flatnonzero(words.lengths >= size)
@@ -120,25 +122,28 @@ class _CueFinder:
         self._may_be_cue = np.zeros(1 << _LOOKUP_BITS, bool)
         self._may_be_cue[cues >> 64 - _LOOKUP_BITS] = True
 
-    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's number and the number of a cue in it, text by text."""
-        pairs = []
-        for numbers, hashes in _possible_cues(words):
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text by text, the text's number, the number of each cue in it, and the cue's strength there."""
+        word_hashes, pairs, bearers = words.hashes(), [], []
+        for numbers, hashes in _possible_cues(words, word_hashes):
             found = np.flatnonzero(self._may_be_cue[(hashes >> 64 - _LOOKUP_BITS).view(np.int64)])
             found = found[contains(self._cues, hashes[found])]
             pairs.append(words.text_numbers(numbers[found]) << 32 | np.searchsorted(self._cues, hashes[found]))
-        pairs = np.sort(np.concatenate(pairs))
-        return np.divmod(pairs[run_heads(pairs)], 1 << 32)
+            bearers.append(word_hashes[numbers[found]])
+        pairs, bearers = np.concatenate(pairs), np.concatenate(bearers)
+        order = np.lexsort((bearers, pairs))
+        pairs, word_counts = np.unique(pairs[order][run_heads(pairs[order], bearers[order])], return_counts=True)
+        return *np.divmod(pairs, 1 << 32), 1 + np.log(word_counts)
 
 
 def _choose_cues(examples: DataFrame, max_cues: int, tasks: int) -> np.ndarray:
     """The cues that are most surely more common in toxic examples, ascending.
 
     The evidence is the log-likelihood ratio against a cue being spread over the examples like all cues are,
-    which allows for toxic texts being longer or shorter than others.
+    which allows for toxic texts being longer or shorter than others. One text alone never makes a cue.
     """
-    counts = examples.mapInArrow(_count_cues, "cue long, toxic long, total long")
-    counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+    counts = examples.mapInArrow(_count_cues, "cue long, toxic long, total long, toxic_texts long")
+    counts = counts.groupBy("cue").agg(*(F.sum(name).alias(name) for name in ("toxic", "total", "toxic_texts")))
     counts = stored(counts.coalesce(tasks))
     (usual,) = counts.agg(F.try_divide(F.sum("toxic"), F.sum("total"))).first()
     if not usual or usual == 1:
@@ -146,23 +151,40 @@ def _choose_cues(examples: DataFrame, max_cues: int, tasks: int) -> np.ndarray:
     toxic, clean, share = F.col("toxic"), F.col("total") - F.col("toxic"), F.col("toxic") / F.col("total")
     evidence = toxic * F.log(share / usual) + F.zeroifnull(clean * F.log((1 - share) / (1 - usual)))
     telling = counts.where((share / usual > 3 * (1 - share) / (1 - usual)) & (evidence > _MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "cue").limit(max_cues)
+    best = telling.where(F.col("toxic_texts") >= _MIN_TOXIC_TEXTS).orderBy(evidence.desc(), "cue").limit(max_cues)
     return np.sort(best.toArrow()["cue"].to_numpy().view(np.uint64))
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many examples, and in how many toxic ones, each possible cue is."""
+    """How many different words have each possible cue, summed over toxic and over all examples."""
     for batch in batches:
         for toxic in (False, True):
-            found = [np.empty(0, np.uint64)]
-            for texts in in_portions(batch["text"].filter(np.asarray(batch["toxic"]) == toxic)):
-                words = Words(texts, AT_PUNCTUATION)
-                rows = owners_of(words.counts).view(np.uint64)
-                for numbers, hashes in _possible_cues(words):
-                    order = np.argsort(hashes + rows[numbers])
-                    found.append(hashes[order][run_heads(hashes[order], rows[numbers][order])])
-            cues, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.record_batch({"cue": cues.view(np.int64), "toxic": counts * toxic, "total": counts})
+            texts = batch["text"].filter(np.asarray(batch["toxic"]) == toxic)
+            if found := [part for portion in in_portions(texts) for part in _cues_by_text(portion)]:
+                hashes, word_counts = map(np.concatenate, zip(*found, strict=True))
+                cues, places, text_counts = np.unique(hashes, return_inverse=True, return_counts=True)
+                totals = np.bincount(places, word_counts).astype(np.int64)
+                counts = {"toxic": totals * toxic, "total": totals, "toxic_texts": text_counts * toxic}
+                yield pa.record_batch({"cue": cues.view(np.int64)} | counts)
+
+
+def _cues_by_text(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of cue, its hashes once per text, and how many different words of that text have them."""
+    words = Words(texts, AT_PUNCTUATION)
+    word_hashes, rows = words.hashes(), owners_of(words.counts).view(np.uint64)
+    is_first_use = np.zeros(len(rows), bool)
+    is_first_use[_distinct(word_hashes + rows)[0]] = True
+    for numbers, hashes in _possible_cues(words, word_hashes):
+        numbers, hashes = numbers[is_first_use[numbers]], hashes[is_first_use[numbers]]
+        places, word_counts = _distinct(hashes + rows[numbers])
+        yield hashes[places], word_counts
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct value, and its count."""
+    order = np.argsort(values)
+    starts, counts = runs(run_heads(values[order]))
+    return order[starts], counts
 
 
 def _describe(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,9 +193,10 @@ def _describe(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         done = 0
         for texts in in_portions(batch["text"]):
             words = Words(texts, AT_PUNCTUATION)
-            rows, found = finder.find(words)
-            lists = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), found.astype(np.int32))
-            yield pa.record_batch({"toxic": batch["toxic"][done:][: len(texts)], "words": words.counts, "cues": lists})
+            rows, found, strengths = finder.find(words)
+            by_text = partial(pa.ListArray.from_arrays, np.searchsorted(rows, np.arange(len(texts) + 1)))
+            lists = {"cues": by_text(found.astype(np.int32)), "strengths": by_text(strengths)}
+            yield pa.record_batch({"toxic": batch["toxic"][done:][: len(texts)], "words": words.counts} | lists)
             done += len(texts)
 
 
@@ -182,16 +205,18 @@ def _fit_regression(examples: pa.Table, cue_count: int) -> tuple[np.ndarray, flo
     toxic, lengths = examples["toxic"].to_numpy(), _length_term(examples["words"].to_numpy())
     lists = examples["cues"].combine_chunks()
     rows, cues = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    strengths = examples["strengths"].combine_chunks().flatten().to_numpy()
+    ridges = np.repeat([_CUE_RIDGE, _BIAS_RIDGE], [cue_count, 2])
     prior = np.log((toxic.sum() + 0.1) / ((~toxic).sum() + 0.9))
 
     parameters = np.zeros(cue_count + 2)
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         weights, (shift, length_weight) = parameters[:-2], parameters[-2:]
-        evidence = np.bincount(rows, weights[cues], len(toxic))
+        evidence = np.bincount(rows, weights[cues] * strengths, len(toxic))
         errors = _sigmoid(prior + shift + length_weight * lengths + evidence) - toxic
-        slopes = np.append(np.bincount(cues, errors[rows], cue_count), [errors.sum(), errors @ lengths])
-        slopes += _RIDGE * parameters
+        slopes = np.append(np.bincount(cues, errors[rows] * strengths, cue_count), [errors.sum(), errors @ lengths])
+        slopes += ridges * parameters
         momentum, scale = 0.9 * momentum + 0.1 * slopes, 0.99 * scale + 0.01 * slopes**2
         parameters -= _STEP_SIZE * momentum / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
         parameters[:-2], parameters[-1] = np.maximum(parameters[:-2], 0), min(parameters[-1], 0)

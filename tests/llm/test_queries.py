@@ -75,7 +75,7 @@ def test_source_mixture(spark, small_dir, docs):
     for source, target in targets.items():
         own = [row for row in rows if row.source == source]
         assert all(row.taken <= 3 * row.size for row in own) and own[0].source_size == sum(row.size for row in own)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1
+        assert sum(row.taken for row in own) == pytest.approx(target, rel=0.01)
 
 
 def test_toxicity_scores_on_held_out_labels(spark, medium_dir):

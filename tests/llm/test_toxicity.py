@@ -78,6 +78,24 @@ def test_disguises_and_long_padding_do_not_hide_an_insult(spark, model):
     assert min(toxic) >= 0.7 > clean
 
 
+def test_a_stem_weighs_more_in_several_words_but_not_in_one_word_repeated(spark, model):
+    texts = ["the idiots see you", "the idiots idiots idiots", "the idiots idiotic idiotism"]
+    once, repeated, varied = scores(spark, model, list(enumerate(texts)))
+    assert once == pytest.approx(repeated) and varied > max(once, 0.7)
+
+
+def test_a_stem_is_learnt_from_two_toxic_texts_but_not_from_one(spark, corpus):
+    def forms(stem):
+        return " ".join(stem + ending for ending in ("s", "ic", "ish", "y", "ed", "er"))
+
+    clean = [(doc_id, text) for doc_id, text in corpus if doc_id % 5]
+    toxic = [(-1, forms("moron")), (-2, f"you {forms('moron')}"), (-3, forms("trash"))]
+    labels = [(doc_id, int(doc_id < 0)) for doc_id, _ in clean + toxic]
+    model = fit_toxicity(documents(spark, clean + toxic), labels_of(spark, labels))
+    from_two, from_one = scores(spark, model, [(1, f"what {forms('moron')}"), (2, f"what {forms('trash')}")])
+    assert from_two >= 0.7 > 0.1 > from_one
+
+
 def test_odd_rows_score_low_and_stay(spark, model):
     assert all(0 <= score < 0.3 for score in scores(spark, model, ODD_DOCUMENTS))
     docs = documents(spark, [*ODD_DOCUMENTS, (1, "idiot")], "score")
