@@ -3,10 +3,15 @@
 A corpus has hundreds of shingles or anchors per document, too many to shuffle as rows. So a block sends
 each of its distinct keys once, in five bytes, to the shard that owns the key's range, and gets one byte
 back. A key that a third of all documents share thus costs its shard one entry per block.
+
+Keys travel packed in *cells*, one for each sender and receiver. With millions of shards a cell would hold
+a single key, so there a block sends one cell per *region* of √shards neighbouring shards. A relay pools
+the cells that a *band* of as many blocks has for a region, about one block's worth of keys, and cuts them
+anew by shard. Cells stay full on both legs, and every shard is asked the same keys as without relays.
 """
 
 from collections.abc import Callable
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +24,12 @@ from auditlens.llm.words import utf8
 
 BLOCK_BYTES_SETTING = "spark.auditlens.blockBytes"
 DEFAULT_BLOCK_BYTES = 4 * 1024 * 1024
+CELLS_PER_BLOCK_SETTING = "spark.auditlens.cellsPerBlock"
+DEFAULT_CELLS_PER_BLOCK = 16_384
 
 _BYTES_PER_ROW = 64
+_REQUESTS = "shard long, block long, keys binary, counts binary"
+_REPLIES = "shard long, block long, verdicts binary"
 
 Judge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -34,8 +43,9 @@ class Blocks:
     def __init__(self, docs: DataFrame, *carried: str) -> None:
         rows = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"), *carried)
         (size,) = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()
-        block_bytes = int(docs.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
-        self.count = ceil((size or 1) / block_bytes)
+        settings = docs.sparkSession.conf
+        self.count = ceil((size or 1) / int(settings.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES))))
+        self._most_cells = int(settings.get(CELLS_PER_BLOCK_SETTING, str(DEFAULT_CELLS_PER_BLOCK)))
         self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))
 
     def poll(self, keys_of: Callable[[pa.Table], np.ndarray], judge: Judge, shards: int) -> DataFrame:
@@ -44,27 +54,15 @@ class Blocks:
         `judge` gets a shard's keys, cut to 32 bits, with the number of times (up to 255) that their
         block has them, and returns a byte for each. Keys that collide in the cut are judged as one.
         """
+        if shards <= self._most_cells:
+            return _answered(self._requests(keys_of, shards, 1), judge)
 
-        def ask(block: pa.Table) -> pa.Table:
-            keys, counts = np.unique(keys_of(block), return_counts=True)
-            owners = ((keys >> 32) * shards >> 32).view(np.int64)
-            starts, lengths = runs(run_heads(owners))
-            requests = {
-                "shard": owners[starts],
-                "block": np.full(len(starts), block["block"][0].as_py()),
-                "keys": to_cells(keys.astype(np.uint32), lengths),
-                "counts": to_cells(np.minimum(counts, 255).astype(np.uint8), lengths),
-            }
-            return pa.table(requests)
-
-        def answer(requests: pa.Table) -> pa.Table:
-            keys, lengths = from_cells(requests["keys"], np.uint32)
-            counts, _ = from_cells(requests["counts"], np.uint8)
-            cells = to_cells(judge(keys, counts).astype(np.uint8), lengths)
-            return requests.select(["shard", "block"]).append_column("verdicts", cells)
-
-        asked = self._rows.groupBy("block").applyInArrow(ask, "shard long, block long, keys binary, counts binary")
-        return asked.groupBy("shard").applyInArrow(answer, "shard long, block long, verdicts binary")
+        width = ceil(sqrt(shards))
+        requests = self._requests(keys_of, shards, width).withColumn("band", F.floor(F.col("block") / width))
+        relays = requests.groupBy("shard", "band")
+        answers = _answered(relays.applyInArrow(lambda pooled: _forward(shards, pooled), _REQUESTS), judge)
+        answers = answers.withColumn("region", F.floor(F.col("shard") / width))
+        return relays.cogroup(answers.groupBy("region", "block")).applyInArrow(_hand_back, _REPLIES)
 
     def apply(
         self, function: Callable[[pa.Table, pa.Table], pa.Table], notes: DataFrame, schema: StructType | str
@@ -73,6 +71,16 @@ class Blocks:
         together = self._rows.groupBy("block").cogroup(notes.groupBy("block"))
         return together.applyInArrow(lambda block, own_notes: function(block, own_notes), schema)
 
+    def _requests(self, keys_of: Callable[[pa.Table], np.ndarray], shards: int, width: int) -> DataFrame:
+        """Each block's keys, in one cell for every `width` shards. A relay needs them whole, to find their shards."""
+
+        def ask(block: pa.Table) -> pa.Table:
+            keys, counts = np.unique(keys_of(block), return_counts=True)
+            sent = keys if width > 1 else keys.astype(np.uint32)
+            return _cells(block["block"][0].as_py(), _shards_of(keys, shards) // width, sent, counts)
+
+        return self._rows.groupBy("block").applyInArrow(ask, _REQUESTS)
+
 
 def verdicts(keys: np.ndarray, replies: pa.Table) -> np.ndarray:
     """The verdict on each key, given all the keys that a block had polled, in any order."""
@@ -84,3 +92,50 @@ def frequency_levels(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A judge that gives level 0 to a key seen once, and level n, up to 31, to one seen at most 2**n times."""
     _, distinct = np.unique(keys, return_inverse=True)
     return np.minimum(np.ceil(np.log2(np.bincount(distinct, counts))), 31).astype(np.uint8)[distinct]
+
+
+def _shards_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys >> 32) * shards >> 32).view(np.int64)
+
+
+def _cells(sender: int, receivers: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """Keys and their counts as one request for each of the ascending `receivers`."""
+    starts, lengths = runs(run_heads(receivers))
+    requests = {
+        "shard": receivers[starts],
+        "block": np.full(len(starts), sender),
+        "keys": to_cells(keys, lengths),
+        "counts": to_cells(np.minimum(counts, 255).astype(np.uint8), lengths),
+    }
+    return pa.table(requests)
+
+
+def _answered(requests: DataFrame, judge: Judge) -> DataFrame:
+    def answer(asked: pa.Table) -> pa.Table:
+        keys, lengths = from_cells(asked["keys"], np.uint32)
+        counts, _ = from_cells(asked["counts"], np.uint8)
+        return _replies(asked, judge(keys, counts).astype(np.uint8), lengths)
+
+    return requests.groupBy("shard").applyInArrow(answer, _REPLIES)
+
+
+def _replies(requests: pa.Table, by_key: np.ndarray, lengths: np.ndarray) -> pa.Table:
+    return requests.select(["shard", "block"]).append_column("verdicts", to_cells(by_key, lengths))
+
+
+def _forward(shards: int, pooled: pa.Table) -> pa.Table:
+    """A band's requests to one region, cut anew by shard and sent on in the band's name."""
+    pooled = pooled.sort_by("block")
+    keys, counts = from_cells(pooled["keys"], np.uint64)[0], from_cells(pooled["counts"], np.uint8)[0]
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    return _cells(pooled["band"][0].as_py(), _shards_of(keys, shards), keys.astype(np.uint32), counts)
+
+
+def _hand_back(pooled: pa.Table, answers: pa.Table) -> pa.Table:
+    """Undo the order of `_forward`, so that each block gets the verdicts on its own request."""
+    pooled = pooled.sort_by("block")
+    keys, lengths = from_cells(pooled["keys"], np.uint64)
+    by_key = np.empty(len(keys), np.uint8)
+    by_key[np.argsort(keys, kind="stable")] = from_cells(answers.sort_by("shard")["verdicts"], np.uint8)[0]
+    return _replies(pooled, by_key, lengths)
