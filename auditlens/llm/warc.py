@@ -5,6 +5,7 @@ held whole, and are committed like any other output. A row holds a record withou
 """
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
@@ -14,10 +15,13 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm.tables import map_stream
+from auditlens.llm.tables import map_rows, map_stream
+from auditlens.sources import files
 
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_PREFIX = b"WARC/1."
+_MEMBER_END = b"\0"
+_SUFFIXES = {"gzip": ".warc.gz", "none": ".warc"}
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 
@@ -77,9 +81,32 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write each partition's non-null records as one archive in a new folder."""
-    texts = records.where(F.col("record").isNotNull()).select(F.col("record").cast("string"))
-    texts.write.text(folder, compression=compression, lineSep=_BLANK_LINE.decode())
+    """Write each partition's non-null records as one `.warc.gz` archive, or `.warc` for "none", in a new folder.
+
+    Every record is a gzip member of its own, as the standard advises, so a reader can start at any record's offset.
+    """
+    if compression not in _SUFFIXES:
+        raise ValueError(f"The compression must be one of {sorted(_SUFFIXES)}.")
+    records, ending = records.select(F.col("record").cast("binary")).dropna(), _BLANK_LINE
+    if compression == "gzip":
+        records, ending = map_rows(records, _gzip_member, "record binary"), _MEMBER_END
+    records.select(F.col("record").cast("string")).write.text(folder, compression="none", lineSep=ending.decode())
+
+    spark = records.sparkSession
+    for name in files.names_in(spark, folder):
+        if name.endswith(".txt"):
+            files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{_SUFFIXES[compression]}")
+
+
+def _gzip_member(row: dict) -> Iterator[dict]:
+    """A compressed record less its last byte, which the text sink puts back as the separator that it insists on.
+
+    A member ends with the top byte of its length, which is zero below 16 MB. Any other gets an empty member after it.
+    """
+    member = gzip.compress(row["record"] + _BLANK_LINE, compresslevel=6, mtime=0)
+    if not member.endswith(_MEMBER_END):
+        member += gzip.compress(b"", mtime=0)
+    yield {"record": member.removesuffix(_MEMBER_END)}
 
 
 def _assemble_records(rows: Iterator[dict]) -> Iterator[dict]:

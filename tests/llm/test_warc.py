@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import json
+import zlib
 from collections import Counter
 
 import pytest
@@ -106,3 +107,24 @@ def test_split_plain_files_and_files_gzipped_record_by_record_are_read_whole(spa
     (tmp_path / "plain.warc").write_bytes(b"".join(record + b"\r\n\r\n" for record in records))
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(gzip.compress(record + b"\r\n\r\n") for record in records))
     assert Counter(bytes(row.record) for row in read_warc(spark, str(tmp_path)).collect()) == Counter(records * 2)
+
+
+def test_each_record_is_written_as_a_gzip_member_of_its_own(spark, tmp_path):
+    blocks = [b"", bytes(range(256)), b"long " * 3_500_000, b"last"]
+    records = [build_record([("WARC-Type", "resource")], block) for block in blocks]
+    write_warc(table(spark, records).coalesce(1), str(tmp_path / "out"))
+
+    (archive,) = (tmp_path / "out").glob("*.warc.gz")
+    rest, members = archive.read_bytes(), []
+    while rest:
+        reader = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(reader.decompress(rest))
+        assert reader.eof
+        rest = reader.unused_data
+    assert [member for member in members if member] == [record + b"\r\n\r\n" for record in records]
+    assert [row.record for row in read_warc(spark, str(archive)).collect()] == records
+
+
+def test_no_records_give_an_empty_archive(spark, tmp_path):
+    write_warc(table(spark, []), str(tmp_path / "out"))
+    assert read_warc(spark, str(tmp_path / "out")).isEmpty()
