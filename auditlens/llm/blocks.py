@@ -15,7 +15,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,18 +48,22 @@ class Blocks:
         self._most_cells = int(settings.get(CELLS_PER_BLOCK_SETTING, str(DEFAULT_CELLS_PER_BLOCK)))
         self._rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)))
 
+    def region_width(self, shards: int) -> int:
+        """How many neighbouring shards share one of a block's cells. At 1 there is no need for relays."""
+        return 1 if shards <= self._most_cells else ceil(sqrt(shards))
+
     def poll(self, keys_of: Callable[[pa.Table], np.ndarray], judge: Judge, shards: int) -> DataFrame:
         """Have each block's 64-bit keys judged beside those of all other blocks. `verdicts` reads the replies.
 
         `judge` gets a shard's keys, cut to 32 bits, with the number of times (up to 255) that their
         block has them, and returns a byte for each. Keys that collide in the cut are judged as one.
         """
-        if shards <= self._most_cells:
-            return _answered(self._requests(keys_of, shards, 1), judge)
+        width = self.region_width(shards)
+        requests = self._requests(keys_of, shards, width)
+        if width == 1:
+            return _answered(requests, judge)
 
-        width = ceil(sqrt(shards))
-        requests = self._requests(keys_of, shards, width).withColumn("band", F.floor(F.col("block") / width))
-        relays = requests.groupBy("shard", "band")
+        relays = at_relays(requests, width)
         answers = _answered(relays.applyInArrow(lambda pooled: _forward(shards, pooled), _REQUESTS), judge)
         answers = answers.withColumn("region", F.floor(F.col("shard") / width))
         return relays.cogroup(answers.groupBy("region", "block")).applyInArrow(_hand_back, _REPLIES)
@@ -82,6 +86,11 @@ class Blocks:
         return self._rows.groupBy("block").applyInArrow(ask, _REQUESTS)
 
 
+def at_relays(cells: DataFrame, width: int) -> GroupedData:
+    """Cells whose `shard` names a region, grouped by it and by the `band` of their `block`."""
+    return cells.withColumn("band", F.floor(F.col("block") / width)).groupBy("shard", "band")
+
+
 def verdicts(keys: np.ndarray, replies: pa.Table) -> np.ndarray:
     """The verdict on each key, given all the keys that a block had polled, in any order."""
     by_key, _ = from_cells(replies.sort_by("shard")["verdicts"], np.uint8)

@@ -8,6 +8,7 @@ and travel as one piece of text.
 1. Anchors are counted over the corpus. A segment whose anchor occurs once cannot repeat and stays put.
 2. Each block sorts its other segments, and sends one of each kind to the shard of its anchor. The
    windows of a very common anchor are dealt out by their own hash instead, so that no bucket is large.
+   With very many shards the parcels go by way of relays, which keeps them large enough to compress.
 3. Each shard sorts the segments, then all suffixes of those that differ. In every run of equal windows,
    all but those of the smallest document are repeats.
 4. The blocks cut the repeats out.
@@ -32,7 +33,7 @@ from auditlens.llm.arrays import (
     to_cells,
     window_minima,
 )
-from auditlens.llm.blocks import Blocks, frequency_levels, verdicts
+from auditlens.llm.blocks import Blocks, at_relays, frequency_levels, verdicts
 from auditlens.llm.suffix_sort import HashedText, sort_suffixes
 
 # `start` counts from the beginning of the block, and `anchor` from the beginning of the segment.
@@ -41,6 +42,7 @@ _SEGMENT = np.dtype([("key", "u8"), ("doc_id", "i8"), ("start", "i4"), ("windows
 _NOTE = np.dtype([("start", "i4"), ("windows", "i4"), ("twin", "i4")])
 _REPEAT = -1
 
+# A row has either the packed `contents` of segments, or `notes` that a block sends along to get them back.
 _PARCELS = "shard long, block long, segments int, size int, contents binary, notes binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 _SHARDS_PER_BLOCK = 2
@@ -62,9 +64,12 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, max_bucket: i
         raise ValueError("min_bytes must be positive.")
     blocks = Blocks(docs)
     levels = blocks.poll(partial(_anchor_hashes, min_bytes), frequency_levels, ceil(blocks.count / 2))
-    send = partial(_send_segments, min_bytes, max_bucket, blocks.count * _SHARDS_PER_BLOCK)
-    shards = blocks.apply(send, levels, _PARCELS).groupBy("shard")
-    notes = shards.applyInArrow(lambda parcels: _find_repeats(min_bytes, parcels), "block long, notes binary")
+    shards = blocks.count * _SHARDS_PER_BLOCK
+    width = blocks.region_width(shards)
+    parcels = blocks.apply(partial(_send_segments, min_bytes, max_bucket, shards, width), levels, _PARCELS)
+    if width > 1:
+        parcels = at_relays(parcels, width).applyInArrow(lambda pooled: _forward(min_bytes, pooled), _PARCELS)
+    notes = parcels.groupBy("shard").applyInArrow(lambda own: _find_repeats(min_bytes, own), "block long, notes binary")
     return blocks.apply(partial(_cut_repeats, min_bytes), notes, _RESULT)
 
 
@@ -109,8 +114,10 @@ def _anchor_hashes(min_bytes: int, block: pa.Table) -> np.ndarray:
     return _segments(block, min_bytes)[1]["key"]
 
 
-def _send_segments(min_bytes: int, max_bucket: int, shards: int, block: pa.Table, replies: pa.Table) -> pa.Table:
-    """A parcel of segments for each shard. What the block has settled by itself rides along with the first."""
+def _send_segments(
+    min_bytes: int, max_bucket: int, shards: int, width: int, block: pa.Table, replies: pa.Table
+) -> pa.Table:
+    """A parcel of segments for every `width` shards. What the block has settled by itself rides along."""
     text, segments = _segments(block, min_bytes)
     levels = verdicts(segments["key"], replies)
     crowded = levels >= max_bucket.bit_length()
@@ -125,27 +132,24 @@ def _send_segments(min_bytes: int, max_bucket: int, shards: int, block: pa.Table
     twins = np.where(segments["doc_id"] == segments["doc_id"][first], segments["start"][first], _REPEAT)
     notes = _records(_NOTE, segments["start"], segments["windows"], twins)[~is_first]
 
-    destinations = ((segments["key"] >> 32) * shards >> 32).view(np.int64)
-    leaving = np.flatnonzero(is_first)[np.argsort(destinations[is_first], kind="stable")]
-    firsts, counts = runs(run_heads(destinations[leaving]))
-    # Keys do not compress, and a shard can hash the anchors again.
-    segments["key"] = 0
-    contents = [_pack(text, segments[leaving[at : at + count]], min_bytes) for at, count in zip(firsts, counts)]
-    parcels = {
-        "shard": destinations[leaving[firsts]],
-        "block": np.full(len(firsts), block["block"][0].as_py()),
-        "segments": counts.astype(np.int32),
-        "size": pa.array([len(parcel) for parcel in contents], pa.int32()),
-        "contents": pa.array([pa.compress(parcel, "zstd", asbytes=True) for parcel in contents], pa.binary()),
-        "notes": to_cells(notes, np.where(firsts == 0, len(notes), 0)),
-    }
-    return pa.table(parcels)
+    # Keys do not compress, and a shard can hash the anchors again. On the way they give place to shard and sender.
+    sender, leaving = block["block"][0].as_py(), segments[is_first]
+    leaving["key"] = (leaving["key"] >> 32) * shards >> 32 << 32 | sender
+    parcels = _parcels(sender, width, text, leaving["start"], leaving, min_bytes)
+    settled = _notes_by_block(np.full(len(notes), sender), notes)
+    return _with_notes(parcels, settled)
+
+
+def _forward(min_bytes: int, pooled: pa.Table) -> pa.Table:
+    """A band's parcels for one region, packed anew by shard."""
+    parcels = _parcels(pooled["band"][0].as_py(), 1, *_unpack(pooled, min_bytes), min_bytes)
+    return _with_notes(parcels, _notes_among(pooled))
 
 
 def _find_repeats(min_bytes: int, parcels: pa.Table) -> pa.Table:
     """Sort one shard of the suffix array, and tell each block which of its windows are repeats."""
-    text, segments = _unpack(parcels)
-    places = offsets_of(segments["windows"] + min_bytes - 1)[:-1]
+    text, places, segments = _unpack(parcels, min_bytes)
+    senders = segments["key"].astype(np.uint32).astype(np.int64)
     segments["key"] = text.hashes(places + segments["anchor"], _anchor_bytes(min_bytes))
     is_copy = _smallest_among_equals(text, places, segments, min_bytes, segments["doc_id"]) < segments["doc_id"]
 
@@ -157,13 +161,10 @@ def _find_repeats(min_bytes: int, parcels: pa.Table) -> pa.Table:
     first_ids = _smallest_among_equals(text, suffix_places, suffixes, min_bytes, suffixes["doc_id"])
     is_repeat = first_ids < suffixes["doc_id"]
 
-    senders = owners_of(parcels["segments"].to_numpy())
-    replies = [parcels.select(["block", "notes"])]
-    for repeats, sources in ((segments[is_copy], is_copy), (suffixes[is_repeat], rivals[origins[is_repeat]])):
-        notes = _records(_NOTE, repeats["start"], repeats["windows"], _REPEAT)
-        cells = to_cells(notes, np.bincount(senders[sources], minlength=parcels.num_rows))
-        replies.append(replies[0].set_column(1, replies[0].field(1), cells))
-    return pa.concat_tables(replies)
+    repeats = np.concatenate([segments[is_copy], suffixes[is_repeat]])
+    blocks = np.concatenate([senders[is_copy], senders[rivals[origins[is_repeat]]]])
+    found = _notes_by_block(blocks, _records(_NOTE, repeats["start"], repeats["windows"], _REPEAT))
+    return pa.concat_tables([found, _notes_among(parcels)])
 
 
 def _cut_repeats(min_bytes: int, block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -216,16 +217,55 @@ def _records(dtype: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
     return records
 
 
-def _pack(text: HashedText, segments: np.ndarray, min_bytes: int) -> bytes:
-    """Segments followed by their bytes. The records are transposed, which lines up their many zeros."""
+def _parcels(
+    sender: int, width: int, text: HashedText, places: np.ndarray, segments: np.ndarray, min_bytes: int
+) -> pa.Table:
+    """Addressed segments, whose bytes stand at `places`, in one compressed parcel for every `width` shards."""
+    receivers = (segments["key"] >> 32).view(np.int64) // width
+    order = np.argsort(receivers, kind="stable")
+    firsts, counts = runs(run_heads(receivers[order]))
+    members = (order[first : first + count] for first, count in zip(firsts, counts, strict=True))
+    contents = [_pack(text, places[own], segments[own], min_bytes) for own in members]
+    parcels = {
+        "shard": receivers[order[firsts]],
+        "block": np.full(len(firsts), sender),
+        "segments": counts.astype(np.int32),
+        "size": pa.array([len(parcel) for parcel in contents], pa.int32()),
+        "contents": pa.array([pa.compress(parcel, "zstd", asbytes=True) for parcel in contents], pa.binary()),
+    }
+    return pa.table(parcels)
+
+
+def _pack(text: HashedText, places: np.ndarray, segments: np.ndarray, min_bytes: int) -> bytes:
+    """Segments followed by their bytes. The records are transposed, which lines up their many equal bytes."""
     records = segments.view(np.uint8).reshape(len(segments), -1).T
-    return records.tobytes() + text.bytes[ranges(segments["start"], segments["windows"] + min_bytes - 1)].tobytes()
+    return records.tobytes() + text.bytes[ranges(places, segments["windows"] + min_bytes - 1)].tobytes()
 
 
-def _unpack(parcels: pa.Table) -> tuple[HashedText, np.ndarray]:
+def _unpack(parcels: pa.Table, min_bytes: int) -> tuple[HashedText, np.ndarray, np.ndarray]:
+    """The bytes of all segments as one text, the place of each in it, and the segments."""
+    packed = parcels.select(["segments", "size", "contents"]).drop_null()
     records, texts = [], []
-    for count, size, contents in zip(*parcels.select(["segments", "size", "contents"]).to_pydict().values()):
+    for count, size, contents in zip(*packed.to_pydict().values(), strict=True):
         parcel = pa.decompress(contents, size, "zstd", asbytes=True)
         records.append(np.frombuffer(parcel, np.uint8, count * _SEGMENT.itemsize).reshape(-1, count).T.tobytes())
         texts.append(parcel[count * _SEGMENT.itemsize :])
-    return HashedText(b"".join(texts)), np.frombuffer(bytearray().join(records), _SEGMENT)
+    segments = np.frombuffer(bytearray().join(records), _SEGMENT)
+    return HashedText(b"".join(texts)), offsets_of(segments["windows"] + min_bytes - 1)[:-1], segments
+
+
+def _notes_by_block(blocks: np.ndarray, notes: np.ndarray) -> pa.Table:
+    """One row for each block that has notes."""
+    order = np.argsort(blocks, kind="stable")
+    firsts, counts = runs(run_heads(blocks[order]))
+    return pa.table({"block": blocks[order[firsts]], "notes": to_cells(notes[order], counts)})
+
+
+def _with_notes(parcels: pa.Table, notes: pa.Table) -> pa.Table:
+    """Add rows of notes, dealt out to shards that get a parcel anyway."""
+    shards = pa.array(np.resize(parcels["shard"].to_numpy(), len(notes)))
+    return pa.concat_tables([parcels, notes.append_column("shard", shards)], promote_options="default")
+
+
+def _notes_among(parcels: pa.Table) -> pa.Table:
+    return parcels.select(["block", "notes"]).drop_null()

@@ -9,8 +9,9 @@ import pytest
 import xxhash
 
 from auditlens.llm.blocks import BLOCK_BYTES_SETTING, CELLS_PER_BLOCK_SETTING, Blocks, frequency_levels, verdicts
+from auditlens.llm.suffix_dedup import remove_repeated_passages
 from auditlens.llm.tables import stored
-from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
+from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, numbered, prose
 
 SHARDS = 30
 
@@ -50,3 +51,20 @@ def test_relays_without_keys_give_no_replies(spark, configure, rows):
     configure({CELLS_PER_BLOCK_SETTING: 1})
     replies, levels = polled(documents(spark, rows))
     assert replies.isEmpty() and not levels
+
+
+def test_passages_sent_through_relays_are_removed_as_by_brute_force(spark, configure):
+    configure({BLOCK_BYTES_SETTING: 1500, CELLS_PER_BLOCK_SETTING: 1})
+    rng = random.Random(4)
+    passages = [prose(rng, 30) for _ in range(12)]
+    texts = [f"{prose(rng, 20)} {edited(rng, rng.choice(passages), 2)}" for _ in range(70)]
+    rows = numbered(rng, [*texts, "ab" * 200, "ab" * 90, passages[0] * 3])
+
+    seen, expected = set(), {}
+    for doc_id, text in sorted(rows):
+        windows = [text[start : start + 50] for start in range(len(text) - 49)]
+        covered = {start + shift for start, window in enumerate(windows) if window in seen for shift in range(50)}
+        expected[doc_id] = "".join(letter for place, letter in enumerate(text) if place not in covered).encode()
+        seen.update(windows)
+    found = remove_repeated_passages(documents(spark, rows), max_bucket=4)
+    assert {row.doc_id: row.kept for row in found.collect()} == expected
