@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from auditlens.functions import predicates
 from auditlens.functions.arithmetic import rounded_ratio
 from auditlens.functions.clock import utc_day
+from auditlens.scaling.sharing import tally
 from auditlens.vocabulary import BUSINESS_HOURS, FORMER_SUFFIXES, SERVICE_PREFIX
 
 
@@ -23,7 +24,7 @@ def classify_accounts(events: DataFrame, accounts: DataFrame) -> DataFrame:
 def service_account_activity(events: DataFrame, prefix: str = SERVICE_PREFIX) -> DataFrame:
     """What each service account does, by source type and action."""
     services = events.where(predicates.is_service(prefix))
-    return services.groupBy("user_id", "source_type", "action").agg(F.count("*").alias("events"))
+    return tally(services, "user_id", "source_type", "action").drop("first_event", "last_event")
 
 
 def service_account_misuse(events: DataFrame, prefix: str = SERVICE_PREFIX) -> DataFrame:
@@ -39,9 +40,12 @@ def service_account_hours(
     """Each service account's events in and out of business hours. A real service keeps no office hours."""
     is_off_hours = predicates.is_off_hours(business_hours)
     return (
-        events.where(predicates.is_service(prefix))
+        tally(events.where(predicates.is_service(prefix)), "user_id", "hour_utc")
         .groupBy("user_id")
-        .agg(F.count_if(~is_off_hours).alias("business_hours"), F.count_if(is_off_hours).alias("off_hours"))
+        .agg(
+            F.zeroifnull(F.sum(F.when(~is_off_hours, F.col("events")))).alias("business_hours"),
+            F.zeroifnull(F.sum(F.when(is_off_hours, F.col("events")))).alias("off_hours"),
+        )
     )
 
 

@@ -16,10 +16,12 @@ from auditlens.operators.geography import geo_impossible_travel
 from auditlens.operators.logins import failed_login_bursts
 from auditlens.operators.network import watchlist_hits
 from auditlens.operators.timestamps import auth_clock_conflicts
-from auditlens.scaling.joins import lookup
+from auditlens.scaling.joins import broadcast_if_small, lookup
 from auditlens.scaling.ordered import with_position
 from auditlens.scaling.sharing import names_met, subsets
+from auditlens.schemas import EVENT_DATE, SOURCE_CLOCK
 from auditlens.session import concurrently, materialize
+from auditlens.sources.folders import COMMIT
 
 SEVERITIES = ("low", "medium", "high", "critical")
 
@@ -87,24 +89,25 @@ _EVIDENCE = ("event_id", "user_id", "timestamp_utc")
 
 def findings(events: DataFrame, accounts: DataFrame, ip_ranges: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One row for each standard rule and event that it matches."""
-    return _described(_matches(_detect(events, accounts, ip_ranges, watchlist), RULES), RULES)
+    standard, _ = _detect(events, accounts, ip_ranges, watchlist)
+    return _described(_matches(standard, RULES), RULES)
 
 
 def incident_matches(events: DataFrame, accounts: DataFrame, ip_ranges: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One row, with its `subject`, for each of the `INCIDENT_RULES` and each event that it matches."""
     dated = events.withColumn("day", utc_day())
-    exporting = dated.where(predicates.is_export()).select(*_EVIDENCE, "day", "hour_utc", "details")
     jobs = {
         "standard": partial(_detect, events, accounts, ip_ranges, watchlist),
         "conflicts": partial(auth_clock_conflicts, events),
-        "exports": partial(materialize, exporting),
+        "awakenings": lambda: broadcast_if_small(materialize(dormant_reactivations(events).select("user_id", "day"))),
     }
-    standard, conflicts, exports = concurrently(events.sparkSession, jobs).values()
+    (standard, exports), conflicts, awakenings = concurrently(events.sparkSession, jobs).values()
+    exports = exports.withColumn("day", utc_day())
     habits = recurring_exports(exports).withColumn("day", F.explode(F.sequence("first_day", "last_day")))
     patterns = {
         "recurring_exports": lookup(exports, habits, ["user_id", "hour_utc", "day"], "left_semi"),
         "auth_clock_conflicts": conflicts,
-        "dormant_reactivations": lookup(dated, dormant_reactivations(events), ["user_id", "day"], "left_semi"),
+        "dormant_reactivations": lookup(dated, awakenings, ["user_id", "day"], "left_semi"),
         "weekend_users": events.where(predicates.is_weekend() & predicates.is_person()),
     }
     return _matches(standard | patterns, INCIDENT_RULES)
@@ -130,12 +133,16 @@ def of_rule(rules: Mapping[str, Rule], attribute: str) -> Column:
     return F.map_from_arrays(F.lit(list(rules)), F.lit(values))[F.col("rule")]
 
 
-def _detect(events: DataFrame, accounts: DataFrame, ip_ranges: DataFrame, watchlist: DataFrame) -> dict[str, DataFrame]:
-    """Each standard rule's events. One scan settles the simple rules and sets aside what the others look at."""
+def _detect(
+    events: DataFrame, accounts: DataFrame, ip_ranges: DataFrame, watchlist: DataFrame
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Each standard rule's events, and all exports.
+
+    One scan settles the simple rules and sets aside what the others look at.
+    """
     simple = {
         "audit_log_deletes": predicates.is_audit_log_delete(),
         "former_employee_events": predicates.is_former(),
-        "large_exports": predicates.is_large_export(),
         "service_account_misuse": predicates.is_service_misuse(),
         "off_hours_logins": predicates.is_login() & predicates.is_off_hours(),
     }
@@ -143,20 +150,23 @@ def _detect(events: DataFrame, accounts: DataFrame, ip_ranges: DataFrame, watchl
         "logins": predicates.is_login(),
         "failed_logins": predicates.is_failed_login(),
         "changes": predicates.is_admin_resource() | predicates.is_database_write(),
+        "exports": predicates.is_export(),
     }
-    found = subsets(events, simple | inputs)
+    found = subsets(events.drop(*SOURCE_CLOCK, "dow_utc", EVENT_DATE, COMMIT), simple | inputs)
     sliced = {
         "bursts": partial(failed_login_bursts, found["failed_logins"]),
         "travel": partial(geo_impossible_travel, found["logins"], ip_ranges),
     }
     bursts, travel = concurrently(events.sparkSession, sliced).values()
-    return {name: found[name] for name in simple} | {
+    detected = {name: found[name] for name in simple} | {
+        "large_exports": found["exports"].where(predicates.is_large_export()),
         "deletes_without_login": deletes_without_login(found["logins"].union(found["changes"])),
         "failed_login_bursts": bursts,
         "geo_impossible_travel": travel.withColumnRenamed("t2", "timestamp_utc"),
         "watchlist_hits": watchlist_hits(events, watchlist),
         "privileged_without_ticket": privileged_without_ticket(found["changes"], accounts),
     }
+    return detected, found["exports"]
 
 
 def _matches(detected: Mapping[str, DataFrame], rules: Mapping[str, Rule]) -> DataFrame:

@@ -26,11 +26,9 @@ def off_hours_logins(events: DataFrame, business_hours: tuple[int, int] = BUSINE
 def off_hours_users(events: DataFrame, n: int = 15, business_hours: tuple[int, int] = BUSINESS_HOURS) -> DataFrame:
     """The `n` accounts most active outside business hours, with the actions they took then."""
     return (
-        events.where(is_off_hours(business_hours))
-        .groupBy("user_id", "action")
-        .count()
+        tally(events.where(is_off_hours(business_hours)), "user_id", "action")
         .groupBy("user_id")
-        .agg(F.sum("count").alias("off_hours_events"), F.sort_array(F.collect_list("action")).alias("actions"))
+        .agg(F.sum("events").alias("off_hours_events"), F.sort_array(F.collect_list("action")).alias("actions"))
         .orderBy(F.desc("off_hours_events"), "user_id")
         .limit(n)
     )

@@ -13,18 +13,23 @@ from auditlens.operators import accounts, database, exports, logins, network, ov
 from auditlens.operators.findings import findings, incident_matches
 from auditlens.operators.incidents import incidents
 from auditlens.plans.publishing import publish, row_counts
-from auditlens.scaling.sharing import subsets, tallies
+from auditlens.scaling.sharing import subsets, tallies, tally
+from auditlens.schemas import EVENT_DATE, SOURCE_CLOCK
 from auditlens.session import concurrently, materialize, releasing
-from auditlens.sources.folders import ResultTable
+from auditlens.sources.folders import COMMIT, ResultTable
 
 
 @dataclass(frozen=True)
 class Report:
-    """An analysis, the shared input that is enough for it, and its reading order. A leading minus sorts downwards."""
+    """An analysis, the shared input that is enough for it, and its reading order. A leading minus sorts downwards.
+
+    A sort computes its input twice, first for a sample, so the rows of a `costly` analysis are set aside before it.
+    """
 
     analysis: Callable[..., DataFrame]
     reads: str
     order: tuple[str, ...] = ()
+    costly: bool = False
 
     @property
     def needs_watchlist(self) -> bool:
@@ -33,17 +38,20 @@ class Report:
     def run(self, events: DataFrame, watchlist: DataFrame | None) -> DataFrame:
         """The report's rows in reading order."""
         rows = self.analysis(events, watchlist) if self.needs_watchlist else self.analysis(events)
+        if self.costly:
+            rows = materialize(rows)
         order = [F.desc_nulls_last(name[1:]) if name[0] == "-" else F.asc_nulls_last(name) for name in self.order]
         return rows.orderBy(*order) if order else rows
 
 
 _TALLIES = {"weekly": ("source_system", "result", "hour_utc", "dow_utc"), "addresses": ("user_id", "user_ip")}
+_ROUTINE = ("user_id", "source_type", "action", "hour_utc")
 _SUBSETS = {
     "failed_logins": predicates.is_failed_login,
-    "off_hours": predicates.is_off_hours,
+    "off_hours_logins": lambda: predicates.is_login() & predicates.is_off_hours(),
     "weekend": predicates.is_weekend,
     "exports": predicates.is_export,
-    "services": predicates.is_service,
+    "service_misuse": predicates.is_service_misuse,
     "external": predicates.is_external,
     "former": predicates.is_former,
 }
@@ -59,11 +67,11 @@ TOPICS = {
     "failed logins": [
         Report(logins.failed_logins_by_ip, "failed_logins"),
         Report(logins.failed_logins_by_user, "failed_logins"),
-        Report(logins.failed_login_bursts, "failed_logins", ("user_ip", "timestamp_utc", "event_id")),
+        Report(logins.failed_login_bursts, "failed_logins", ("user_ip", "timestamp_utc", "event_id"), costly=True),
     ],
     "off hours": [
-        Report(schedule.off_hours_logins, "off_hours", ("timestamp_utc", "event_id")),
-        Report(schedule.off_hours_users, "off_hours"),
+        Report(schedule.off_hours_logins, "off_hours_logins", ("timestamp_utc", "event_id")),
+        Report(schedule.off_hours_users, "routines"),
         Report(schedule.hour_weekday_heatmap, "weekly", ("hour_utc", "dow_utc")),
     ],
     "weekends": [
@@ -77,13 +85,13 @@ TOPICS = {
     ],
     "several addresses": [
         Report(network.multi_ip_users, "addresses", ("-distinct_ips", "user_id")),
-        Report(network.rapid_ip_switches, "events", ("user_id", "t1", "event_id")),
+        Report(network.rapid_ip_switches, "events", ("user_id", "t1", "event_id"), costly=True),
         Report(network.ip_fingerprint, "addresses", ("-external_events", "user_id")),
     ],
     "service accounts": [
-        Report(accounts.service_account_activity, "services", ("user_id", "-events")),
-        Report(accounts.service_account_misuse, "services", ("timestamp_utc", "event_id")),
-        Report(accounts.service_account_hours, "services", ("user_id",)),
+        Report(accounts.service_account_activity, "routines", ("user_id", "-events")),
+        Report(accounts.service_account_misuse, "service_misuse", ("timestamp_utc", "event_id")),
+        Report(accounts.service_account_hours, "routines", ("user_id",)),
     ],
     "outside addresses": [
         Report(network.external_ip_events, "external", ("timestamp_utc", "event_id")),
@@ -97,7 +105,7 @@ TOPICS = {
     "database use without a login": [
         Report(database.db_without_login, "events", ("-db_events_that_day", "user_id", "day")),
     ],
-    "sudden activity": [Report(accounts.activity_spikes, "events", ("-spike_ratio", "user_id", "day"))],
+    "sudden activity": [Report(accounts.activity_spikes, "events", ("-spike_ratio", "user_id", "day"), costly=True)],
 }
 
 REPORTS = {report.analysis.__name__: report for reports in TOPICS.values() for report in reports}
@@ -124,11 +132,14 @@ def write_report_pack(
 
 
 def _shared_inputs(events: DataFrame, watchlist: DataFrame | None, needed: set[str]) -> dict[str, DataFrame]:
-    jobs = {}
+    jobs, events = {}, events.drop(*SOURCE_CLOCK, EVENT_DATE, COMMIT)
     if keys := {name: keys for name, keys in _TALLIES.items() if name in needed}:
         jobs["tallies"] = partial(tallies, events, keys)
     if conditions := {name: condition() for name, condition in _SUBSETS.items() if name in needed}:
         jobs["subsets"] = partial(subsets, events, conditions)
+    if "routines" in needed:
+        unattended = events.where(predicates.is_service() | predicates.is_off_hours())
+        jobs["routines"] = lambda: {"routines": materialize(tally(unattended, *_ROUTINE))}
     if "watched" in needed:
         jobs["watched"] = lambda: {"watched": materialize(network.on_watchlist(events, watchlist))}
     return reduce(or_, concurrently(events.sparkSession, jobs).values(), {"events": events})

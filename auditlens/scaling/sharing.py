@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from auditlens.session import materialize
 
 _SUBSET = "subset"
+# A subset is read whole and only a few times, which does not repay building dictionaries and statistics.
+_PLAIN = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
 
 
 def subsets(rows: DataFrame, conditions: Mapping[str, Column]) -> dict[str, DataFrame]:
     """In one scan, set aside the rows that meet each named condition. Reading one subset reads no other."""
-    filed = materialize(rows.withColumn(_SUBSET, F.explode(names_met(conditions))), partition_by=[_SUBSET])
+    copies = rows.withColumn(_SUBSET, F.explode(F.array(*(F.when(met, name) for name, met in conditions.items()))))
+    filed = materialize(copies.where(F.col(_SUBSET).isNotNull()), partition_by=[_SUBSET], options=_PLAIN)
     return {name: filed.where(F.col(_SUBSET) == name).select(*rows.columns) for name in conditions}
 
 

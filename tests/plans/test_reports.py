@@ -9,7 +9,7 @@ from auditlens.queries.explore import user_activity_pivot
 from auditlens.queries.findings import findings_register
 from auditlens.sources.folders import ResultTable
 from tests.builders import FAILED_LOGIN, at, entries, entry, event, events, rows_of, values_of
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
 
 def test_the_standard_audit_has_28_reports_on_eleven_topics():
@@ -27,6 +27,12 @@ def test_chosen_reports_are_written_in_reading_order_and_replaced_by_a_rerun(spa
     assert ResultTable(spark, f"{tmp_path}/events_by_system").read().collect() == [("b", 3), ("c", 2), ("a", 1)]
 
 
+@pytest.mark.parametrize("report", ["rapid_ip_switches", "failed_login_bursts", "activity_spikes"])
+def test_sorting_a_report_does_not_repeat_its_windows(spark, report):
+    plan = plan_of(REPORTS[report].run(events(spark, [event(second, **FAILED_LOGIN) for second in range(5)]), None))
+    assert "Sort" in plan and "Window" not in plan
+
+
 @pytest.mark.parametrize("report", ["no_such_report", "watchlist_hits"])
 def test_an_impossible_choice_fails_before_anything_is_written(spark, tmp_path, report):
     with pytest.raises(ValueError, match=report):
