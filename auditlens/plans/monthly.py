@@ -12,7 +12,7 @@ from auditlens.operators.scope import scope_events
 from auditlens.plans.load import Stores, merge_records
 from auditlens.plans.publishing import publish
 from auditlens.plans.reports import write_report_pack
-from auditlens.session import concurrently, releasing, storage_defaults
+from auditlens.session import releasing, storage_defaults
 
 
 def run_monthly_audit(
@@ -37,29 +37,22 @@ def run_monthly_audit(
         load = _load(records, stores)
         # The files are listed here, once, so all analyses see the same state of the table.
         events = scope_events(stores.events.read(), start, end)
-        analyses = {
-            "reports": lambda: write_report_pack(events, watchlist, f"{folder}/reports").collect(),
-            "incidents": lambda: _write_conclusions(incident_matches(events, directory, ip_ranges, watchlist), folder),
-        }
-        reports, written = concurrently(spark, analyses).values()
+        reports = write_report_pack(events, watchlist, f"{folder}/reports")
+        register, evidence = incidents(incident_matches(events, directory, ip_ranges, watchlist))
+        persons = partial(persons_of_interest, evidence.where(F.col("rule").isin(list(RULES))))
+        results = {"incidents": lambda: register, "evidence": lambda: evidence, "persons_of_interest": persons}
+        written = publish(spark, results, folder)
 
     sections = {
         "load": load,
         "month": {"events": events.count(), "persons_of_interest": written["persons_of_interest"].count()},
-        "reports": dict(reports),
+        "reports": dict(reports.collect()),
         "incidents": dict.fromkeys(INCIDENT_RULES, 0) | dict(written["incidents"].groupBy("rule").count().collect()),
     }
     rows = [(section, item, value) for section, counts in sections.items() for item, value in counts.items()]
     return spark.createDataFrame(rows, "section string, item string, value long")
 
 
-def _write_conclusions(matches: DataFrame, folder: str) -> dict[str, DataFrame]:
-    register, evidence = incidents(matches)
-    persons = partial(persons_of_interest, evidence.where(F.col("rule").isin(list(RULES))))
-    results = {"incidents": lambda: register, "evidence": lambda: evidence, "persons_of_interest": persons}
-    return publish(matches.sparkSession, results, folder)
-
-
 def _load(records: DataFrame, stores: Stores) -> dict[str, int]:
     inserted, read = merge_records(records, stores).count(), records.count()
     delivered = records.select("record_no", F.col("delivery_id").cast("string"))
